@@ -37,7 +37,7 @@ def pt_resolved_locks(locks: DataFrame, history: DataFrame, funded: DataFrame, a
     cand = locks.where((F.col("lock_ts") >= F.lit(start_ts)) & (F.col("lock_ts") < F.lit(cutoff)))
     asof = lock_states(cand, history, Periods(a, a)).select(
         "lock_id", "status", "channel", "purpose", "product", "expire_ts", "original_upb",
-        "header_lock_net_price", "lock_ts")
+        "header_lock_net_price", "header_borrower_buy_price", "lock_ts")
     fund = (funded.where((F.col("fund_ts") < F.lit(cutoff)) & F.col("lock_id").isNotNull())
                   .groupBy("lock_id").agg(F.min("fund_ts").alias("fund_ts")))
     res = (asof.join(fund, "lock_id", "left")
@@ -62,7 +62,8 @@ def pt_resolved_locks(locks: DataFrame, history: DataFrame, funded: DataFrame, a
                        "channel", "purpose", "product",
                        F.coalesce(F.col("s.days_to_expire"), F.lit(15)).alias("days_to_expire"),
                        move.alias("price_move_pts"), itm_bucket(move).alias("rate_itm_bucket"),
-                       "original_upb", "lock_ts", "fund_ts", "header_lock_net_price"))
+                       "original_upb", "lock_ts", "fund_ts", "header_lock_net_price",
+                       "header_borrower_buy_price"))
 
 
 RESOLVED_COLUMNS = ["lock_id", "funded_ind", "resolve_ts", "status", "channel", "purpose", "product",
@@ -205,3 +206,64 @@ def pt_score(book: DataFrame, grid: DataFrame, settings: DeskSettings = DEFAULTS
     if keep:
         return out
     return out.select("lock_id", "status", "pt", "pt_source", "pt_n", "pt_weighted_upb")
+
+
+def vintage_l2f(resolved: DataFrame) -> DataFrame:
+    """Realized lock-to-fund by lock month, channel, product and purpose."""
+    upb = F.col("original_upb")
+    funded = F.col("funded_ind") == 1
+    days = F.datediff(F.to_date("fund_ts"), F.to_date("lock_ts")).cast("double")
+    margin = upb.cast("double") * (F.col("header_lock_net_price") - F.col("header_borrower_buy_price")).cast("double")
+    g = (resolved.groupBy(F.trunc(F.to_date("lock_ts"), "month").alias("lock_month"), "channel", "product", "purpose")
+                 .agg(F.count(F.lit(1)).alias("n_locks"), F.count(F.when(funded, 1)).alias("n_funded"),
+                      F.sum(upb).cast("decimal(28,2)").alias("locked_upb"),
+                      F.coalesce(F.sum(F.when(funded, upb)), F.lit(0)).cast("decimal(28,2)").alias("funded_upb"),
+                      F.sum(margin).alias("_margin"), F.avg(F.when(funded, days)).alias("avg_days_to_fund")))
+    pt_count = safe_div(F.col("n_funded"), F.col("n_locks"))
+    return g.select("lock_month", "channel", "product", "purpose", "n_locks", "n_funded", "locked_upb", "funded_upb",
+                    pt_count.alias("pt_count"), safe_div(F.col("funded_upb"), F.col("locked_upb")).alias("pt_vol"),
+                    (F.lit(1.0) - pt_count).alias("fallout_rate"),
+                    (F.lit(100.0) * safe_div(F.col("_margin"), F.col("locked_upb"))).alias("locked_margin_bps"),
+                    "avg_days_to_fund")
+
+
+def l2f_ex_save(resolved: DataFrame, enriched_events: DataFrame, as_of,
+                settings: DeskSettings = DEFAULTS) -> DataFrame:
+    """Lock-to-fund per channel as funded, and with concession-saved fundings counted as fallout."""
+    saves = (enriched_events.where((F.col("event_ts") < F.lit(day_end(as_of)))
+                                   & (F.col("margin_give_pts") <= F.lit(settings.soft_fallout_give_pts)))
+                            .select("lock_id").distinct().withColumn("_saved", F.lit(True)))
+    j = resolved.join(saves, "lock_id", "left")
+    funded = F.col("funded_ind") == 1
+    g = j.groupBy("channel").agg(F.count(F.lit(1)).alias("n_resolved"), F.count(F.when(funded, 1)).alias("n_funded"),
+                                 F.count(F.when(funded & F.col("_saved"), 1)).alias("n_saved"))
+    return g.select("channel", "n_resolved", "n_funded", "n_saved",
+                    safe_div(F.col("n_funded"), F.col("n_resolved")).alias("l2f_as_funded"),
+                    safe_div(F.col("n_funded") - F.col("n_saved"), F.col("n_resolved")).alias("l2f_ex_save"))
+
+
+def pt_calibration(outcomes: DataFrame, grid: DataFrame, beta: DataFrame,
+                   settings: DeskSettings = DEFAULTS) -> DataFrame:
+    """Realized lock-to-fund per leaf key against an earlier grid's forecast for that key.
+
+    ``outcomes`` are training rows of later locks; ``grid`` and ``beta`` were fitted earlier.
+    """
+    upb = F.col("original_upb")
+    cells = (outcomes.groupBy(*LEAF_KEYS)
+                     .agg(F.count(F.lit(1)).alias("n_locks"),
+                          safe_div(F.sum(F.when(F.col("funded_ind") == 1, upb).otherwise(F.lit(0))), F.sum(upb)).alias("realized_pt_vol")))
+    scored = pt_score(cells.withColumn("upb", F.lit(0)).withColumn("lock_id", F.lit(None).cast("string")),
+                      grid, settings, keep=True)
+    b = beta.select(F.col("channel").alias("_bch"), F.col("beta"))
+    j = scored.join(b, F.col("channel").eqNullSafe(F.col("_bch")), "left")
+    return j.select(*LEAF_KEYS, "n_locks", "realized_pt_vol", F.col("pt").alias("forecast_pt"),
+                    F.col("pt_source").alias("forecast_source"), (F.col("realized_pt_vol") - F.col("pt")).alias("error"),
+                    (F.col("beta").isNull() | (F.col("beta") >= 0)).alias("beta_not_negative"))
+
+
+def pt_tape_check(tape: DataFrame, grid: DataFrame) -> DataFrame:
+    """Tape locks whose stored PT differs from the grid's five-key leaf lookup (null-safe)."""
+    leaf = grid.where(F.col("rate_itm_bucket").isNotNull()).select(
+        *LEAF_KEYS, F.col("pt_forecast").cast("double").alias("lookup_pt"))
+    j = tape.join(leaf, LEAF_KEYS, "left")
+    return j.where(~F.col("stored_pt").eqNullSafe(F.col("lookup_pt"))).select("lock_id", "stored_pt", "lookup_pt")

@@ -31,3 +31,16 @@ class Feeds:
         if name not in self._cache:
             self._cache[name] = read_feed(self.spark, self.base, name)
         return self._cache[name]
+
+
+def feed_glob(base: str, name: str) -> str:
+    """A path pattern the file stream source can watch, whether the feed is one file or a folder."""
+    return os.path.join(base, f"{name}.parquet*")
+
+
+def stream_feed(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A raw feed as a stream with its declared schema (never inferred)."""
+    r = spark.readStream.schema(schema(name))
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    return r.parquet(feed_glob(base, name))
