@@ -11,10 +11,42 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
-def all_sql() -> dict[str, str]:
+def _raw() -> dict[str, str]:
     out = {}
     for name in sorted(os.listdir(SQL_DIR)):
         if name.endswith(".sql"):
             with open(os.path.join(SQL_DIR, name)) as fh:
                 out[name[:-4]] = fh.read()
     return out
+
+
+def _uses(text: str) -> list[str]:
+    for line in text.splitlines():
+        if line.startswith("-- uses:"):
+            return [u.strip() for u in line[len("-- uses:"):].split(",") if u.strip()]
+    return []
+
+
+def _body(text: str) -> str:
+    return "\n".join(line for line in text.splitlines() if not line.startswith("--")).strip()
+
+
+def _compose(name: str, raw: dict[str, str], seen=None) -> str:
+    """A query's SQL with the queries it builds on inlined as CTEs named after them.
+
+    A file names what it builds on in a ``-- uses: a, b`` line; those results become CTEs.
+    """
+    text = raw[name]
+    uses = _uses(text)
+    body = _body(text)
+    if not uses:
+        return body
+    ctes = ", ".join(f"{u} AS ({_compose(u, raw)})" for u in uses)
+    if body.upper().startswith("WITH "):
+        return "WITH " + ctes + ", " + body[5:]
+    return "WITH " + ctes + " " + body
+
+
+def all_sql() -> dict[str, str]:
+    raw = _raw()
+    return {n: _compose(n, raw) for n in raw}

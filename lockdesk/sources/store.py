@@ -56,6 +56,15 @@ def _lit_sql(v) -> str:
     return str(v)
 
 
+def _partition_key(v, is_ts: bool):
+    """Comparable form of a partition value (timestamps as UTC epoch microseconds)."""
+    import datetime as _dt
+    if is_ts and isinstance(v, _dt.datetime):
+        u = v if v.tzinfo else v.replace(tzinfo=_dt.timezone.utc)
+        return int(u.timestamp()) * 1_000_000 + u.microsecond
+    return v
+
+
 class Store:
     """A set of partitioned Parquet tables under ``root``, registered in the session catalog."""
 
@@ -115,15 +124,18 @@ class Store:
         staged = self.stage(name, df.where(F.col(part).isin(*values)), [part])
         t = self.ensure(name, staged, [part])
         cols = [c for c in staged.columns if c != part]
-        present = {r[0] for r in staged.select(part).distinct().collect()}
+        is_ts = staged.schema[part].dataType.typeName() == "timestamp"
+        key_col = F.unix_micros(F.col(part)) if is_ts else F.col(part)
+        present = {r[0] for r in staged.select(key_col).distinct().collect()}
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         if present:
             staged.select(*cols, part).write.insertInto(t, overwrite=True)
+        empty = ", ".join(f"CAST(NULL AS {_sql_type(staged.schema[c].dataType)}) AS `{c}`" for c in cols)
         for v in values:
-            if v not in present:
-                sel = ", ".join(f"`{c}`" for c in cols)
+            if _partition_key(v, is_ts) not in present:
+                # A static partition overwrite with no rows clears that partition only.
                 self.spark.sql(f"INSERT OVERWRITE TABLE {t} PARTITION (`{part}` = {_lit_sql(v)}) "
-                               f"SELECT {sel} FROM {t} WHERE false")
+                               f"SELECT {empty} WHERE false")
         self.spark.sql(f"REFRESH TABLE {t}")
         return staged
 
