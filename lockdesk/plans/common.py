@@ -24,8 +24,27 @@ def spine(as_of=AS_OF, restate_days: int = DEFAULTS.restate_days) -> Periods:
     return Periods(a - dt.timedelta(days=restate_days), a)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write an intermediate result to the shared checkpoint folder and continue from it.
+
+    Used for results that several later steps read (the grid, the spine's snapshots): they are
+    computed once, lineage is cut, and a lost executor does not force recomputing them.
+    """
+    from ..sources.store import work_dir
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def grid_at(f: Feeds, as_of, settings: DeskSettings = DEFAULTS) -> DataFrame:
-    return pullthrough.fit_grid(f.rate_locks, f.lock_status_history, f.funded_loans, as_of, settings)
+    """The pull-through grid fitted at ``as_of``.
+
+    The training rows and the cell table are each read several times (five levels, the shrink
+    join, the parent rows), so both are materialised once; the grid itself is small and scored
+    against every snapshot.
+    """
+    res = materialize(pullthrough.pt_resolved_locks(f.rate_locks, f.lock_status_history, f.funded_loans, as_of, settings))
+    cells = materialize(pullthrough.pt_cells(res))
+    return materialize(pullthrough.pt_grid(pullthrough.pt_shrink(cells, settings), cells, as_of))
 
 
 def snapshots(f: Feeds, periods: Periods, grid: DataFrame, settings: DeskSettings = DEFAULTS) -> DataFrame:
@@ -35,7 +54,7 @@ def snapshots(f: Feeds, periods: Periods, grid: DataFrame, settings: DeskSetting
 def run_snapshots(f: Feeds, as_of=AS_OF, restate_days: int = DEFAULTS.restate_days,
                   settings: DeskSettings = DEFAULTS) -> DataFrame:
     """Lock risk rows for the restatement spine, all scored with the grid fitted at as_of."""
-    return snapshots(f, spine(as_of, restate_days), grid_at(f, as_of, settings), settings)
+    return materialize(snapshots(f, spine(as_of, restate_days), grid_at(f, as_of, settings), settings))
 
 
 def run_position_by_coupon(f: Feeds, as_of=AS_OF, restate_days: int = DEFAULTS.restate_days,
