@@ -48,5 +48,6 @@ def _compose(name: str, raw: dict[str, str], seen=None) -> str:
 
 
 def all_sql() -> dict[str, str]:
+    """Reference SQL per query name (files starting with ``_`` are shared building blocks)."""
     raw = _raw()
-    return {n: _compose(n, raw) for n in raw}
+    return {n: _compose(n, raw) for n in raw if not n.startswith("_")}
