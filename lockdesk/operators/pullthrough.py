@@ -48,12 +48,11 @@ def pt_resolved_locks(locks: DataFrame, history: DataFrame, funded: DataFrame, a
                .drop("status"))
     h = (history.select("lock_id", "status_ts", code("status").alias("status"), "upb",
                         "net_price_current", "days_to_expire")
-                .where((F.col("status_ts") < F.lit(cutoff)) & F.col("status").isin(*OPEN_STATUSES)))
+                .where((F.col("status_ts") < F.lit(cutoff)) & F.col("status").isin(*OPEN_STATUSES))
+                .withColumn("_day", F.to_date("status_ts")))
     best = F.struct("status_ts", status_rank(F.col("status")).alias("rank"), "net_price_current",
                     "upb", "status", "days_to_expire")
-    state = (h.join(res.select("lock_id", "resolve_ts"), "lock_id")
-              .where(F.col("status_ts") < F.col("resolve_ts"))
-              .groupBy("lock_id").agg(F.max(best).alias("s")))
+    state = _last_open_state(h, res.select("lock_id", "resolve_ts"), best)
     move = F.coalesce((F.col("s.net_price_current") - F.col("header_lock_net_price")).cast(PTS),
                       F.lit(0).cast(PTS))
     return (res.join(state, "lock_id", "left")
@@ -66,6 +65,23 @@ def pt_resolved_locks(locks: DataFrame, history: DataFrame, funded: DataFrame, a
                        "header_borrower_buy_price"))
 
 
+def _last_open_state(h: DataFrame, res: DataFrame, best) -> DataFrame:
+    """Latest open row of each lock strictly before its resolution time, skew-safe.
+
+    Rows on days before the resolution day are first reduced to one per lock and day (combined
+    map-side), so a lock with a huge history reaches the join with one row per day.  Rows on the
+    resolution day itself are joined on (lock, day), which spreads a hot lock over many tasks,
+    and compared with the exact resolution time.
+    """
+    res = res.withColumn("_rday", F.to_date("resolve_ts"))
+    daily = h.groupBy("lock_id", "_day").agg(F.max(best).alias("s"))
+    before = (daily.join(res, "lock_id").where(F.col("_day") < F.col("_rday")).select("lock_id", "s"))
+    same_day = (h.join(res, (h.lock_id == res.lock_id) & (h._day == res._rday))
+                 .where(F.col("status_ts") < F.col("resolve_ts"))
+                 .select(h.lock_id, best.alias("s")))
+    return before.unionByName(same_day).groupBy("lock_id").agg(F.max("s").alias("s"))
+
+
 RESOLVED_COLUMNS = ["lock_id", "funded_ind", "resolve_ts", "status", "channel", "purpose", "product",
                     "days_to_expire", "price_move_pts", "rate_itm_bucket", "original_upb"]
 
