@@ -1,7 +1,8 @@
 -- Scored lock book on each day 2026-09-06..2026-09-11 (grid of 2026-09-11) with prices and loan id.
+-- params: S0=2026-09-06, S1=2026-09-11
 -- uses: pt_grid
 WITH d AS (
-  SELECT CAST(x AS DATE) AS as_of_date FROM unnest(generate_series(TIMESTAMP '2026-09-06', TIMESTAMP '2026-09-11', INTERVAL 1 DAY)) t(x)
+  SELECT CAST(x AS DATE) AS as_of_date FROM unnest(generate_series(TIMESTAMP '{S0}', TIMESTAMP '{S1}', INTERVAL 1 DAY)) t(x)
 ), h AS (
   SELECT DISTINCT lock_id, status_ts, lower(trim(status)) AS status, upb, net_price_current, days_to_expire,
          borrower_buy_price, lock_net_price FROM lock_status_history

@@ -1,6 +1,7 @@
 -- Open TBA lots on each day 2026-09-06..2026-09-11 with mark, MTM and DV01.
+-- params: S0=2026-09-06, S1=2026-09-11
 WITH d AS (
-  SELECT CAST(x AS DATE) AS as_of_date FROM unnest(generate_series(TIMESTAMP '2026-09-06', TIMESTAMP '2026-09-11', INTERVAL 1 DAY)) t(x)
+  SELECT CAST(x AS DATE) AS as_of_date FROM unnest(generate_series(TIMESTAMP '{S0}', TIMESTAMP '{S1}', INTERVAL 1 DAY)) t(x)
 ), t AS (
   SELECT trade_id, trade_ts, trim(coupon_bucket) AS coupon_bucket, upper(trim(side)) AS side, notional, price_pts, pairoff_ts,
          CASE upper(trim(side)) WHEN 'SELL' THEN 1 WHEN 'BUY' THEN -1 END AS sgn

@@ -1,12 +1,13 @@
--- Training rows of the pull-through model at 2026-09-11 (trailing twelve months).
+-- Training rows of the pull-through model at business date A (trailing twelve months).
+-- params: A=2026-09-11
 WITH cand AS (
   SELECT lock_id, lock_ts, expire_ts, original_upb, lock_net_price AS h_lock, lower(trim(channel)) AS channel,
          lower(trim(purpose)) AS purpose, trim(product) AS product, lower(trim(status)) AS h_status
   FROM rate_locks
-  WHERE lock_ts >= TIMESTAMPTZ '2025-09-11 00:00:00+00' AND lock_ts < TIMESTAMPTZ '2026-09-12 00:00:00+00'
+  WHERE lock_ts >= TIMESTAMPTZ '{A12} 00:00:00+00' AND lock_ts < TIMESTAMPTZ '{A1} 00:00:00+00'
 ), h AS (
   SELECT DISTINCT lock_id, status_ts, lower(trim(status)) AS status, upb, net_price_current, days_to_expire
-  FROM lock_status_history WHERE status_ts < TIMESTAMPTZ '2026-09-12 00:00:00+00'
+  FROM lock_status_history WHERE status_ts < TIMESTAMPTZ '{A1} 00:00:00+00'
 ), rk AS (
   SELECT *, coalesce(list_position(['locked','approved','ctc','scheduled','funded','fallen_out','expired','sold'], status), 0) AS rnk FROM h
 ), asof_state AS (
@@ -16,12 +17,12 @@ WITH cand AS (
     FROM rk) WHERE rn = 1
 ), fund AS (
   SELECT lock_id, min(fund_ts) AS fund_ts FROM funded_loans
-  WHERE fund_ts < TIMESTAMPTZ '2026-09-12 00:00:00+00' AND lock_id IS NOT NULL GROUP BY lock_id
+  WHERE fund_ts < TIMESTAMPTZ '{A1} 00:00:00+00' AND lock_id IS NOT NULL GROUP BY lock_id
 ), res AS (
   SELECT c.*, f.fund_ts, CASE WHEN f.fund_ts IS NOT NULL THEN 1 ELSE 0 END AS funded_ind,
          coalesce(f.fund_ts, c.expire_ts) AS resolve_ts
   FROM cand c LEFT JOIN fund f USING (lock_id) LEFT JOIN asof_state a USING (lock_id)
-  WHERE f.fund_ts IS NOT NULL OR c.expire_ts < TIMESTAMPTZ '2026-09-12 00:00:00+00'
+  WHERE f.fund_ts IS NOT NULL OR c.expire_ts < TIMESTAMPTZ '{A1} 00:00:00+00'
      OR coalesce(a.status, c.h_status) IN ('fallen_out', 'expired', 'funded', 'sold')
 ), st AS (
   SELECT * FROM (

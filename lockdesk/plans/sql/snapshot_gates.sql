@@ -1,7 +1,8 @@
 -- Six quality gates per spine date.
+-- params: S0=2026-09-06, S1=2026-09-11
 -- uses: lock_snapshots, daily_position, position_rollup
 WITH d AS (
-  SELECT CAST(x AS DATE) AS as_of_date FROM unnest(generate_series(TIMESTAMP '2026-09-06', TIMESTAMP '2026-09-11', INTERVAL 1 DAY)) t(x)
+  SELECT CAST(x AS DATE) AS as_of_date FROM unnest(generate_series(TIMESTAMP '{S0}', TIMESTAMP '{S1}', INTERVAL 1 DAY)) t(x)
 ), s AS (
   SELECT as_of_date, count(*) AS n_rows, count(*) FILTER (WHERE status IN ('locked','approved','ctc','scheduled')) AS n_open,
          count(*) FILTER (WHERE status IN ('locked','approved','ctc','scheduled') AND pt_source = 'default') AS n_default,

@@ -1,6 +1,7 @@
 -- Outstanding, 30-day-aged and available balance per facility and date, 2026-08-01..2026-09-11.
+-- params: S0=2026-08-01, S1=2026-09-11
 WITH d AS (
-  SELECT CAST(x AS DATE) AS as_of_date FROM unnest(generate_series(TIMESTAMP '2026-08-01', TIMESTAMP '2026-09-11', INTERVAL 1 DAY)) t(x)
+  SELECT CAST(x AS DATE) AS as_of_date FROM unnest(generate_series(TIMESTAMP '{S0}', TIMESTAMP '{S1}', INTERVAL 1 DAY)) t(x)
 ), o AS (
   SELECT d.as_of_date, trim(w.facility) AS facility, count(*) AS n_draws, CAST(sum(w.draw_upb) AS DECIMAL(28,2)) AS outstanding_usd,
          CAST(sum(CASE WHEN date_diff('day', w.fund_date, d.as_of_date) >= 30 THEN w.draw_upb ELSE 0 END) AS DECIMAL(28,2)) AS aged_30_usd
