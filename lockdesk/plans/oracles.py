@@ -11,12 +11,13 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
-def _raw() -> dict[str, str]:
+def _raw(dirs=(SQL_DIR,)) -> dict[str, str]:
     out = {}
-    for name in sorted(os.listdir(SQL_DIR)):
-        if name.endswith(".sql"):
-            with open(os.path.join(SQL_DIR, name)) as fh:
-                out[name[:-4]] = fh.read()
+    for d in dirs:
+        for name in sorted(os.listdir(d)):
+            if name.endswith(".sql"):
+                with open(os.path.join(d, name)) as fh:
+                    out[name[:-4]] = fh.read()
     return out
 
 
@@ -90,7 +91,10 @@ def _compose(name: str, raw: dict[str, str], inherited: dict | None = None) -> s
     return "WITH " + ctes + " " + body
 
 
-def all_sql() -> dict[str, str]:
-    """Reference SQL per query name (files starting with ``_`` are shared building blocks)."""
-    raw = _raw()
+def all_sql(extra_dirs=()) -> dict[str, str]:
+    """Reference SQL per query name (files starting with ``_`` are shared building blocks).
+
+    ``extra_dirs`` adds folders of further SQL files that may build on these.
+    """
+    raw = _raw((SQL_DIR, *extra_dirs))
     return {n: _compose(n, raw) for n in raw if not n.startswith("_")}
