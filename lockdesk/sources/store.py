@@ -149,6 +149,16 @@ class Store:
             self.spark.sql(f"ALTER TABLE {t} RECOVER PARTITIONS")
             self.spark.sql(f"REFRESH TABLE {t}")
 
+    def merge_insert_missing(self, name: str, source: DataFrame, keys: list[str]) -> None:
+        """Insert-only merge: append the source rows whose keys the table does not hold yet.
+
+        Seeding a dimension twice therefore adds nothing the second time.
+        """
+        rows = source.dropDuplicates(keys)
+        if self.exists(name):
+            rows = rows.join(self.read(name).select(*keys).distinct(), keys, "left_anti")
+        self.append(name, self.stage(name, rows, []))
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         w = df.write.mode("append")
         if partition_by:

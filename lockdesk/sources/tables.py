@@ -44,3 +44,10 @@ def stream_feed(spark: SparkSession, base: str, name: str, max_files_per_trigger
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.parquet(feed_glob(base, name))
+
+
+def load_csv_tape(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """A flat CSV tape with a header; types come from ``schema`` (DDL) or are inferred."""
+    r = spark.read.option("header", True)
+    r = r.schema(schema) if schema else r.option("inferSchema", True)
+    return r.csv(path)
