@@ -97,28 +97,29 @@ def _level_of_gid() -> F.Column:
     return expr
 
 
-def pt_cells(resolved: DataFrame) -> DataFrame:
+def pt_cells(resolved: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Counts and rates at the five nested levels in one grouping-sets pass.
 
     Levels are told apart by ``grouping_id`` so a null key value in the data stays its own group.
+    ``by`` adds keys present at every level (the fit date when several grids are fitted at once).
     """
     upb = F.col("original_upb")
     funded_upb = F.when(F.col("funded_ind") == 1, upb).otherwise(F.lit(0).cast("decimal(18,2)"))
-    agg = (resolved.groupingSets([[F.col(k) for k in keys] for _, keys in LEVELS],
-                                 *[F.col(k) for k in LEAF_KEYS])
+    agg = (resolved.groupingSets([[F.col(k) for k in (*by, *keys)] for _, keys in LEVELS],
+                                 *[F.col(k) for k in (*by, *LEAF_KEYS)])
                    .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("n_locks"),
                         F.sum(upb).alias("locked_upb"),
                         F.sum(F.col("funded_ind").cast("long")).alias("funded_n"),
                         F.sum(funded_upb).alias("funded_upb")))
     return agg.select(
-        _level_of_gid().alias("cell_level"), *LEAF_KEYS, "n_locks",
+        *by, _level_of_gid().alias("cell_level"), *LEAF_KEYS, "n_locks",
         F.col("locked_upb").cast("decimal(28,2)").alias("locked_upb"), "funded_n",
         F.col("funded_upb").cast("decimal(28,2)").alias("funded_upb"),
         safe_div(F.col("funded_n"), F.col("n_locks")).alias("pt_count"),
         safe_div(F.col("funded_upb"), F.col("locked_upb")).alias("pt_vol"))
 
 
-def pt_shrink(cells: DataFrame, settings: DeskSettings = DEFAULTS) -> DataFrame:
+def pt_shrink(cells: DataFrame, settings: DeskSettings = DEFAULTS, by: tuple[str, ...] = ()) -> DataFrame:
     """Blend each leaf's rate with its nearest ancestor's raw rate, then clip.
 
     Each leaf is exploded to its four ancestor keys and equi-joined (null-safe) to the ancestor
@@ -126,6 +127,7 @@ def pt_shrink(cells: DataFrame, settings: DeskSettings = DEFAULTS) -> DataFrame:
     """
     leaf = cells.where(F.col("cell_level") == "leaf")
     anc_cells = cells.where(F.col("cell_level") != "leaf").select(
+        *[F.col(b).alias("a_" + b) for b in by],
         F.col("cell_level").alias("a_level"), *[F.col(k).alias("a_" + k) for k in PARENT_KEYS],
         F.col("pt_vol").alias("a_pt"))
     ancestors = []
@@ -133,13 +135,13 @@ def pt_shrink(cells: DataFrame, settings: DeskSettings = DEFAULTS) -> DataFrame:
         ancestors.append(F.struct(F.lit(order).alias("ord"), F.lit(name).alias("lvl"),
                                   *[(F.col(k) if k in keys else F.lit(None).cast("string")).alias(k)
                                     for k in PARENT_KEYS]))
-    ex = leaf.select(*LEAF_KEYS, "n_locks", F.col("pt_vol").alias("pt_raw"),
+    ex = leaf.select(*by, *LEAF_KEYS, "n_locks", F.col("pt_vol").alias("pt_raw"),
                      F.explode(F.array(*ancestors)).alias("_a"))
-    cond = [F.col("_a.lvl") == F.col("a_level")] + [F.col("_a." + k).eqNullSafe(F.col("a_" + k))
-                                                   for k in PARENT_KEYS]
+    cond = ([F.col(b) == F.col("a_" + b) for b in by] + [F.col("_a.lvl") == F.col("a_level")]
+            + [F.col("_a." + k).eqNullSafe(F.col("a_" + k)) for k in PARENT_KEYS])
     joined = ex.join(anc_cells, cond, "left")
     parent = F.min_by(F.col("a_pt"), F.when(F.col("a_pt").isNotNull(), F.col("_a.ord")))
-    per_leaf = (joined.groupBy(*LEAF_KEYS)
+    per_leaf = (joined.groupBy(*by, *LEAF_KEYS)
                       .agg(F.first("n_locks").alias("n_locks"), F.first("pt_raw").alias("pt_raw"),
                            parent.alias("pt_parent")))
     n = F.col("n_locks").cast("double")
@@ -147,7 +149,7 @@ def pt_shrink(cells: DataFrame, settings: DeskSettings = DEFAULTS) -> DataFrame:
     raw = F.coalesce(F.col("pt_raw"), F.col("pt_parent"))
     blended = (n * raw + F.lit(k) * F.col("pt_parent")) / (n + F.lit(k))
     clipped = F.least(F.lit(settings.pt_ceiling), F.greatest(F.lit(settings.pt_floor), blended))
-    return per_leaf.select(*LEAF_KEYS, "n_locks", "pt_raw", "pt_parent",
+    return per_leaf.select(*by, *LEAF_KEYS, "n_locks", "pt_raw", "pt_parent",
                            F.when(blended.isNull(), F.lit(None).cast("double")).otherwise(clipped).alias("pt_shrunk"))
 
 
@@ -156,8 +158,11 @@ def _rate(c) -> F.Column:
 
 
 def pt_grid(shrunk: DataFrame, cells: DataFrame, as_of) -> DataFrame:
-    """The dated grid: shrunk leaves plus raw parent rows marked by a null ITM bucket."""
-    a = F.lit(as_date(as_of)).cast("date")
+    """The dated grid: shrunk leaves plus raw parent rows marked by a null ITM bucket.
+
+    ``as_of`` is the fit date, or a ``Column`` naming it when the inputs carry several fits.
+    """
+    a = as_of if isinstance(as_of, F.Column) else F.lit(as_date(as_of)).cast("date")
     leaves = shrunk.select(a.alias("as_of_date"), *LEAF_KEYS, "n_locks", _rate(F.col("pt_raw")).alias("pt_raw"),
                            _rate(F.col("pt_parent")).alias("pt_parent"),
                            _rate(F.col("pt_shrunk")).alias("pt_forecast"))
@@ -283,3 +288,68 @@ def pt_tape_check(tape: DataFrame, grid: DataFrame) -> DataFrame:
         *LEAF_KEYS, F.col("pt_forecast").cast("double").alias("lookup_pt"))
     j = tape.join(leaf, LEAF_KEYS, "left")
     return j.where(~F.col("stored_pt").eqNullSafe(F.col("lookup_pt"))).select("lock_id", "stored_pt", "lookup_pt")
+
+
+def pt_resolved_locks_multi(locks: DataFrame, history: DataFrame, funded: DataFrame, fit_dates: list,
+                            settings: DeskSettings = DEFAULTS) -> DataFrame:
+    """Training rows for several fit dates in one pass, keyed by ``fit_date``.
+
+    Equal, row for row, to ``pt_resolved_locks`` at each date.  The fit dates are a short list
+    (weekly refits) joined as a broadcast table; lock states come from one interval table over
+    the whole date range, so a backfill does not repeat the work once per grid.
+    """
+    from ..functions.asof import state_intervals
+    from .book import _period_of, history_rank, history_rows
+
+    dates = sorted(as_date(d) for d in fit_dates)
+    rows = []
+    for d in dates:
+        s0 = months_back_start(d, settings.train_months)
+        rows.append((d, dt.datetime(s0.year, s0.month, s0.day, tzinfo=dt.timezone.utc), day_end(d)))
+    spark = locks.sparkSession
+    fits = F.broadcast(spark.createDataFrame(rows, "fit_date date, _start_ts timestamp, _cut_ts timestamp"))
+    periods = Periods(dates[0], dates[-1])
+    last_cut = day_end(dates[-1])
+    hdr = lock_headers(locks).where(F.col("lock_ts") < F.lit(last_cut))
+    cand = hdr.join(fits, (F.col("lock_ts") >= F.col("_start_ts")) & (F.col("lock_ts") < F.col("_cut_ts")))
+    h_all = history_rows(history).where(F.col("status_ts") < F.lit(last_cut))
+    iv = state_intervals(h_all, ["lock_id"], _period_of(F.col("status_ts"), periods), history_rank(h_all), periods)
+    iv_fit = (iv.join(fits.select(F.col("fit_date").alias("_fd")),
+                      (F.col("_fd") >= F.col("_from")) & (F.col("_fd") <= F.col("_to")))
+                .select("lock_id", F.col("_fd").alias("fit_date"), F.col("_best.status").alias("_st")))
+    fund = (funded.where(F.col("lock_id").isNotNull()).groupBy("lock_id").agg(F.min("fund_ts").alias("_fmin")))
+    c = (cand.join(iv_fit, ["lock_id", "fit_date"], "left").join(fund, "lock_id", "left")
+             .withColumn("status", F.coalesce(F.col("_st"), F.col("header_status")))
+             .withColumn("fund_ts", F.when(F.col("_fmin") < F.col("_cut_ts"), F.col("_fmin"))))
+    res = (c.where(F.col("fund_ts").isNotNull() | (F.col("expire_ts") < F.col("_cut_ts"))
+                   | F.col("status").isin(*RESOLVED_STATUSES))
+            .withColumn("funded_ind", F.col("fund_ts").isNotNull().cast("int"))
+            .withColumn("resolve_ts", F.coalesce("fund_ts", "expire_ts"))
+            .withColumn("_eff", F.least(F.col("resolve_ts"), F.col("_cut_ts")))
+            .drop("status"))
+    h = (history.select("lock_id", "status_ts", code("status").alias("status"), "upb", "net_price_current",
+                        "days_to_expire")
+                .where((F.col("status_ts") < F.lit(last_cut)) & F.col("status").isin(*OPEN_STATUSES))
+                .withColumn("_day", F.to_date("status_ts")))
+    best = F.struct("status_ts", status_rank(F.col("status")).alias("rank"), "net_price_current", "upb", "status",
+                    "days_to_expire")
+    r = res.select("lock_id", "fit_date", F.col("_eff").alias("_e")).withColumn("_rday", F.to_date("_e"))
+    daily = h.groupBy("lock_id", "_day").agg(F.max(best).alias("s"))
+    before = daily.join(r, "lock_id").where(F.col("_day") < F.col("_rday")).select("lock_id", "fit_date", "s")
+    same = (h.join(r, (h.lock_id == r.lock_id) & (h._day == r._rday)).where(F.col("status_ts") < F.col("_e"))
+             .select(h.lock_id, "fit_date", best.alias("s")))
+    state = before.unionByName(same).groupBy("lock_id", "fit_date").agg(F.max("s").alias("s"))
+    move = F.coalesce((F.col("s.net_price_current") - F.col("header_lock_net_price")).cast(PTS), F.lit(0).cast(PTS))
+    return (res.join(state, ["lock_id", "fit_date"], "left")
+               .select("fit_date", "lock_id", "funded_ind", "resolve_ts",
+                       F.coalesce(F.col("s.status"), F.lit("locked")).alias("status"), "channel", "purpose", "product",
+                       F.coalesce(F.col("s.days_to_expire"), F.lit(15)).alias("days_to_expire"),
+                       move.alias("price_move_pts"), itm_bucket(move).alias("rate_itm_bucket"), "original_upb"))
+
+
+def fit_grids(locks, history, funded, fit_dates: list, settings: DeskSettings = DEFAULTS) -> DataFrame:
+    """Grids for several fit dates at once; ``as_of_date`` tells them apart."""
+    res = pt_resolved_locks_multi(locks, history, funded, fit_dates, settings)
+    cells = pt_cells(res, by=("fit_date",))
+    shrunk = pt_shrink(cells, settings, by=("fit_date",))
+    return pt_grid(shrunk, cells, F.col("fit_date")).drop("fit_date")

@@ -102,10 +102,8 @@ def backfill_grid_dates(start=GRID_START, end=None) -> list[dt.date]:
 
 def grids_in_force(f: Feeds, dates: list[dt.date], grid_dates: list[dt.date]) -> tuple[DataFrame, DataFrame]:
     """Union of the grids fitted at ``grid_dates`` and the grid date in force for each date."""
-    grids = None
-    for g in grid_dates:
-        one = grid_at(f, g)
-        grids = one if grids is None else grids.unionByName(one)
+    from .common import materialize
+    grids = materialize(pullthrough.fit_grids(f.rate_locks, f.lock_status_history, f.funded_loans, grid_dates))
     pick = []
     for d in dates:
         usable = [g for g in grid_dates if g <= d]

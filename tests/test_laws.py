@@ -90,3 +90,32 @@ def test_warehouse_balances_match_brute_force(spark, sf001):
     assert j.where(F.col("n_draws").isNull() | F.col("n").isNull()).count() == 0
     assert j.where((F.col("n_draws") != F.col("n")) | (F.col("outstanding_usd") != F.col("o"))
                    | (F.col("aged_30_usd") != F.col("a"))).count() == 0
+
+
+def test_backfill_uses_grid_in_force(spark, sf001):
+    """Each backfilled date equals that date's snapshot scored with the newest grid not after it."""
+    import datetime as dt
+    from lockdesk.functions.asof import Periods
+    from lockdesk.plans.common import grid_at, snapshots
+    f = feeds(spark, sf001)
+    bf = pnl.backfill_snapshots(f, dt.date(2026, 9, 5), dt.date(2026, 9, 8), [dt.date(2026, 8, 31), dt.date(2026, 9, 7)])
+    cols = ["as_of_date", "lock_id", "status", "pt", "pt_source", "econ_usd"]
+    for day, g in [(dt.date(2026, 9, 6), dt.date(2026, 8, 31)), (dt.date(2026, 9, 7), dt.date(2026, 9, 7))]:
+        want = snapshots(f, Periods(day, day), grid_at(f, g)).select(*cols)
+        got = bf.where(F.col("as_of_date") == day)
+        assert got.where(F.col("grid_as_of_date") != g).count() == 0
+        assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_multi_date_fit_equals_single_fits(spark, sf001):
+    import datetime as dt
+    from lockdesk.operators import pullthrough
+    f = feeds(spark, sf001)
+    dates = [dt.date(2026, 6, 1), dt.date(2026, 7, 27), dt.date(2026, 9, 11)]
+    multi = pullthrough.fit_grids(f.rate_locks, f.lock_status_history, f.funded_loans, dates)
+    def key(r):
+        return tuple((x is None, str(x)) for x in r)
+    for d in dates:
+        one = pullthrough.fit_grid(f.rate_locks, f.lock_status_history, f.funded_loans, d)
+        assert sorted(map(tuple, multi.where(F.col("as_of_date") == d).collect()), key=key) == \
+            sorted(map(tuple, one.collect()), key=key)
