@@ -67,3 +67,37 @@ def test_print_stream_position_equals_batch(spark, sf0001):
     j = streamed.alias("a").join(batch.alias("b"), cols)
     assert j.where(F.abs(F.col("a.ptwlv_usd") - F.col("b.ptwlv_usd")) > 1e-6).count() == 0
     assert j.count() == batch.count()
+
+
+def test_ingest_resumes_from_checkpoint_and_quarantines(spark, odd):
+    """Events landing in two deliveries are ingested once each; invalid rows are quarantined."""
+    import datetime as dt
+    from lockdesk.sources.schemas import schema
+    land = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    root = tempfile.mkdtemp(dir=work_dir(spark))
+    store = Store(spark, root)
+    ev = spark.read.schema(schema("lock_events")).parquet(os.path.join(odd, "lock_events.parquet"))
+    # A made-up invalid delivery row: no lock id and an unknown event type.
+    values = {f.name: None for f in schema("lock_events").fields}
+    values.update(event_id=999_999_999, event_ts=dt.datetime(2026, 9, 11, 15, tzinfo=dt.timezone.utc), event_type="teleport")
+    bad = spark.createDataFrame([tuple(values[f.name] for f in schema("lock_events").fields)], schema("lock_events"))
+    cut = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+    first, second = ev.where(F.col("event_ts") < cut), ev.where(~(F.col("event_ts") < cut) | F.col("event_ts").isNull())
+    os.makedirs(os.path.join(land, "lock_events.parquet"))
+    first.unionByName(bad).write.mode("append").parquet(os.path.join(land, "lock_events.parquet"))
+    f = feeds(spark, odd)
+    for name in ("rate_locks", "tba_marks"):
+        getattr(f, name).write.parquet(os.path.join(land, name + ".parquet"))
+    ck = os.path.join(root, "ck")
+    jobs.lock_event_ingest_stream(spark, land, store, ck)
+    n1 = store.read("fact_lock_event").count()
+    second.write.mode("append").parquet(os.path.join(land, "lock_events.parquet"))
+    jobs.lock_event_ingest_stream(spark, land, store, ck)
+    jobs.lock_event_ingest_stream(spark, land, store, ck)
+    got = store.read("fact_lock_event")
+    valid = ev.where(F.col("event_id").isNotNull() & F.col("lock_id").isNotNull() & F.col("event_ts").isNotNull()
+                     & F.lower(F.trim("event_type")).isin("lock", "relock", "status", "renegotiate", "extend", "fund",
+                                                          "fallout", "sale"))
+    assert 0 < n1 < got.count() == valid.select("event_id").distinct().count()
+    assert got.count() == got.select("event_id").distinct().count()
+    assert store.read("lock_event_quarantine").where(F.col("event_id") == 999_999_999).count() == 1
