@@ -302,6 +302,8 @@ def star_fact_load(spark: SparkSession, base: str, as_of=AS_OF, restate_days: in
         store.overwrite(dim, d, [])
         dims[col] = store.read(dim)
     fact = snaps
+    # A dimension has one row per distinct code of a closed code set (channels, products,
+    # statuses, coupons, buckets), so it is broadcast to the fact rows.
     for col, d in dims.items():
         fact = fact.join(F.broadcast(d), col, "left")
     fact = fact.withColumn("date_key", F.date_format("as_of_date", "yyyyMMdd").cast("int"))
