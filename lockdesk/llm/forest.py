@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..plans.common import materialize
+from .sizes import bounded_sample
 
 DEPTH = 32
 
@@ -82,7 +83,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, trees: int = 24, bre
     """
     spark = vectors.sparkSession
     rows = usable(vectors)
-    sample = [r.vector for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").collect()]
+    sample = [r.vector for r in bounded_sample(rows, "vec_id", sample_rows).select("vector").collect()]
     width = max({len(v) for v in sample}, key=lambda n: (sum(len(v) == n for v in sample), n), default=0)
     sample = np.array([v for v in sample if len(v) == width] or [[0.0]])
     rows = rows.where(F.size("vector") == width).withColumn("same", F.xxhash64("vector"))

@@ -72,7 +72,7 @@ def documents_without_boilerplate(spark: SparkSession, base: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, base: str):
     """The classifier of the labelled documents, without a held-out fifth."""
     labels = table(spark, base, "labels").select("doc_id", F.col("toxic").alias("label")).where(~in_fold(5, 0))
-    return toxicity.fit(table(spark, base, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit(table(spark, base, "documents").select("doc_id", "text"), labels)
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:

@@ -6,8 +6,10 @@ remaining gap becomes smallest: that keeps gaps of many sizes at hand for the do
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -15,24 +17,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..plans.common import materialize
+from .merging import PLAIN, Merger
 from .words import WordMemo, text_blocks
 
 
 class WordTokens:
-    """Ids of white-space separated words, for a tokenizer that treats each by itself and drops white space."""
+    """Ids of white-space separated words, for a tokenizer that lower-cases, treats each word by itself and
+    drops white space.  Words of Latin letters are merged together, any other goes through the library.
+    """
 
     def __init__(self, path: str):
-        self.path, self.tokenizer = path, None
+        self.path = path
+
+    def __getstate__(self):
+        return {"path": self.path}
+
+    @cached_property
+    def tokenizer(self):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+        found = Tokenizer.from_file(self.path)
+        found.no_truncation()
+        found.no_padding()
+        return found
+
+    @cached_property
+    def merger(self) -> Merger:
+        with open(self.path, encoding="utf-8") as f:
+            return Merger(json.load(f)["model"])
+
+    @cached_property
+    def marks(self) -> WordMemo:
+        return WordMemo(self.by_library, limit=10_000)
+
+    def by_library(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
     def __call__(self, words: list[bytes]) -> list[bytes]:
-        if self.tokenizer is None:
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            from tokenizers import Tokenizer
-            self.tokenizer = Tokenizer.from_file(self.path)
-            self.tokenizer.no_truncation()
-            self.tokenizer.no_padding()
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        texts = [w.decode() for w in words]
+        plain = list(map(PLAIN.fullmatch, texts))
+        self.marks.learn({m[2] for m in plain if m})
+        letters = iter(self.merger.merge([m[1].lower().encode() for m in plain if m]))
+        others = iter(self.by_library([t for t, m in zip(texts, plain) if not m]))
+        return [next(letters) + self.marks[m[2]] if m else next(others) for m in plain]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, keep_ids: bool = False) -> DataFrame:

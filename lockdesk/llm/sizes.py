@@ -1,4 +1,4 @@
-"""Joins whose small side is broadcast only if its size is known to allow it."""
+"""Samples of a bounded size, and joins whose small side is broadcast only if its size is known to allow it."""
 
 from __future__ import annotations
 
@@ -20,3 +20,13 @@ def join_small(rows: DataFrame, small: DataFrame, key: str, most: int = 200_000,
     salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
     dealt = rows.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int"))
     return dealt.join(small.withColumn("_salt", salt), [key, "_salt"], "left").drop("_salt")
+
+
+def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """At most ``most`` rows, all if there are no more, picked by a hash of ``key``.
+
+    Rows are thinned out by the hash before they are ranked, so that tasks return about twice as many together.
+    """
+    order = F.xxhash64(F.lit(11), key)
+    thin = max(1, rows.count() // (2 * most))
+    return rows.where(F.pmod(order, F.lit(thin)) == 0).orderBy(order, key).limit(most)

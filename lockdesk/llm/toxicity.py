@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .sizes import bounded_sample
 from .words import WordMemo, text_blocks
 
 SIZES = (3, 4, 5)
@@ -42,18 +43,20 @@ class WordScores:
         return [float(self.weights[ngrams(w)].sum()) for w in words]
 
 
-def fit(labelled: DataFrame, sample_rows: int = 4_000, steps: int = 150, smoothing: float = 1.0,
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 3_000, steps: int = 150, smoothing: float = 1.0,
         ridge: float = 1e-2) -> tuple[np.ndarray, float]:
-    """(weights of the n-grams, bias) from (doc_id, text, label 0 or 1).
+    """(weights of the n-grams, bias) from (doc_id, text) and (doc_id, label 0 or 1).
 
     Learns from at most ``sample_rows`` rows, half of them toxic if there are as many; a hash of the
     id picks them, among texts of 1 to 20,000 characters.  The bias is set for the share of toxic rows
     among all that are labelled.  Without a row of either kind the weights are zero, so that every text
     scores alike.
     """
-    usable = labelled.where("doc_id is not null and label in (0, 1) and length(text) between 1 and 20000")
-    rows = [r for label in (0, 1) for r in usable.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
-            .limit(sample_rows // 2).select("text", "label").collect()]
+    usable = labels.where("doc_id is not null and label in (0, 1)").select("doc_id", "label")
+    among = {r.label: r["count"] for r in usable.groupBy("label").count().collect()}
+    picked = [bounded_sample(usable.where(F.col("label") == label), "doc_id", sample_rows // 2) for label in (0, 1)]
+    rows = (docs.where("length(text) between 1 and 20000").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+            .select("text", "label").collect())
     y = np.array([r.label for r in rows], dtype=np.float64)
     if not 0 < y.sum() < len(y):
         return np.zeros(BUCKETS, np.float32), float(y.mean() * 20 - 10) if len(y) else -10.0
@@ -83,7 +86,6 @@ def fit(labelled: DataFrame, sample_rows: int = 4_000, steps: int = 150, smoothi
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         move = 0.02 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
         weight, bias = weight - move[:-1], bias - move[-1]
-    among = {r.label: r["count"] for r in usable.groupBy("label").count().collect()}
     return (weight * ratio).astype(np.float32), float(bias + np.log(among[1] / among[0]))
 
 

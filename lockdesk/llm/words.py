@@ -19,7 +19,7 @@ class WordMemo(dict):
     ``limit`` words the memo starts afresh, which bounds its memory and changes no result.
     """
 
-    def __init__(self, resolve: Callable[[list], Iterable], limit: int = 300_000):
+    def __init__(self, resolve: Callable[[list], Iterable], limit: int = 200_000):
         super().__init__()
         self.resolve, self.limit = resolve, limit
 
@@ -34,7 +34,7 @@ class WordMemo(dict):
         return WordMemo, (self.resolve, self.limit)
 
 
-def text_blocks(frames: Iterator[pd.DataFrame], chars: int = 2_000_000) -> Iterator[pd.DataFrame]:
+def text_blocks(frames: Iterator[pd.DataFrame], chars: int = 1_000_000) -> Iterator[pd.DataFrame]:
     """The rows of ``frames`` with null texts as empty ones, in blocks of about ``chars`` characters."""
     for frame in frames:
         frame = frame.assign(text=frame["text"].fillna("").astype(object))

@@ -40,3 +40,11 @@ def test_few_sequences_are_opened():
 
 def test_no_rows(texts, vocabularies):
     assert packing.pack(texts("a").limit(0), os.path.join(vocabularies, "word_bpe_49k.json")).count() == 0
+
+
+def test_plain_words_merge_as_in_the_library(vocabularies):
+    rng, file = np.random.default_rng(3), os.path.join(vocabularies, "word_bpe_49k.json")
+    words = ["".join(rng.choice(list("theandTIONéßŁ.,!'s1"), rng.integers(1, 14))) for _ in range(3000)] + ["a" * 77, "é" * 40 + "..."]
+    own, tokens = Tokenizer.from_file(file), packing.WordTokens(file)
+    for word, ids in zip(words, tokens([w.encode() for w in words])):
+        assert np.frombuffer(ids, "<u4").tolist() == own.encode(word, add_special_tokens=False).ids, word
