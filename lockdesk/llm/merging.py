@@ -7,6 +7,8 @@ import re
 import numpy as np
 
 NONE = 2 ** 31
+EMPTY = -1
+SLOT_BITS = 18  # some five slots for each merge of a usual vocabulary
 # Latin letters, then ASCII punctuation: splits into these two tokens under the usual patterns.  The dotted
 # capital I is left out, as its lower case is two characters.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-/:-@\[-`{-~]*)")
@@ -26,15 +28,33 @@ class Merger:
         vocab, end = model["vocab"], model.get("end_of_word_suffix") or ""
         self.first = np.array([vocab[c] for c in byte_letters()])
         self.last = np.array([vocab[c + end] for c in byte_letters()])
-        keys = np.array([vocab[a] << 32 | vocab[b] for a, b in model["merges"]])
         self.into = np.array([vocab[a + b] for a, b in model["merges"]])
-        self.order = np.argsort(keys)
-        self.keys = keys[self.order]
+        # Pairs lie in a hash table at their slot, or at the next free ones.
+        pairs = [vocab[a] << 32 | vocab[b] for a, b in model["merges"]]
+        self.pairs = np.full(2 ** SLOT_BITS, EMPTY)
+        self.rank = np.full(2 ** SLOT_BITS, NONE)
+        for rank, (pair, slot) in enumerate(zip(pairs, self._slots(np.array(pairs)).tolist())):
+            while self.pairs[slot] != EMPTY:
+                slot = (slot + 1) % 2 ** SLOT_BITS
+            self.pairs[slot], self.rank[slot] = pair, rank
+
+    @staticmethod
+    def _slots(pairs: np.ndarray) -> np.ndarray:
+        return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pair = left << 32 | right
-        at = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
-        return np.where(self.keys[at] == pair, self.order[at], NONE)
+        slot = self._slots(pair)
+        there = self.pairs[slot]
+        rank = np.where(there == pair, self.rank[slot], NONE)
+        on = np.flatnonzero((there != pair) & (there != EMPTY))
+        while len(on):
+            slot[on] = (slot[on] + 1) % 2 ** SLOT_BITS
+            there = self.pairs[slot[on]]
+            hit = there == pair[on]
+            rank[on[hit]] = self.rank[slot[on[hit]]]
+            on = on[~hit & (there != EMPTY)]
+        return rank
 
     def merge(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, which isn't empty, as little-endian 32-bit numbers.
