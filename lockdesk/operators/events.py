@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.codes import code
 from ..functions.timeutil import ceil_minutes
 from ..settings import DEFAULTS, DeskSettings
+from ..sources.store import materialize
 from .book import PTS
 
 
@@ -128,39 +129,42 @@ def event_summary(enriched: DataFrame, settings: DeskSettings = DEFAULTS) -> Dat
                       "n_events", "n_soft_candidate", "n_soft_econ", "renego_cost_usd")
 
 
-def lock_chains(spark: SparkSession, events: DataFrame, locks: DataFrame, max_hops: int = 10_000,
-                checkpoint_every: int = 4) -> DataFrame:
+def _follow(links: DataFrame) -> DataFrame:
+    """(lock_id, last, hops, low): where each link of (lock_id, nxt) leads, and the smallest lock on the way.
+
+    Every round doubles the links that a row spans, so rounds grow with the logarithm of the longest
+    chain.  Rows that are still under way after as many steps as there are links have met a cycle.
+    """
+    at = links.select("lock_id", F.col("nxt").alias("last"), F.lit(1).cast("long").alias("hops"), F.col("nxt").alias("low"))
+    for _ in range(links.count().bit_length()):
+        on = at.select(F.col("lock_id").alias("last"), F.col("last").alias("_last"), F.col("hops").alias("_hops"), F.col("low").alias("_low"))
+        at = materialize(at.join(on, "last", "left").select(
+            "lock_id", F.coalesce("_last", "last").alias("last"), (F.col("hops") + F.coalesce("_hops", F.lit(0))).alias("hops"),
+            F.least("low", "_low").alias("low"), F.col("_last").isNotNull().alias("moved")))
+        if at.where("moved").isEmpty():
+            break
+    return at.select("lock_id", "last", "hops", "low")
+
+
+def lock_chains(spark: SparkSession, events: DataFrame, locks: DataFrame) -> DataFrame:
     """Root lock of every lock's relock chain, following prior-lock links however many hops.
 
-    One join per hop over the still-walking locks; each walk carries the locks it has visited
-    (one chain, so bounded by the chain's length) to detect a cycle, whose root is its smallest
-    lock.  Lineage is cut with ``checkpoint`` every few hops.
+    The root of a cycle is its smallest lock, and its depth counts each of its links once.
     """
     ev = events.select("event_id", "lock_id", "prior_lock_id", "chain_id").dropDuplicates(["event_id"])
-    links = (ev.where(F.col("prior_lock_id").isNotNull()).groupBy("lock_id")
-               .agg(F.min("prior_lock_id").alias("nxt")).withColumnRenamed("lock_id", "_from"))
-    walk = locks.select("lock_id").distinct().select(
-        "lock_id", F.col("lock_id").alias("cur"), F.array("lock_id").alias("seen"))
-    done = None
-    hop = 0
-    while True:
-        step = walk.join(links, F.col("cur") == F.col("_from"), "left")
-        pos = F.array_position(F.col("seen"), F.col("nxt"))
-        ended = step.where(F.col("nxt").isNull()).select(
-            "lock_id", F.col("cur").alias("root_lock_id"), (F.size("seen") - 1).alias("depth"))
-        cyc = step.where(F.col("nxt").isNotNull() & (pos > 0)).select(
-            "lock_id", F.array_min(F.slice(F.col("seen"), pos.cast("int"), F.size("seen") - pos.cast("int") + 1)).alias("root_lock_id"),
-            F.size("seen").alias("depth"))
-        fin = ended.unionByName(cyc)
-        done = fin if done is None else done.unionByName(fin)
-        walk = step.where(F.col("nxt").isNotNull() & (pos == 0)).select(
-            "lock_id", F.col("nxt").alias("cur"), F.concat(F.col("seen"), F.array(F.col("nxt"))).alias("seen"))
-        hop += 1
-        if hop % checkpoint_every == 0:
-            walk = walk.checkpoint()
-            done = done.checkpoint()
-        if hop >= max_hops or walk.isEmpty():
-            break
+    links = materialize(ev.where(F.col("prior_lock_id").isNotNull() & F.col("lock_id").isNotNull())
+                        .groupBy("lock_id").agg(F.min("prior_lock_id").alias("nxt")))
+    ends = _follow(links)
+    under_way = ends.join(links.select(F.col("lock_id").alias("last")), "last", "left_semi").select("last").distinct()
+    on_cycle = materialize(ends.join(under_way.withColumnRenamed("last", "lock_id"), "lock_id").select("lock_id", "low"))
+    if not on_cycle.isEmpty():  # follow again, up to the cycles
+        ends = _follow(materialize(links.join(on_cycle, "lock_id", "left_anti")))
+    cycles = on_cycle.join(on_cycle.groupBy("low").agg(F.count(F.lit(1)).alias("length")), "low").withColumnRenamed("lock_id", "end")
+    done = (locks.select("lock_id").distinct().join(ends, "lock_id", "left")
+            .select("lock_id", F.coalesce("last", "lock_id").alias("end"), F.coalesce("hops", F.lit(0)).alias("hops"))
+            .join(cycles, "end", "left")
+            .select("lock_id", F.coalesce("low", "end").alias("root_lock_id"),
+                    (F.col("hops") + F.coalesce("length", F.lit(0))).alias("depth")))
     agree = (ev.where(F.col("chain_id").isNotNull()).select("lock_id", "chain_id"))
     res = done.join(agree, "lock_id", "left")
     return (res.groupBy("lock_id", "root_lock_id", "depth")

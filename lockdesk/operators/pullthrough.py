@@ -12,6 +12,7 @@ from ..functions.codes import OPEN_STATUSES, RESOLVED_STATUSES, code, itm_bucket
 from ..functions.ratios import safe_div
 from ..functions.timeutil import as_date, day_end, months_back_start
 from ..settings import DEFAULTS, DeskSettings
+from ..sources.store import small_side
 from .book import PTS, lock_headers, lock_states
 
 LEAF_KEYS = ["status", "channel", "purpose", "product", "rate_itm_bucket"]
@@ -211,7 +212,8 @@ def pt_score(book: DataFrame, grid: DataFrame, settings: DeskSettings = DEFAULTS
     parent = g.where(F.col("rate_itm_bucket").isNull()).select(
         *([F.col("as_of_date").alias("grid_as_of_date")] if dated else []), *PARENT_KEYS,
         F.col("n_locks").alias("_par_n"), F.col("pt_forecast").cast("double").alias("_par_pt"))
-    j = book.join(leaf, gk + LEAF_KEYS, "left").join(parent, gk + PARENT_KEYS, "left")
+    # The grid has a row per combination of a few codes, so the book need not be shuffled for it.
+    j = book.join(small_side(leaf), gk + LEAF_KEYS, "left").join(small_side(parent), gk + PARENT_KEYS, "left")
     has_leaf = F.col("_leaf_pt").isNotNull()
     has_par = F.col("_par_pt").isNotNull()
     raw = F.when(has_leaf, F.col("_leaf_pt")).when(has_par, F.col("_par_pt")).otherwise(F.lit(settings.default_pt))

@@ -10,6 +10,7 @@ from ..functions.asof import Periods
 from ..functions.timeutil import as_date
 from ..operators import book, position, pullthrough
 from ..settings import DEFAULTS, DeskSettings
+from ..sources.store import materialize
 from ..sources.tables import Feeds
 
 # Business date of the delivered extract: the feeds were cut at 2026-09-12 06:00 UTC.
@@ -24,15 +25,9 @@ def spine(as_of=AS_OF, restate_days: int = DEFAULTS.restate_days) -> Periods:
     return Periods(a - dt.timedelta(days=restate_days), a)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write an intermediate result to the shared checkpoint folder and continue from it.
-
-    Used for results that several later steps read (the grid, the spine's snapshots): they are
-    computed once, lineage is cut, and a lost executor does not force recomputing them.
-    """
-    from ..sources.store import work_dir
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def last_run(day, as_of=AS_OF, restate_days: int = DEFAULTS.restate_days) -> dt.date:
+    """The business date of the run that left ``day`` as it is stored: the last one to restate it, or the newest."""
+    return min(as_date(as_of), as_date(day) + dt.timedelta(days=restate_days))
 
 
 def grid_at(f: Feeds, as_of, settings: DeskSettings = DEFAULTS) -> DataFrame:

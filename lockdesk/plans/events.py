@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import eligibility, events, pullthrough, versions
 from ..operators import reports
 from ..settings import DEFAULTS
-from .common import AS_OF, feeds, run_snapshots
+from .common import AS_OF, feeds, last_run, run_snapshots
 
 
 def _enriched(f):
@@ -71,7 +71,7 @@ def snapshot_with_note(spark: SparkSession, base: str, as_of=AS_OF, restate_days
 def open_book_by_note_itm(spark: SparkSession, base: str, day=AS_OF) -> DataFrame:
     """The day's book by channel, note structure and ITM bucket."""
     f = feeds(spark, base)
-    s = eligibility.snapshot_with_note(run_snapshots(f), eligibility.lock_eligibility(f.loan_eligibility))
+    s = eligibility.snapshot_with_note(run_snapshots(f, last_run(day)), eligibility.lock_eligibility(f.loan_eligibility))
     return reports.open_book_by_note_itm(s, day)
 
 

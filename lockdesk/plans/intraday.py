@@ -15,10 +15,8 @@ from ..functions.timeutil import as_date
 from ..operators import book, events, intraday, position, reports, sale
 from ..settings import DEFAULTS
 from ..sources.tables import Feeds
-from .common import AS_OF, MORNING_DAY, feeds, grid_at, run_position_by_coupon, run_snapshots
+from .common import AS_OF, MORNING_DAY, feeds, grid_at, last_run, run_position_by_coupon, run_snapshots
 
-# Last night's grid scores every print of the business day.
-GRID_DAY = dt.date(2026, 9, 10)
 FIRST_PRINT = dt.time(13, 30)
 LAST_PRINT = dt.time(20, 0)
 HEADROOM_TIME = dt.datetime(2026, 9, 11, 16, 0, tzinfo=dt.timezone.utc)
@@ -33,11 +31,13 @@ def print_periods(day=AS_OF, first=FIRST_PRINT, last=LAST_PRINT, minutes: int =
     return Periods(dt.datetime.combine(d, first, utc), dt.datetime.combine(d, last, utc), minutes)
 
 
-def books_at_prints(f: Feeds, prints: Periods, grid_day=GRID_DAY) -> DataFrame:
+def books_at_prints(f: Feeds, prints: Periods, grid_day=None) -> DataFrame:
+    """The open book per print, scored with the grid of the night before unless told otherwise."""
+    grid_day = grid_day or as_date(prints.start) - dt.timedelta(days=1)
     return intraday.print_books(f.rate_locks, f.lock_status_history, grid_at(f, grid_day), prints)
 
 
-def positions_at_prints(f: Feeds, prints: Periods, grid_day=GRID_DAY) -> DataFrame:
+def positions_at_prints(f: Feeds, prints: Periods, grid_day=None) -> DataFrame:
     books = books_at_prints(f, prints, grid_day)
     hedge = intraday.hedge_at_prints(f.hedge_trades, f.tba_marks, prints)
     return intraday.position_prints(books, hedge)
@@ -51,7 +51,7 @@ def position_prints(spark: SparkSession, base: str, day=AS_OF) -> DataFrame:
 def print_vs_sod(spark: SparkSession, base: str, day=AS_OF) -> DataFrame:
     """Latest print per coupon against the previous day's position."""
     f = feeds(spark, base)
-    return reports.print_vs_sod(positions_at_prints(f, print_periods(day)), run_position_by_coupon(f), day)
+    return reports.print_vs_sod(positions_at_prints(f, print_periods(day)), run_position_by_coupon(f, last_run(as_date(day) - dt.timedelta(days=1))), day)
 
 
 def _printed_events(f: Feeds) -> DataFrame:
@@ -80,7 +80,7 @@ def live_pt_overlay(spark: SparkSession, base: str, day=AS_OF, min_n: int = 20)
         F.col("event_type").isin("fund", "fallout") & (F.to_date("event_ts") == F.lit(d)))
     hdr = book.lock_headers(f.rate_locks).select("lock_id", "channel", "purpose", "product")
     res = ev.select("event_id", "lock_id", "event_type").join(hdr, "lock_id", "left")
-    sod = run_snapshots(f).where((F.col("as_of_date") == F.lit(d - dt.timedelta(days=1)))
+    sod = run_snapshots(f, last_run(d - dt.timedelta(days=1))).where((F.col("as_of_date") == F.lit(d - dt.timedelta(days=1)))
                                  & F.col("status").isin("locked", "approved", "ctc", "scheduled"))
     return intraday.live_pt_overlay(res, sod, min_n)
 
@@ -96,7 +96,7 @@ def warehouse_headroom(spark: SparkSession, base: str, at=HEADROOM_TIME, hours:
 
 
 def _day_position(spark, base, day):
-    return run_position_by_coupon(feeds(spark, base)).where(F.col("as_of_date") == F.lit(as_date(day)))
+    return run_position_by_coupon(feeds(spark, base), last_run(day)).where(F.col("as_of_date") == F.lit(as_date(day)))
 
 
 def what_if_coverage(spark: SparkSession, base: str, day=MORNING_DAY, trades=None) -> DataFrame:

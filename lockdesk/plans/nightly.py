@@ -21,7 +21,7 @@ from ..operators import attribution as attr
 from ..operators import book, gates, macro, position, pullthrough
 from ..settings import DEFAULTS
 
-from ..sources.store import Store, fresh_root
+from ..sources.store import fresh_root, path_exists, Store
 from ..sources.tables import Feeds, feed_path
 from .common import AS_OF, feeds, snapshots, spine
 
@@ -39,8 +39,7 @@ class GateFailure(RuntimeError):
 
 def require_inputs(spark: SparkSession, base: str, names=("rate_locks", "lock_status_history", "funded_loans")) -> None:
     """Fail fast when a model input is missing."""
-    import os
-    missing = [n for n in names if not os.path.exists(feed_path(base, n))]
+    missing = [n for n in names if not path_exists(spark, feed_path(base, n))]
     if missing:
         raise FileNotFoundError(f"missing inputs under {base}: {', '.join(missing)}")
 

@@ -78,17 +78,14 @@ def attribution_window(spark: SparkSession, base: str, as_of=AS_OF, days: int =
     """Trailing waterfall with the residual's share of each day's change."""
     from ..operators.reports import attribution_window as aw
     f = feeds(spark, base)
-    sp = Periods(as_date(as_of) - dt.timedelta(days=days), as_date(as_of))
-    snaps = book.lock_risk_on_periods(f.rate_locks, f.lock_status_history, f.tba_marks, grid_at(f, as_of), sp)
-    return aw(daily_attribution_from(f, snaps, sp), as_of, days)
+    return aw(daily_attribution_from(f, run_snapshots(f, as_of), spine(as_of)), as_of, days)
 
 
 def hedge_offset_window(spark: SparkSession, base: str, as_of=AS_OF, days: int = ATTR_DAYS) -> DataFrame:
     """Offset of the hedge mark change alone over a trailing window."""
     from ..operators.reports import hedge_offset_window as how
     f = feeds(spark, base)
-    sp = Periods(as_date(as_of) - dt.timedelta(days=days), as_date(as_of))
-    snaps = book.lock_risk_on_periods(f.rate_locks, f.lock_status_history, f.tba_marks, grid_at(f, as_of), sp)
+    sp, snaps = spine(as_of), run_snapshots(f, as_of)
     lots = position.hedge_lots(f.hedge_trades, f.tba_marks, sp)
     rollup = position.position_rollup(position.position_by_coupon(snaps, lots))
     return how(daily_attribution_from(f, snaps, sp), rollup, as_of, days)

@@ -1,5 +1,5 @@
 -- Hedge offset from the mark change alone over 2026-09-02..2026-09-11.
--- uses: attribution_daily[S0=2026-09-01] AS ad, position_rollup[S0=2026-09-01] AS pr
+-- uses: attribution_daily AS ad, position_rollup AS pr
 WITH j AS (
   SELECT a.as_of_date, a.pnl_market + a.pnl_pt_revision AS pipeline_move_usd, p.hedge_mtm_usd
   FROM ad a JOIN pr p USING (as_of_date) WHERE a.as_of_date > DATE '2026-09-01' AND a.as_of_date <= DATE '2026-09-11'

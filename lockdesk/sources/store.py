@@ -40,6 +40,27 @@ def fresh_root(spark: SparkSession, job: str) -> str:
     return os.path.join(work_dir(spark), "lockdesk", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write an intermediate result to the shared checkpoint folder and continue from it.
+
+    Used for results that several later steps read: they are computed once, lineage is cut, and a
+    lost executor does not force recomputing them.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def small_side(df: DataFrame, most: int = 200_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``most`` rows, else as it is."""
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Existence check through the Hadoop file system of the path (local, HDFS or object store)."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _sql_type(dt) -> str:
     return dt.simpleString()
 
@@ -73,10 +94,7 @@ class Store:
         self._tag = hashlib.sha1(root.encode()).hexdigest()[:10]
 
     def _fs_exists(self, path: str) -> bool:
-        """Existence check through the Hadoop file system of the path (local, HDFS or object store)."""
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+        return path_exists(self.spark, path)
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -101,19 +119,21 @@ class Store:
     def exists(self, name: str) -> bool:
         return self._fs_exists(self.path(name))
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema=None) -> DataFrame:
+        """The stored rows.  ``schema`` lets a table be read that has no file yet."""
         t = self.table_name(name)
         if self.spark.catalog.tableExists(t):
             self.spark.sql(f"REFRESH TABLE {t}")
             return self.spark.table(t)
-        return self.spark.read.parquet(self.path(name))
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(name))
 
     def stage(self, name: str, df: DataFrame, partition_by: list[str]) -> DataFrame:
         """Materialise new rows under a fresh staging folder and read them back."""
         p = os.path.join(self.root, "_staging", f"{name}-{uuid.uuid4().hex[:12]}")
         w = df.write.mode("errorifexists")
         (w.partitionBy(*partition_by) if partition_by else w).parquet(p)
-        return self.spark.read.parquet(p).select(*df.columns)
+        # With its schema, as rows partitioned by a column leave no file if there are none.
+        return self.spark.read.schema(df.schema).parquet(p).select(*df.columns)
 
     def replace_partitions(self, name: str, df: DataFrame, part: str, values: list) -> DataFrame:
         """Make partitions ``values`` of table ``name`` hold exactly ``df``'s rows for them.
@@ -142,7 +162,8 @@ class Store:
     def overwrite(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
         """Replace the whole table (staged first)."""
         staged = self.stage(name, df, partition_by)
-        w = staged.write.mode("overwrite")
+        # Static: partitions that the new rows lack go as well.
+        w = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
         (w.partitionBy(*partition_by) if partition_by else w).parquet(self.path(name))
         t = self.table_name(name)
         if self.spark.catalog.tableExists(t):

@@ -29,7 +29,7 @@ def append_new_events(store: Store, name: str, batch: DataFrame, part: str) -> N
     """Append a batch's events whose event_id the table does not hold yet (replay-safe)."""
     b = batch.dropDuplicates(["event_id"])
     if store.exists(name):
-        known = store.read(name).select("event_id", part)
+        known = store.read(name, b.schema).select("event_id", part)
         days = b.select(part).distinct()
         # Only the partitions of the batch's days are read for the anti-join.
         known = known.join(F.broadcast(days), part, "left_semi")

@@ -21,3 +21,16 @@ def test_history_cutoff_is_pushed_to_scan(spark, sf0001):
 def test_scan_reads_only_needed_columns(spark, sf0001):
     p = _plan(book.lock_asof(spark, sf0001))
     assert "source_system" not in p
+
+
+def test_book_is_not_shuffled_for_the_grid(spark, sf0001):
+    cell = [line for line in _plan(book.lock_risk(spark, sf0001)).splitlines()
+            if "Exchange hashpartitioning" in line and "rate_itm_bucket" in line]
+    assert not cell
+
+
+def test_older_days_have_their_reports(spark, sf0001):
+    from lockdesk.plans import reports
+    sheet = reports.morning_sheet(spark, sf0001, "2026-08-14").first().asDict()
+    assert sum(v is not None for v in sheet.values()) > len(sheet) / 2
+    assert reports.default_pt_leak(spark, sf0001, "2026-08-14").count() > 0

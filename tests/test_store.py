@@ -56,3 +56,28 @@ def test_feed_conformance_counts(spark, odd):
     for r in out.values():
         assert r.rows_read >= r.distinct_rows == r.accepted_rows + r.rejected_rows
     assert os.path.isdir(work_dir(spark))
+
+
+def test_all_empty_dates_and_moved_rows(spark):
+    store = Store(spark, tempfile.mkdtemp(dir=work_dir(spark)))
+    d1, d2 = dt.date(2026, 9, 1), dt.date(2026, 9, 2)
+    rows = spark.createDataFrame([(d1, "a", 1), (d2, "b", 2)], "as_of_date date, k string, v int")
+    store.replace_partitions("t", rows, "as_of_date", [d1, d2])
+    store.replace_partitions("t", rows.limit(0), "as_of_date", [d1])
+    assert _rows(store.read("t").select("k", "v")) == [("b", 2)]
+    store.overwrite("u", rows, ["as_of_date"])
+    store.overwrite("u", rows.where("k = 'a'").withColumn("as_of_date", F.lit(d2)), ["as_of_date"])
+    assert _rows(store.read("u").select("as_of_date", "k", "v")) == [(d2, "a", 1)]
+
+
+def test_first_batch_without_rows(spark):
+    from lockdesk.streaming.jobs import append_new_events
+    store = Store(spark, tempfile.mkdtemp(dir=work_dir(spark)))
+    rows = spark.createDataFrame([(1, dt.date(2026, 9, 1)), (2, dt.date(2026, 9, 2))], "event_id long, day date")
+    for batch in (rows.limit(0), rows, rows):
+        append_new_events(store, "e", batch, "day")
+    assert sorted(r.event_id for r in store.read("e").collect()) == [1, 2]
+
+
+def test_inputs_are_found_by_uri(spark, sf0001):
+    nightly.require_inputs(spark, f"file://{sf0001}")
