@@ -46,10 +46,6 @@ class WordTokens:
         with open(self.path, encoding="utf-8") as f:
             return Merger(json.load(f)["model"])
 
-    @cached_property
-    def marks(self) -> WordMemo:
-        return WordMemo(self.by_library, limit=10_000)
-
     def by_library(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
@@ -57,10 +53,11 @@ class WordTokens:
     def __call__(self, words: list[bytes]) -> list[bytes]:
         texts = [w.decode() for w in words]
         plain = list(map(PLAIN.fullmatch, texts))
-        self.marks.learn({m[2] for m in plain if m})
+        marks = list({m[2] for m in plain if m})
+        marks = dict(zip(marks, self.by_library(marks)))
         letters = iter(self.merger.merge([m[1].lower().encode() for m in plain if m]))
         others = iter(self.by_library([t for t, m in zip(texts, plain) if not m]))
-        return [next(letters) + self.marks[m[2]] if m else next(others) for m in plain]
+        return [next(letters) + marks[m[2]] if m else next(others) for m in plain]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, keep_ids: bool = False) -> DataFrame:

@@ -16,14 +16,21 @@ class WordMemo(dict):
 
     Natural text repeats its words, so a value is computed once per worker and not once per
     occurrence.  ``resolve`` gets a list of new words and returns a list of values.  Beyond
-    ``limit`` words the memo starts afresh, which bounds its memory and changes no result.
+    ``limit`` words the memo starts afresh, which bounds its memory and changes no result.  A worker
+    outlives its job, so whichever memo learns empties the one that learned before it.
     """
 
+    _last: WordMemo | None = None
+
     def __init__(self, resolve: Callable[[list], Iterable], limit: int = 200_000):
         super().__init__()
         self.resolve, self.limit = resolve, limit
 
     def learn(self, words: set) -> None:
+        if WordMemo._last is not self:
+            if WordMemo._last is not None:
+                WordMemo._last.clear()
+            WordMemo._last = self
         new = [w for w in words if w not in self]
         if len(self) + len(new) > self.limit:
             self.clear()
