@@ -10,7 +10,7 @@ import corpus_pipeline
 def test_stages(spark, tmp_path):
     own = lambda i: " ".join(f"w{i}{chr(97 + k % 26)}{k}" for k in range(60))
     rows = [(i, f"menu line\n{own(i)}", "en", "site", 1) for i in range(40)]
-    rows += [(50, rows[3][1].upper(), "en", "site", 1), (51, None, None, None, None), (51, "", None, None, None), rows[5], rows[5]]
+    rows += [(50, f"menu line\n{own(3).upper()}", "en", "site", 1), (51, None, None, None, None), (51, "", None, None, None), rows[5], rows[5]]
     rows += [(60 + i, f"you vile wretch, vile wretch {i}", "en", "other", 1) for i in range(20)]
     # The token is made up for this test.
     rows += [(90, f"token = q7Zx9LpV2mK4 {own(90)}", "en", "site", 1)]
