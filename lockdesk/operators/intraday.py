@@ -61,21 +61,33 @@ PRINT_POSITION_COLUMNS = ["print_ts", "coupon_bucket", "ptwlv_usd", "hfs_upb_usd
                           "pipeline_dv01_usd", "hedge_short_usd", "hedge_dv01_usd"]
 
 
-def position_prints(books: DataFrame, hedge: DataFrame) -> DataFrame:
-    """Pipeline and hedge per print and coupon; a side missing at a print counts 0."""
+PIPELINE_SUMS = ["ptwlv_usd", "hfs_upb_usd", "econ_usd", "pipeline_mtm_usd", "pipeline_dv01_usd"]
+
+
+def pipeline_at_prints(books: DataFrame, *keys: str) -> DataFrame:
+    """The book's sums per print and coupon, and per any further ``keys``."""
     is_open = F.col("status").isin(*OPEN_STATUSES)
 
     def s(c, cond=None):
         v = F.col(c).cast("double")
         return F.coalesce(F.sum(v if cond is None else F.when(cond, v)), F.lit(0.0))
-    pipe = books.groupBy("print_ts", "coupon_bucket").agg(
+    return books.groupBy("print_ts", "coupon_bucket", *keys).agg(
         s("pt_weighted_upb", is_open).alias("ptwlv_usd"), s("upb", F.col("status") == "funded").alias("hfs_upb_usd"),
         s("econ_usd").alias("econ_usd"), s("pipeline_mtm_usd").alias("pipeline_mtm_usd"),
         s("pipeline_dv01_usd").alias("pipeline_dv01_usd"))
-    j = pipe.join(hedge, ["print_ts", "coupon_bucket"], "full_outer")
+
+
+def with_hedge(pipeline: DataFrame, hedge: DataFrame) -> DataFrame:
+    """Pipeline and hedge per print and coupon; a side missing at a print counts 0."""
+    j = pipeline.join(hedge, ["print_ts", "coupon_bucket"], "full_outer")
     return j.select("print_ts", "coupon_bucket", *[zero_if_null(c).alias(c) for c in PRINT_POSITION_COLUMNS[2:]])
 
 
+def position_prints(books: DataFrame, hedge: DataFrame) -> DataFrame:
+    """Pipeline and hedge per print and coupon from the scored books."""
+    return with_hedge(pipeline_at_prints(books), hedge)
+
+
 def lock_tape_flows(printed: DataFrame, since) -> DataFrame:
     """Flow tape per print in (since, since + 1 day] with running totals from ``since``."""
     s = as_ts(since)
@@ -161,12 +173,13 @@ def what_if_coverage(pbc_day: DataFrame, candidates: DataFrame, durations: DataF
                     safe_div(z("pipeline_dv01_usd") - dv01_after, z("pipeline_dv01_usd")).alias("net_dv01_pct_after"))
 
 
-def propose_rebalance(pbc_day: DataFrame, lot_size: float = 1_000_000.0, max_ticket: float = 25_000_000.0) -> DataFrame:
-    """Sell or pair off whole lots per coupon toward the hedgeable amount; never auto-executed."""
+def propose_rebalance(positions: DataFrame, lot_size: float = 1_000_000.0, max_ticket: float = 25_000_000.0,
+                      keys: tuple[str, ...] = ("coupon_bucket",)) -> DataFrame:
+    """Sell or pair off whole lots per position row toward the hedgeable amount; never auto-executed."""
     gap = F.col("ptwlv_usd") + F.col("hfs_upb_usd") - F.col("hedge_short_usd")
     lots = F.round(gap / F.lit(lot_size), 0)
-    p = pbc_day.select("coupon_bucket", gap.alias("gap_usd"), lots.alias("_lots")).where(F.col("_lots") != 0)
-    return p.select("coupon_bucket", "gap_usd",
+    p = positions.select(*keys, gap.alias("gap_usd"), lots.alias("_lots")).where(F.col("_lots") != 0)
+    return p.select(*keys, "gap_usd",
                     F.when(F.col("_lots") > 0, "SELL").otherwise("PAIR_OFF").alias("action"),
                     F.least(F.abs(F.col("_lots")) * F.lit(lot_size), F.lit(max_ticket)).alias("size_usd"),
                     F.lit(False).alias("auto_execute"))
@@ -222,9 +235,10 @@ def watch_prints(positions: DataFrame, marks_at_prints: DataFrame, printed: Data
 
 
 def print_attribution(books: DataFrame, funded: DataFrame, dirty_share: float = 0.10) -> DataFrame:
-    """Waterfall since the last print and since the first print of the day, per print.
+    """Waterfall since the last print and since start of day, per print.
 
-    The bridge runs on per-lock books keyed by print.  A print is dirty when the residual
+    The bridge runs on per-lock books keyed by print.  The earliest book is the one at start of
+    day: it opens the series and gets no row of its own.  A print is dirty when the residual
     (excluding loans that funded out, a known non-market move) exceeds ``dirty_share`` of the
     absolute change.
     """
@@ -242,43 +256,49 @@ def print_attribution(books: DataFrame, funded: DataFrame, dirty_share: float =
     return out.withColumn("dirty", core > F.lit(dirty_share) * F.abs(F.col("d_econ")))
 
 
-def decision_records(watch: DataFrame, attribution: DataFrame, proposals: DataFrame, positions: DataFrame) -> DataFrame:
-    """One JSON decision record per print: status, position, attribution, triggers, proposals.
+def decision_records(watch: DataFrame, attribution: DataFrame, proposals: DataFrame, positions: DataFrame,
+                     sod_ts: dt.datetime, blocked: bool = False) -> DataFrame:
+    """One JSON decision record per print: times, status, position, attribution, triggers, proposals.
 
     Recommendations are advisory only: every one carries ``auto_execute`` false, and a dirty
-    print freezes proposals that would not restore a limit.
+    print freezes proposals that would not restore a limit.  ``blocked`` (the last reconciliation
+    missed) leaves no proposals at all.  The same inputs give the same records.
     """
     tot = positions.groupBy("print_ts").agg(*[F.sum(c).alias(c) for c in PRINT_POSITION_COLUMNS[2:]])
     recs = (proposals.groupBy("print_ts")
                      .agg(F.sort_array(F.collect_list(F.struct("coupon_bucket", "action", "size_usd", "gap_usd",
                                                                "auto_execute"))).alias("recommendations")))
-    a = attribution.select("print_ts", F.struct("d_econ", *COMPONENTS, "pnl_residual", "dirty").alias("attribution"), "dirty")
+    moves = ["d_econ", *COMPONENTS, "pnl_residual"]
+    a = attribution.select("print_ts", F.struct(*moves, "dirty").alias("since_last_print"),
+                           F.struct(*[F.col("sod_" + c).alias(c) for c in moves]).alias("since_start_of_day"), "dirty")
     j = watch.join(tot, "print_ts", "left").join(a, "print_ts", "left").join(recs, "print_ts", "left")
-    frozen = F.coalesce(F.col("dirty"), F.lit(False)) & (F.col("status") != "FAIL")
-    rec = F.when(frozen, F.array().cast(recs.schema["recommendations"].dataType)).otherwise(
-        F.coalesce(F.col("recommendations"), F.array().cast(recs.schema["recommendations"].dataType)))
+    frozen = F.lit(blocked) | (F.coalesce(F.col("dirty"), F.lit(False)) & (F.col("status") != "FAIL"))
+    none = F.array().cast(recs.schema["recommendations"].dataType)
     record = F.struct(
-        F.col("print_ts"), F.current_timestamp().alias("decided_ts"), F.col("status"), F.col("provisional"),
+        F.col("print_ts"), F.lit(sod_ts).alias("sod_ts"), F.col("status"), F.col("provisional"),
         F.struct(*[F.col(c) for c in PRINT_POSITION_COLUMNS[2:]], "pt_coverage", "net_dv01_pct").alias("position"),
-        F.col("attribution"), F.col("triggers"), rec.alias("recommendations"), F.lit(False).alias("auto_execute"))
+        F.struct("since_last_print", "since_start_of_day").alias("attribution"), F.col("triggers"),
+        F.when(frozen, none).otherwise(F.coalesce(F.col("recommendations"), none)).alias("recommendations"),
+        F.lit(blocked).alias("proposals_blocked"), F.lit(False).alias("auto_execute"))
     return j.select("print_ts", "status", F.to_json(record).alias("decision_json"))
 
 
-def reconcile_intraday(print_attr: DataFrame, daily_attr: DataFrame, day, tolerance_usd: float = 1.0) -> DataFrame:
-    """Summed print P&L of a day against the daily waterfall's change; a miss blocks proposals."""
+def reconcile_intraday(print_attr: DataFrame, daily_attr: DataFrame, day, tolerance_usd: float = 1.0,
+                       tolerance_share: float = 0.1) -> DataFrame:
+    """The prints' summed change in econ against the daily waterfall's; a miss blocks proposals.
+
+    ``print_attr`` runs from start of day through midnight.  The two may differ by
+    ``tolerance_usd`` or by ``tolerance_share`` of the daily change, as the day's close is scored
+    on a newer grid than the prints.  A day without prints or without a daily row is a miss.
+    """
     d = as_date(day)
-    p = print_attr.where(F.to_date("print_ts") == F.lit(d)).agg(F.sum("d_econ").alias("intraday_d_econ"),
-                                                               F.count(F.lit(1)).alias("n_prints"))
-    dd = daily_attr.where(F.col("as_of_date") == F.lit(d)).select(F.col("d_econ").alias("daily_d_econ"))
-    # Two one-row aggregates are combined by a union and a second tiny aggregate.
-    one = (p.select("intraday_d_econ", "n_prints", F.lit(None).cast("double").alias("daily_d_econ"))
-            .unionByName(dd.select(F.lit(None).cast("double").alias("intraday_d_econ"),
-                                   F.lit(None).cast("long").alias("n_prints"), "daily_d_econ"))
-            .agg(F.max("intraday_d_econ").alias("intraday_d_econ"), F.max("n_prints").alias("n_prints"),
-                 F.max("daily_d_econ").alias("daily_d_econ")))
-    diff = F.coalesce(F.col("intraday_d_econ"), F.lit(0.0)) - F.coalesce(F.col("daily_d_econ"), F.lit(0.0))
-    ok = F.abs(diff) <= F.lit(tolerance_usd)
-    return one.select(F.lit(d).alias("as_of_date"), "n_prints", "intraday_d_econ", "daily_d_econ", diff.alias("difference_usd"),
+    prints = print_attr.agg(F.sum("d_econ").alias("intraday_d_econ"), F.count(F.lit(1)).alias("n_prints"))
+    daily = daily_attr.where(F.col("as_of_date") == F.lit(d)).agg(F.sum("d_econ").alias("daily_d_econ"))
+    one = prints.withColumn("as_of_date", F.lit(d)).join(daily.withColumn("as_of_date", F.lit(d)), "as_of_date")
+    diff = F.col("intraday_d_econ") - F.col("daily_d_econ")
+    allowed = F.greatest(F.lit(float(tolerance_usd)), F.lit(tolerance_share) * F.abs(F.col("daily_d_econ")))
+    ok = F.coalesce(F.abs(diff) <= allowed, F.lit(False))
+    return one.select("as_of_date", "n_prints", "intraday_d_econ", "daily_d_econ", diff.alias("difference_usd"),
                       ok.alias("reconciled"), (~ok).alias("proposals_blocked"))
 
 

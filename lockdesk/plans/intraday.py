@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.asof import Periods
-from ..functions.timeutil import as_date
+from ..functions.timeutil import as_date, as_ts
 from ..operators import book, events, intraday, position, reports, sale
 from ..settings import DEFAULTS
+from ..sources.store import materialize
 from ..sources.tables import Feeds
 from .common import AS_OF, MORNING_DAY, feeds, grid_at, last_run, run_position_by_coupon, run_snapshots
 
@@ -54,30 +55,44 @@ def print_vs_sod(spark: SparkSession, base: str, day=AS_OF) -> DataFrame:
     return reports.print_vs_sod(positions_at_prints(f, print_periods(day)), run_position_by_coupon(f, last_run(as_date(day) - dt.timedelta(days=1))), day)
 
 
-def _printed_events(f: Feeds) -> DataFrame:
-    ev = events.distinct_events(f.lock_events)
-    return events.assign_prints(ev)
+def start_of_day(day) -> dt.datetime:
+    return dt.datetime.combine(as_date(day), dt.time(0, 0), dt.timezone.utc)
+
+
+def events_since(f: Feeds, since) -> DataFrame:
+    """Events whose print can fall in the day after ``since``.
+
+    The filter is on the raw times, so it reaches the scan and repeated deliveries are dropped
+    within the day only.
+    """
+    lo = as_ts(since) - dt.timedelta(minutes=DEFAULTS.print_minutes)
+    hi = as_ts(since) + dt.timedelta(days=1)
+    made, received = F.col("event_ts"), F.col("ingested_ts")
+    return f.lock_events.where(((made > F.lit(lo)) | (received > F.lit(lo))) & (made.isNull() | (made <= F.lit(hi))))
+
+
+def _printed_events(f: Feeds, since) -> DataFrame:
+    return events.assign_prints(events.distinct_events(events_since(f, since)))
 
 
 def lock_tape_flows(spark: SparkSession, base: str, since=dt.datetime(2026, 9, 11, tzinfo=dt.timezone.utc)) -> DataFrame:
     """New locks, fallouts, fundings and renegotiations per print with running totals."""
-    return intraday.lock_tape_flows(_printed_events(feeds(spark, base)), since)
+    return intraday.lock_tape_flows(_printed_events(feeds(spark, base), since), since)
 
 
 def leakage_run_rate(spark: SparkSession, base: str, day=AS_OF, budget_usd: float = 50_000.0) -> DataFrame:
     """Cumulative leakage per print against a pro-rated budget."""
     f = feeds(spark, base)
-    enriched = events.enrich_lock_events(f.lock_events, f.rate_locks, f.tba_marks)
-    printed = events.assign_prints(enriched)
-    return intraday.leakage_run_rate(printed, day, budget_usd)
+    enriched = events.enrich_lock_events(events_since(f, start_of_day(day)), f.rate_locks, f.tba_marks)
+    return intraday.leakage_run_rate(events.assign_prints(enriched), day, budget_usd)
 
 
 def live_pt_overlay(spark: SparkSession, base: str, day=AS_OF, min_n: int = 20) -> DataFrame:
     """Today's fund rate per cell against start-of-day PT; overlay only with enough resolutions."""
     f = feeds(spark, base)
     d = as_date(day)
-    ev = events.distinct_events(f.lock_events).where(
-        F.col("event_type").isin("fund", "fallout") & (F.to_date("event_ts") == F.lit(d)))
+    today = (F.col("event_ts") >= F.lit(start_of_day(d))) & (F.col("event_ts") < F.lit(start_of_day(d + dt.timedelta(days=1))))
+    ev = events.distinct_events(f.lock_events.where(today)).where(F.col("event_type").isin("fund", "fallout"))
     hdr = book.lock_headers(f.rate_locks).select("lock_id", "channel", "purpose", "product")
     res = ev.select("event_id", "lock_id", "event_type").join(hdr, "lock_id", "left")
     sod = run_snapshots(f, last_run(d - dt.timedelta(days=1))).where((F.col("as_of_date") == F.lit(d - dt.timedelta(days=1)))
@@ -125,54 +140,55 @@ def rate_sheet_exposure(spark: SparkSession, base: str, day=AS_OF, increment_pts
     return intraday.rate_sheet_exposure(books_at_prints(f, pr), intraday.intraday_marks(f.tba_marks, pr), sod, increment_pts)
 
 
-def _printed_with_upb(f: Feeds) -> DataFrame:
-    return _printed_events(f)
-
-
 def watch_prints(spark: SparkSession, base: str, day=AS_OF) -> DataFrame:
     """OK/WARN/FAIL grade per print with trigger codes and the provisional flag."""
     f = feeds(spark, base)
     pr = print_periods(day)
     return intraday.watch_prints(positions_at_prints(f, pr), intraday.intraday_marks(f.tba_marks, pr),
-                                 _printed_with_upb(f))
+                                 _printed_events(f, start_of_day(day)))
+
+
+def books_from_start_of_day(f: Feeds, day, through_midnight: bool = False) -> DataFrame:
+    """The book at midnight and at each print of the day, scored on last night's grid and stored once.
+
+    ``through_midnight`` adds the book at the end of the day, so the series covers the whole day.
+    """
+    d = as_date(day)
+    grid = grid_at(f, d - dt.timedelta(days=1))
+    edges = [start_of_day(d)] + ([start_of_day(d + dt.timedelta(days=1))] if through_midnight else [])
+    books = intraday.print_books(f.rate_locks, f.lock_status_history, grid, print_periods(d))
+    for t in edges:
+        books = books.unionByName(intraday.print_books(f.rate_locks, f.lock_status_history, grid,
+                                                       Periods(t, t, DEFAULTS.print_minutes)))
+    return materialize(books)
 
 
 def print_attribution(spark: SparkSession, base: str, day=AS_OF) -> DataFrame:
-    """Waterfall per print since the last print and since the first print of the day."""
+    """Waterfall per print since the last print and since start of day."""
     f = feeds(spark, base)
-    return intraday.print_attribution(books_at_prints(f, print_periods(day)), f.funded_loans)
+    return intraday.print_attribution(books_from_start_of_day(f, day), f.funded_loans)
 
 
 def decision_records(spark: SparkSession, base: str, day=AS_OF) -> DataFrame:
-    """One JSON decision record per print."""
+    """One JSON decision record per print; without proposals if the day before did not reconcile."""
     f = feeds(spark, base)
     pr = print_periods(day)
-    pos = positions_at_prints(f, pr).persist()
-    watch = intraday.watch_prints(pos, intraday.intraday_marks(f.tba_marks, pr), _printed_with_upb(f))
-    att = intraday.print_attribution(books_at_prints(f, pr), f.funded_loans)
-    props = _proposals_per_print(pos)
-    return intraday.decision_records(watch, att, props, pos)
-
-
-def _proposals_per_print(pos: DataFrame) -> DataFrame:
-    gap = F.col("ptwlv_usd") + F.col("hfs_upb_usd") - F.col("hedge_short_usd")
-    lots = F.round(gap / F.lit(1_000_000.0), 0)
-    p = pos.select("print_ts", "coupon_bucket", gap.alias("gap_usd"), lots.alias("_lots")).where(F.col("_lots") != 0)
-    return p.select("print_ts", "coupon_bucket", "gap_usd",
-                    F.when(F.col("_lots") > 0, "SELL").otherwise("PAIR_OFF").alias("action"),
-                    F.least(F.abs(F.col("_lots")) * 1_000_000.0, F.lit(25_000_000.0)).alias("size_usd"),
-                    F.lit(False).alias("auto_execute"))
-
-
-def reconcile_intraday(spark: SparkSession, base: str, day=AS_OF, tolerance_usd: float = 1.0) -> DataFrame:
-    """Summed print P&L of the day against the daily waterfall, over prints from midnight to midnight."""
+    books = books_from_start_of_day(f, day)
+    hedge = intraday.hedge_at_prints(f.hedge_trades, f.tba_marks, pr)
+    pos = materialize(intraday.position_prints(books.where(F.col("print_ts") >= pr.lit(pr.start)), hedge))
+    watch = intraday.watch_prints(pos, intraday.intraday_marks(f.tba_marks, pr), _printed_events(f, start_of_day(day)))
+    blocked = reconcile_intraday(spark, base, as_date(day) - dt.timedelta(days=1)).first().proposals_blocked
+    proposals = intraday.propose_rebalance(pos, keys=("print_ts", "coupon_bucket"))
+    attribution = intraday.print_attribution(books, f.funded_loans)
+    return intraday.decision_records(watch, attribution, proposals, pos, start_of_day(day), blocked)
+
+
+def reconcile_intraday(spark: SparkSession, base: str, day=AS_OF, tolerance_usd: float = 1.0,
+                       tolerance_share: float = 0.1) -> DataFrame:
+    """The print attribution of a day, taken on to midnight, against the daily waterfall."""
     from .pnl import daily_attribution_from
     f = feeds(spark, base)
     d = as_date(day)
-    utc = dt.timezone.utc
-    pr = Periods(dt.datetime.combine(d, dt.time(0, 0), utc),
-                 dt.datetime.combine(d + dt.timedelta(days=1), dt.time(0, 0), utc), DEFAULTS.print_minutes)
-    att = intraday.print_attribution(books_at_prints(f, pr, d), f.funded_loans)
-    att = att.withColumn("print_ts", F.col("print_ts") - F.expr("INTERVAL 1 MICROSECOND"))
     daily = daily_attribution_from(f, run_snapshots(f, d, 1), Periods(d - dt.timedelta(days=1), d))
-    return intraday.reconcile_intraday(att, daily, d, tolerance_usd)
+    prints = intraday.print_attribution(books_from_start_of_day(f, d, through_midnight=True), f.funded_loans)
+    return intraday.reconcile_intraday(prints, daily, d, tolerance_usd, tolerance_share)

@@ -11,7 +11,7 @@ import datetime as dt
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.asof import Periods
@@ -73,11 +73,14 @@ def merge_snapshots(store: Store, staged: DataFrame, spine_dates: list) -> DataF
 
 
 def _audit_rows(spark, gate_rows: DataFrame, run_id: str, run_ts: dt.datetime, as_of: dt.date) -> DataFrame:
+    """Gate rows as audit rows; the row count is that of the date's snapshot."""
     return gate_rows.select(
         F.lit(run_id).alias("run_id"), F.lit(run_ts).cast("timestamp").alias("run_ts"),
         F.lit(as_of).cast("date").alias("run_as_of"), F.lit("gate").alias("step"), "as_of_date", "gate", "severity",
         "passed", "observed", F.when(F.col("passed"), "PASS").otherwise(F.col("severity")).alias("status"),
-        F.lit(None).cast("bigint").alias("row_count"), F.lit(None).cast("string").alias("note"))
+        F.max(F.when(F.col("gate") == "no_rows", F.col("observed"))).over(Window.partitionBy("as_of_date"))
+        .cast("bigint").alias("row_count"),
+        F.concat(F.col("gate"), F.lit(": observed "), F.coalesce(F.col("observed").cast("string"), F.lit("nothing"))).alias("note"))
 
 
 def _step_row(spark, run_id, run_ts, as_of, step, status, rows, note):
@@ -121,26 +124,31 @@ def nightly_snapshot_run(spark: SparkSession, base: str, as_of=AS_OF, restate_da
     f = feeds(spark, base)
     sp = spine(a, restate_days)
     days = sp.values()
+
+    def publish(table: str, rows: DataFrame) -> None:
+        """Replace the spine's dates of a table and log the step."""
+        n = store.replace_partitions(table, rows, "as_of_date", days).count()
+        store.append("cm_job_audit", _step_row(spark, run_id, run_ts, a, table, "DONE", n, f"{sp.start} to {sp.end}"))
+
     grid = fit_and_store_grid(spark, f, store, a)
-    staged = snapshots(f, sp, grid).select(*SNAPSHOT_COLUMNS)
-    merge_snapshots(store, staged, days)
+    publish(SNAPSHOT_TABLE, snapshots(f, sp, grid).select(*SNAPSHOT_COLUMNS))
     stored = store.read(SNAPSHOT_TABLE)
     spine_rows = stored.where(F.col("as_of_date").between(sp.start, sp.end))
     lots = position.hedge_lots(f.hedge_trades, f.tba_marks, sp)
     pbc = position.position_by_coupon(spine_rows, lots)
-    store.replace_partitions("fact_position_daily", pbc, "as_of_date", days)
+    publish("fact_position_daily", pbc)
     rollup = position.position_rollup(store.read("fact_position_daily").where(F.col("as_of_date").between(sp.start, sp.end)))
-    store.replace_partitions("cm_daily_position", rollup, "as_of_date", days)
+    publish("cm_daily_position", rollup)
     # The bridge of the first spine date needs the latest stored snapshot before it.
     prior = stored.where(F.col("as_of_date") < F.lit(sp.start)).agg(F.max("as_of_date")).first()[0]
     lo = prior or sp.start
     window_rows = stored.where(F.col("as_of_date").between(lo, sp.end))
     bridge = attr.lock_bridge(attr.lock_transitions(window_rows, f.funded_loans))
-    store.replace_partitions("pnl_lock_bridge", bridge, "as_of_date", days)
+    publish("pnl_lock_bridge", bridge)
     roll_all = store.read("cm_daily_position").where(F.col("as_of_date").between(lo, sp.end))
     hedge = attr.hedge_pnl_daily(roll_all, attr.pairoff_pnl(f.hedge_trades))
     daily_attr = attr.attribution_daily(store.read("pnl_lock_bridge").where(F.col("as_of_date").between(sp.start, sp.end)), hedge)
-    store.replace_partitions("pnl_attribution_daily", daily_attr, "as_of_date", days)
+    publish("pnl_attribution_daily", daily_attr)
     evaluate_gates(spark, store, spine_rows, store.read("cm_daily_position").where(F.col("as_of_date").between(sp.start, sp.end)),
                    sp, run_id, run_ts, a, raise_on_fail)
     return store.read(SNAPSHOT_TABLE).where(F.col("as_of_date").between(sp.start, sp.end)).select(*book.RISK_COLUMNS)
@@ -276,52 +284,3 @@ def read_evolving(spark: SparkSession, paths: list[str]) -> DataFrame:
     Parquet schema merging lines the files up by name; old rows read the added columns as null.
     """
     return spark.read.option("mergeSchema", "true").parquet(*paths)
-
-
-def star_fact_load(spark: SparkSession, base: str, as_of=AS_OF, restate_days: int = DEFAULTS.restate_days,
-                   store_root: str | None = None) -> DataFrame:
-    """Resolve codes to surrogate keys, load the snapshot, funding and sale facts and legacy views.
-
-    Dimension keys are dense ranks over each dimension's sorted codes, so reloading gives the
-    same keys for the same codes.  Returns the keyed snapshot fact.
-    """
-    from pyspark.sql import Window
-    from .common import run_snapshots
-    store = _store(spark, store_root, "star")
-    f = feeds(spark, base)
-    snaps = run_snapshots(f, as_of, restate_days).select(*SNAPSHOT_COLUMNS)
-    hdr = book.lock_headers(f.rate_locks)
-    dims = {}
-    for dim, col, src in [("dim_channel", "channel", hdr), ("dim_product", "product", hdr), ("dim_purpose", "purpose", hdr),
-                          ("dim_coupon_bucket", "coupon_bucket", hdr), ("dim_lock_status", "status", snaps),
-                          ("dim_itm_bucket", "itm_bucket", snaps)]:
-        codes = src.select(col).where(F.col(col).isNotNull()).distinct()
-        # A dimension holds one row per code: ranking the distinct codes is a small window.
-        d = codes.select(F.dense_rank().over(Window.orderBy(col)).cast("int").alias(f"{col}_key"), col)
-        store.overwrite(dim, d, [])
-        dims[col] = store.read(dim)
-    fact = snaps
-    # A dimension has one row per distinct code of a closed code set (channels, products,
-    # statuses, coupons, buckets), so it is broadcast to the fact rows.
-    for col, d in dims.items():
-        fact = fact.join(F.broadcast(d), col, "left")
-    fact = fact.withColumn("date_key", F.date_format("as_of_date", "yyyyMMdd").cast("int"))
-    keyed = fact.select("date_key", "as_of_date", "lock_id", *[f"{c}_key" for c in dims], "upb", "pt", "pt_source",
-                        "pt_n", "price_move_pts", "pt_weighted_upb", "expected_lock_margin_usd", "pipeline_mtm_usd",
-                        "pipeline_dv01_usd", "econ_usd", "tba_price_pts")
-    sp = spine(as_of, restate_days)
-    store.replace_partitions("fact_lock_snapshot_daily", keyed, "as_of_date", sp.values())
-    fund = f.funded_loans.withColumn("fund_date", F.to_date("fund_ts"))
-    store.overwrite("fact_loan_fund", fund.withColumn("fund_date_key", F.date_format("fund_date", "yyyyMMdd").cast("int")),
-                    ["fund_date"])
-    sales = f.loan_sales.withColumn("sale_date_key", F.date_format("sale_date", "yyyyMMdd").cast("int"))
-    store.overwrite("fact_loan_sale", sales, ["sale_date"])
-    stored = store.read("fact_lock_snapshot_daily")
-    legacy = stored
-    for col, d in dims.items():
-        legacy = legacy.join(F.broadcast(d), f"{col}_key", "left")
-    legacy.createOrReplaceTempView("gold_lock_risk_daily")
-    return stored.where(F.col("as_of_date").between(sp.start, sp.end))
-
-
-

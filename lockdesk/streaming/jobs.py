@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 
 from ..functions.codes import EVENT_TYPES, TERMINAL_STATUSES, code
+from ..functions.timeutil import ceil_minutes
 from ..operators import book, events, intraday, pullthrough
 
 from ..sources.store import Store, fresh_root
@@ -70,7 +71,8 @@ def lock_event_ingest_stream(spark: SparkSession, base: str, store: Store, check
 
     def sink(batch: DataFrame, batch_id: int):
         bad = batch.where(~F.coalesce(valid, F.lit(False)))
-        store.append("lock_event_quarantine", bad.withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
+        # Replaced and not appended: a batch that is run again quarantines its rows once.
+        store.replace_partitions("lock_event_quarantine", bad.withColumn("batch_id", F.lit(batch_id)), "batch_id", [batch_id])
         good = batch.where(F.coalesce(valid, F.lit(False)))
         enriched = events.enrich_lock_events(good, f.rate_locks, f.tba_marks)
         printed = events.assign_prints(enriched)
@@ -143,12 +145,14 @@ def lock_now(spark: SparkSession, base: str, grid_day=dt.date(2026, 9, 10), stor
 
 def intraday_print_stream(spark: SparkSession, base: str, day=dt.date(2026, 9, 11), grid_day=dt.date(2026, 9, 10),
                           store_root: str | None = None, available_now: bool = True,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Events to prints, status rows to a landed history, and position per print rewritten per batch.
-
-    The status stream lands each batch (deduplicated against what is stored), then rebuilds the
-    day's prints at or after the earliest print the batch can change, replacing exactly those
-    print partitions.  Locks, marks, trades and last night's grid are static inputs.
+                          max_files_per_trigger: int | None = None, buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Events to prints, status rows to a current state per lock, and position per print from that state.
+
+    The state holds each lock's newest row at the first print and at each later print where it
+    changed, so its size follows the book and not its history, and an older row that comes late
+    can't revive a dead lock.  A batch reads and rewrites the buckets of its locks only: their
+    state and their share of each print's sums.  Every write replaces whole buckets or prints, so
+    a batch that is run again after a failure gives the same rows.
     """
     from ..plans.intraday import print_periods
     root = store_root or fresh_root(spark, "intraday")
@@ -158,26 +162,29 @@ def intraday_print_stream(spark: SparkSession, base: str, day=dt.date(2026, 9, 1
     grid = pullthrough.fit_grid(f.rate_locks, f.lock_status_history, f.funded_loans, grid_day).persist()
     assign_prints_stream(spark, base, store, os.path.join(root, "_checkpoints", "prints"), available_now,
                          max_files_per_trigger)
-    src = stream_feed(spark, base, "lock_status_history", max_files_per_trigger)
+    rows = book.history_rows(stream_feed(spark, base, "lock_status_history", max_files_per_trigger))
+    bucket = F.pmod(F.xxhash64("lock_id"), F.lit(buckets)).cast("int").alias("bucket")
+    hedge = intraday.hedge_at_prints(f.hedge_trades, f.tba_marks, prints)
 
     def sink(batch: DataFrame, batch_id: int):
-        b = batch.distinct()
-        if store.exists("landed_status_history"):
-            b = b.join(store.read("landed_status_history").select(*batch.columns), batch.columns, "left_anti")
-        store.append("landed_status_history", b.withColumn("landed_batch", F.lit(batch_id)), ["landed_batch"])
-        first = b.agg(F.min(F.unix_micros("status_ts"))).first()[0]
-        if first is None and store.exists("position_15m"):
+        new = batch.where(F.col("lock_id").isNotNull() & (F.col("status_ts") <= prints.lit(prints.end)))
+        changed = new.select(bucket)
+        if batch_id == 0:  # locks without any status row count as well
+            changed = changed.union(f.rate_locks.select(bucket))
+        touched = [r[0] for r in changed.where("bucket is not null").distinct().collect()]
+        if not touched and batch_id > 0:
             return
-        history = store.read("landed_status_history").drop("landed_batch")
-        books = intraday.print_books(f.rate_locks, history, grid, prints)
-        hedge = intraday.hedge_at_prints(f.hedge_trades, f.tba_marks, prints)
-        pos = intraday.position_prints(books, hedge)
-        vals = prints.values()
-        if first is not None and store.exists("position_15m"):
-            vals = [p for p in vals if int(p.timestamp() * 1_000_000) >= first]
-        store.replace_partitions("position_15m", pos, "print_ts", vals)
-    _run(src.writeStream.foreachBatch(sink), os.path.join(root, "_checkpoints", "status"), available_now)
+        touched = touched or [0]  # an empty first batch still makes the tables
+        if store.exists("lock_print_state"):
+            new = new.unionByName(store.read("lock_print_state").where(F.col("bucket").isin(touched)).select(new.columns))
+        slot = F.greatest(ceil_minutes(F.col("status_ts"), prints.minutes), prints.lit(prints.start))
+        state = new.groupBy("lock_id", slot.alias("slot")).agg(F.max(book.history_rank(new)).alias("s"))
+        state = store.replace_partitions("lock_print_state", state.select("lock_id", "s.*", bucket), "bucket", touched)
+        locks = f.rate_locks.withColumn("bucket", bucket).where(F.col("bucket").isin(touched))
+        books = intraday.print_books(locks, state, grid, prints).withColumn("bucket", bucket)
+        store.replace_partitions("print_sums", intraday.pipeline_at_prints(books, "bucket"), "bucket", touched)
+        sums = store.read("print_sums").groupBy("print_ts", "coupon_bucket").agg(
+            *[F.sum(c).alias(c) for c in intraday.PIPELINE_SUMS])
+        store.replace_partitions("position_15m", intraday.with_hedge(sums, hedge), "print_ts", prints.values())
+    _run(rows.writeStream.foreachBatch(sink), os.path.join(root, "_checkpoints", "status"), available_now)
     return store.read("position_15m").select(*intraday.PRINT_POSITION_COLUMNS)
-
-
-

@@ -69,6 +69,30 @@ def test_print_stream_position_equals_batch(spark, sf0001):
     assert j.count() == batch.count()
 
 
+def test_print_stream_takes_late_history_over_restarts(spark, sf0001):
+    """The newest status rows land first and the oldest last, with a restart between deliveries."""
+    from lockdesk.plans import intraday
+    land = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    root = tempfile.mkdtemp(dir=work_dir(spark))
+    f = feeds(spark, sf0001)
+    for name in ("rate_locks", "tba_marks", "hedge_trades", "funded_loans", "lock_events"):
+        getattr(f, name).write.parquet(os.path.join(land, name + ".parquet"))
+    cut = F.lit("2026-09-11 15:00:00").cast("timestamp")
+    history = f.lock_status_history
+    target = os.path.join(land, "lock_status_history.parquet")
+    history.where(F.col("status_ts") >= cut).write.parquet(target)
+    jobs.intraday_print_stream(spark, land, store_root=root)
+    history.where(F.col("status_ts") < cut).write.mode("append").parquet(target)
+    # The grid is last night's: it is fitted on the whole history here as there.
+    streamed = jobs.intraday_print_stream(spark, land, store_root=root)
+    again = jobs.intraday_print_stream(spark, land, store_root=root)
+    batch = intraday.position_prints(spark, sf0001)
+
+    def rounded(df):
+        return sorted((r.print_ts, r.coupon_bucket, *[round(v, 4) for v in r[2:]]) for r in df.collect())
+    assert rounded(streamed) == rounded(batch) == rounded(again)
+
+
 def test_ingest_resumes_from_checkpoint_and_quarantines(spark, odd):
     """Events landing in two deliveries are ingested once each; invalid rows are quarantined."""
     import datetime as dt
