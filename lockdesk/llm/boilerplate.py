@@ -1,4 +1,4 @@
-"""Boilerplate lines of a site: those that stand on more than a given share of its pages."""
+"""Boilerplate lines of a site: those that stand in more than a given share of its different texts."""
 
 from __future__ import annotations
 
@@ -11,12 +11,15 @@ from .sizes import join_small
 def site_lines(pages: DataFrame, site: str, ratio: float, least_pages: int) -> DataFrame:
     """(site, boilerplate): hashes of each site's lines on over ``ratio`` of its pages and on ``least_pages`` at least.
 
-    Their number is at most the site's mean lines per page over ``ratio``.
+    Pages with the same text count as one, else a text with many copies would be boilerplate as a whole.
+    The number of lines is at most the site's mean lines per page over ``ratio``.
     """
     lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(x)))
     # Page totals are counted with the lines, under a key that no line has.
-    keyed = pages.where(F.col(site).isNotNull()).select(F.col(site).alias("site"), F.explode(
-        F.concat(F.array(F.lit(None).cast("long")), F.coalesce(lines, F.array().cast("array<long>")))).alias("line"))
+    keys = F.concat(F.array(F.lit(None).cast("long")), F.coalesce(lines, F.array().cast("array<long>")))
+    texts = pages.where(F.col(site).isNotNull()).select(
+        F.col(site).alias("site"), F.xxhash64("text").alias("hash"), keys.alias("lines")).distinct()
+    keyed = texts.select("site", F.explode("lines").alias("line"))
     counts = keyed.groupBy("site", "line").count().where((F.col("count") >= least_pages) | F.col("line").isNull())
     total = counts.where("line is null").select("site", F.col("count").alias("pages"))
     return (counts.where("line is not null").join(total, "site").where(F.col("count") > ratio * F.col("pages"))
