@@ -26,7 +26,7 @@ def site_lines(pages: DataFrame, site: str, ratio: float, least_pages: int) -> D
             .groupBy("site").agg(F.collect_list("line").alias("boilerplate")))
 
 
-def drop_boilerplate(pages: DataFrame, site: str = "source", ratio: float = 0.05, least_pages: int = 5) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, site: str = "source", ratio: float = 0.01, least_pages: int = 5) -> DataFrame:
     """``pages`` without their site's boilerplate lines in ``text``, and ``n_dropped_lines``.
 
     Lines are compared whole, by 64-bit hash; blank ones stay.  A null text stays null, a page without

@@ -65,7 +65,7 @@ def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, base: str) -> DataFrame:
-    """Every document without the lines that its source repeats on over a twentieth of its documents."""
+    """Every document without the lines that its source repeats on over a hundredth of its documents."""
     return boilerplate.drop_boilerplate(table(spark, base, "documents").select("doc_id", "source", "text"))
 
 
