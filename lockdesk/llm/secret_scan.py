@@ -56,8 +56,7 @@ def find(text: str, efficiency: TokenEfficiency, least: float) -> list[tuple[str
     known = list(spans)
     for m in CANDIDATE.finditer(text):
         word = m[0]
-        if (re.search("[0-9]", word) and re.search("[A-Za-z]", word) and not DIGEST.fullmatch(word)
-                and not _identifier(word) and efficiency(word) < least
+        if (not DIGEST.fullmatch(word) and not _identifier(word) and efficiency(word) < least
                 and not any(a < m.end() and m.start() < b for _, a, b in known)):
             spans.append(("random", *m.span()))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
@@ -70,8 +69,8 @@ def _identifier(word: str) -> bool:
 def scan(docs: DataFrame, ranks_file: str, least_efficiency: float = 2.2) -> DataFrame:
     """All columns of ``docs`` and ``secrets``, an array of (kind, start, end) of every whole text.
 
-    A null or empty text has none.  Random strings are runs of 20 and more characters, with letters
-    and digits, of under ``least_efficiency`` characters a token; digests, UUIDs and names are left out.
+    A null or empty text has none.  Random strings are runs of 20 and more characters
+    of under ``least_efficiency`` characters a token; digests, UUIDs and names are left out.
     """
     shared = docs.sparkSession.sparkContext.broadcast(TokenEfficiency(ranks_file))
 
