@@ -19,6 +19,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "random")
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+# A path or key name before a secret looks like part of it, so parts are tested as well, longer ones first.
+PARTS = [re.compile(p) for p in (".+", "[^/=]{20,}", "[^/=_-]{20,}")]
 # Lengths in hex digits of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512, and the form of a UUID.
 DIGEST = re.compile(r"(?i)([0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
                     r"|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})")
@@ -55,13 +57,19 @@ def find(text: str, efficiency: TokenEfficiency, least: float) -> list[tuple[str
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     known = list(spans)
     for m in CANDIDATE.finditer(text):
-        word = m[0]
-        if (not DIGEST.fullmatch(word) and not _identifier(word) and efficiency(word) < least
-                and not any(a < m.end() and m.start() < b for _, a, b in known)):
-            spans.append(("random", *m.span()))
+        found = []
+        for part in (p for pattern in PARTS for p in pattern.finditer(text, *m.span())):
+            if (_random(part[0], efficiency, least)
+                    and not any(a < part.end() and part.start() < b for _, a, b in found + known)):
+                found.append(("random", *part.span()))
+        spans += found
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def _random(word: str, efficiency: TokenEfficiency, least: float) -> bool:
+    return not DIGEST.fullmatch(word) and not _identifier(word) and efficiency(word) < least
+
+
 def _identifier(word: str) -> bool:
     return all(map(NAME_PART.fullmatch, re.split("[-_/+=]+", word)))
 
@@ -69,8 +77,9 @@ def _identifier(word: str) -> bool:
 def scan(docs: DataFrame, ranks_file: str, least_efficiency: float = 2.2) -> DataFrame:
     """All columns of ``docs`` and ``secrets``, an array of (kind, start, end) of every whole text.
 
-    A null or empty text has none.  Random strings are runs of 20 and more characters
-    of under ``least_efficiency`` characters a token; digests, UUIDs and names are left out.
+    A null or empty text has none.  Random strings are runs of 20 and more characters,
+    or parts of that length between ``/``, ``=``, ``_`` and ``-``, of under ``least_efficiency`` characters
+    a token; digests, UUIDs and names are left out.
     """
     shared = docs.sparkSession.sparkContext.broadcast(TokenEfficiency(ranks_file))
 
