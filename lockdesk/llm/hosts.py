@@ -24,6 +24,12 @@ def path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def document(path: Column) -> Column:
+    """The document number at the end of a path, before a file extension or slash; null without one."""
+    found = F.regexp_extract(path, r"/([0-9]{1,18})(?:\.[A-Za-z]+)?/?$", 1)
+    return F.nullif(found, F.lit("")).cast("long")
+
+
 def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Column, Column]:
     """(rule, verdict) of the longest rule ``host/path`` that fits, or nulls.
 
@@ -75,16 +81,21 @@ def reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
         F.col("prior") * (1 - F.col("prior")) / (F.col("n") + strength + 1))).alias("bad_rate_low"))
 
 
-def judge(pages: DataFrame, rules: dict[str, str], most_bad: float = 0.5) -> DataFrame:
+def judge(pages: DataFrame, rules: dict[str, str], labels: DataFrame | None = None, most_bad: float = 0.5) -> DataFrame:
     """(page_id, host, path, rule, verdict, bad_rate) of each page's url.
 
-    The rules' verdicts are the labelled outcomes.  Where no rule fits, a page is blocked if the lower
-    bound of its host's bad share exceeds ``most_bad``.
+    ``labels`` has one row a document, doc_id and ``bad``; they are the outcomes of the pages whose path
+    ends in that number, and count once a host.  Where no rule fits, a page is blocked if the lower bound
+    of its host's bad share exceeds ``most_bad``.
     """
     split = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     rule, said = matching_rule(F.col("host"), F.col("path"), rules)
     judged = split.select("*", rule.alias("rule"), said.alias("said"))
-    known = reputation(judged.select("host", (F.col("said") == "block").alias("bad")))
+    outcomes = split.select("host", F.lit(None).cast("boolean").alias("bad")).distinct()
+    if labels is not None:
+        shown = split.select("host", document(F.col("path")).alias("doc_id")).distinct()
+        outcomes = outcomes.unionByName(shown.join(labels, "doc_id").select("host", "bad"))
+    known = reputation(outcomes)
     return join_small(judged, known, "host").select(
         "page_id", "host", "path", "rule",
         F.coalesce("said", F.when(F.col("bad_rate_low") > most_bad, "block").otherwise("allow")).alias("verdict"), "bad_rate")

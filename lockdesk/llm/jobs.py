@@ -60,8 +60,10 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
-    """Whether each page's url is allowed, by rule or by its host's reputation."""
-    return hosts.judge(table(spark, base, "pages").select("page_id", "url"), URL_RULES)
+    """Whether each page's url is allowed, by rule or by its host's share of toxic and low-quality documents."""
+    bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
+    labels = table(spark, base, "labels").groupBy("doc_id").agg(F.max(bad).alias("bad"))
+    return hosts.judge(table(spark, base, "pages").select("page_id", "url"), URL_RULES, labels)
 
 
 def documents_without_boilerplate(spark: SparkSession, base: str) -> DataFrame:

@@ -19,6 +19,15 @@ def test_verdicts(spark):
     assert hosts.judge(pages.limit(0), RULES).count() == 0
 
 
+def test_hosts_are_judged_by_the_labels_of_their_documents(spark):
+    ends = ["", "/", ".html", "?page=2", "#top"]
+    urls = [f"http://{'bad' if i < 60 else 'good'}.net/en/{i}{ends[i % 5]}" for i in range(120)] + ["http://bad.net/about"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(i, i < 60) for i in range(120) if i % 3], "doc_id long, bad boolean")
+    got = {r.page_id: r.verdict for r in hosts.judge(pages, RULES, labels).collect()}
+    assert got == {i: "allow" if 60 <= i < 120 else "block" for i in range(121)}
+
+
 def test_reputation_shrinks_to_the_domain(spark):
     rows = [("a.bad.com", True)] * 60 + [("b.bad.com", True)] * 60 + [("new.bad.com", None)] + [("x.good.com", False)] * 80
     rows += [("y.good.com", True)] + [("y.good.com", None)] + [(None, None)]
