@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lockdesk.llm import boilerplate, jobs, packing, secret_scan, simhash, toxicity
 from lockdesk.llm.sizes import join_small
-from lockdesk.sources.store import fresh_root
+from lockdesk.sources.store import fresh_root, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -28,7 +28,8 @@ def drop_site_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The first row of each group of near duplicates, also where rows share an id or lack one."""
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    # Written once: read again, files can be split in another way and the numbers name other rows.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
     groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=3, radius=2)
     copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row"), F.lit(True).alias("_copy"))
     return join_small(rows, copies, "_row", most=1_000_000).where("_copy is null").select(*docs.columns)

@@ -35,3 +35,16 @@ def test_stages(spark, tmp_path):
     assert seen["secrets"].where(F.col("doc_id") == 90).first().text.startswith("[SECRET] w90a0")
     assert seen["packing"].select("doc_id").distinct().count() == 42
     assert corpus_pipeline.run(spark, base).count() == seen["packing"].count()
+
+
+def test_one_copy_stays_when_files_are_split_anew(spark, tmp_path):
+    text = lambda i: " ".join(f"w{i}{chr(97 + k % 26)}{k}" for k in range(60))
+    rows = [(i, text(i % 20)) for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(8).write.parquet(f"{tmp_path}/documents.parquet")
+    kept = corpus_pipeline.keep_one_copy(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        assert sorted(r.text for r in kept.collect()) == sorted(map(text, range(20)))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
