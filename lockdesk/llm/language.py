@@ -9,6 +9,7 @@ entropy.  The language with the least wins.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import cached_property
 from itertools import chain
 
@@ -65,7 +66,7 @@ def phrases(moves: list[dict[str, int]], word: str) -> int:
 
 
 class PhraseCounter:
-    """Phrases of each word by language; words with a digit say nothing of it and count none.
+    """Phrases of each word by language; digits say nothing of it and are left out.
 
     It travels as plain text; each worker builds the automata once.
     """
@@ -82,26 +83,32 @@ class PhraseCounter:
 
     def __call__(self, words: list[str]) -> list[tuple[int, ...]]:
         none = (0,) * len(self.samples)
-        return [none if any(map(str.isdigit, w)) else tuple([phrases(moves, f" {w} ") for moves in self.automata])
-                for w in words]
+        letters = ("".join([c for c in w if not c.isdigit()]) for w in words)
+        return [tuple([phrases(moves, f" {w} ") for moves in self.automata]) if w else none for w in letters]
 
 
 def sample_texts(labelled: DataFrame, sample_docs: int = 200, sample_chars: int = 60_000) -> dict[str, str]:
     """Up to ``sample_chars`` characters of whole words for each language of (doc_id, text, lang).
 
-    They come from at most ``sample_docs`` documents a language, which a hash of the id picks.  Only
-    labelled texts of 20 to 20,000 characters are learned from.
+    They come from at most ``sample_docs`` documents a language, which a hash of the id picks, and begin
+    at a place in the text that another hash picks.
     """
-    usable = labelled.where("lang is not null and doc_id is not null and length(text) between 20 and 20000")
+    usable = labelled.where("lang is not null and doc_id is not null and length(text) > 0")
     first = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    ids = [r[0] for r in usable.select("doc_id", "lang", first.alias("n")).where(F.col("n") <= sample_docs).collect()]
-    texts = {r.doc_id: r for r in usable.where(F.col("doc_id").isin(ids)).select("doc_id", "text", "lang").collect()}
+    picked = usable.select("doc_id", "lang", first.alias("n")).where(F.col("n") <= sample_docs).collect()
+    if not picked:
+        return {}
+    share = {lang: max(sample_chars // n, 300) for lang, n in Counter(r.lang for r in picked).items()}
+    chars = F.create_map(*map(F.lit, chain.from_iterable(share.items())))[F.col("lang")]
+    spare = F.greatest(F.length("text") - chars, F.lit(0))
+    start = F.pmod(F.xxhash64(F.lit(5), "doc_id"), spare + 1).cast("int") + 1
+    parts = {r.doc_id: r for r in usable.where(F.col("doc_id").isin([r.doc_id for r in picked])).select(
+        "doc_id", "lang", F.substring("text", start, chars).alias("text"), (spare > 0).alias("cut")).collect()}
     words: dict[str, list[str]] = {}
-    for doc_id in ids:
-        words.setdefault(texts[doc_id].lang, []).append(texts[doc_id].text.lower())
-    share = {lang: sample_chars // len(own) for lang, own in words.items()}
-    return {lang: " " + " ".join(w for t in own for w in t[:max(share[lang], 300)].split()[:-1] or t.split())[:sample_chars] + " "
-            for lang, own in words.items()}
+    for part in (parts[r.doc_id] for r in picked):
+        own = part.text.lower().split()
+        words.setdefault(part.lang, []).extend(part.cut and own[1:-1] or own)
+    return {lang: f" {' '.join(own)[:sample_chars]} " for lang, own in words.items()}
 
 
 def identify(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
