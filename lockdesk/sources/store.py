@@ -61,6 +61,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the same run has written and no longer reads."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def _sql_type(dt) -> str:
     return dt.simpleString()
 
