@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from . import boilerplate, forest, hosts, language, lexicon, packing, quality, secret_scan, simhash, toxicity
+from ..sources.store import fresh_root, materialize
+from . import (alignment, boilerplate, centroids, forest, hosts, language, lexicon, packing, quality, secret_scan, simhash,
+               token_files, toxicity)
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 # Hosts and paths whose verdict is settled.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
@@ -101,3 +104,30 @@ def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """The group of near duplicates that each document is in: shingles of 3 words, 2 bits."""
     return simhash.near_duplicates(table(spark, base, "documents"), shingle=3, radius=2)
+
+
+def clustered_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Each vector's cluster and squared distance, with the sums over clusters and a digest of the centroid."""
+    assigned, means = centroids.cluster_vectors(table(spark, base, "embeddings"))
+    assigned = materialize(assigned)
+    inertia = assigned.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("own"))
+    total = F.coalesce(F.sum("own").over(Window.partitionBy()), F.lit(0))  # one row per cluster
+    sums = inertia.select("cluster", F.expr("try_cast(own as long)").alias("cluster_inertia"), total.alias("total"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    known = sums.join(means.select("cluster", digest), "cluster").withColumn("inertia", F.expr("try_cast(total as long)"))
+    return assigned.join(F.broadcast(known), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def aligned_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Where the tokens of a byte-level and a sentence-piece vocabulary meet in each document, and how usual that is."""
+    docs = table(spark, base, "documents").select("doc_id", "text")
+    return alignment.align_tokenizers(docs, tokenizer(BYTE_TOKENIZER), tokenizer(PIECE_TOKENIZER))
+
+
+def stored_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Place, size and checksum of every document's tokens, as read back from compressed token files."""
+    path = fresh_root(spark, "tokens")
+    token_files.write_tokens(table(spark, base, "documents").select("doc_id", "text"), path, tokenizer(WORD_TOKENIZER))
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
