@@ -129,13 +129,15 @@ def assign(state: DataFrame, move: Move, path: str) -> DataFrame:
 
 def moved(written: DataFrame, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each cluster's mean, rounded down, and the radius of the sphere around its old centroid; empty ones stay."""
-    exact = [F.sum(F.col("total")[i].cast("decimal(38,0)")) for i in range(centroids.shape[1])]
-    sums = written.where("total is not null").groupBy("cluster").agg(F.sum("n"), F.max("radius"), *exact).collect()
+    sums = written.where("total is not null")
     new, radius = centroids.copy(), np.zeros(len(centroids))
-    for cluster, n, reach, *total in sums:
-        radius[cluster] = reach
-        if n:
-            new[cluster] = [int(t) // n for t in total]
+    count = {}
+    for r in sums.groupBy("cluster").agg(F.sum("n").alias("n"), F.max("radius").alias("radius")).collect():
+        count[r.cluster], radius[r.cluster] = r.n, r.radius
+    places = sums.select("cluster", F.posexplode("total").alias("at", "x"))
+    for r in places.groupBy("cluster", "at").agg(F.sum(F.col("x").cast("decimal(38,0)")).alias("x")).collect():
+        if count[r.cluster]:
+            new[r.cluster, r.at] = int(r.x) // count[r.cluster]
     return new, radius
 
 
