@@ -26,6 +26,8 @@ BITS = 20  # frequencies add up to 2**20, so there can be a million different id
 LANES = 1024
 LOWEST = 2 ** 31  # a state stays at or above this, and below its square times two
 BLOCK = 2 ** 18
+# Writers hold a row group in memory, and readers share a file out by row groups.
+ROW_GROUP = {"parquet.block.size": 2 ** 24}
 
 
 class Ranges:
@@ -170,13 +172,14 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     spark = docs.sparkSession
     waiting = fresh_root(spark, "token-ids")
     tokens = token_ids(docs, tokenizer_file, end_id)
-    tokens.write.parquet(waiting)
+    tokens.write.options(**ROW_GROUP).parquet(waiting)
     tokens = spark.read.schema(tokens.schema).parquet(waiting)
     counts = count_ids(tokens)
     frequency = shares(counts)
     shards = int(-(-counts.sum() // shard_tokens)) or 1
     ordered = tokens.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "ids")
-    pages_of(ordered, Ranges(frequency), page_tokens).write.parquet(os.path.join(path, "pages"))
+    pages_of(ordered, Ranges(frequency), page_tokens).write.options(**ROW_GROUP).parquet(
+        os.path.join(path, "pages"))
     remove_folder(spark, waiting)
 
     # One row per file: the window is small.
