@@ -46,7 +46,8 @@ def history_rank(h: DataFrame) -> Column:
 
 
 def _period_of(ts: Column, periods: Periods) -> Column:
-    return F.to_date(ts) if periods.is_daily else ceil_minutes(ts, periods.minutes)
+    """First period that sees ``ts``, which isn't after the last one; that one may lie off the minute grid."""
+    return F.to_date(ts) if periods.is_daily else F.least(ceil_minutes(ts, periods.minutes), periods.lit(periods.end))
 
 
 def _cutoff_filter(ts: Column, periods: Periods) -> Column:
@@ -59,9 +60,12 @@ def _cutoff_filter(ts: Column, periods: Periods) -> Column:
 
 
 def lock_states(locks: DataFrame, history: DataFrame, periods: Periods, *,
-                open_only: bool = False, name: str = "as_of_date") -> DataFrame:
+                open_only: bool = False, name: str = "as_of_date", as_runs: bool = False) -> DataFrame:
     """State of each lock on every period from its lock time to ``periods.end``.
 
+    With ``as_runs`` a state is one row for all periods in a row that it holds for, from ``run_from`` to
+    ``run_to``, and not a row for each.
+
     On period P a lock exists when ``lock_ts`` falls before the end of P; its row is the latest
     status row visible at P (ties broken as in ``history_rank``), else the header.  With
     ``open_only`` the terminal states (fallen out, expired, sold) are dropped *before* the
@@ -88,10 +92,13 @@ def lock_states(locks: DataFrame, history: DataFrame, periods: Periods, *,
               .withColumn("status", F.coalesce(F.col("_seg.b.status"), F.col("header_status"))))
     if open_only:
         seg = seg.where(~F.col("status").isin(*TERMINAL_STATUSES))
-    out = seg.select("*", F.explode(periods.sequence(F.col("_seg.lo"), F.col("_seg.hi"))).alias(name))
+    if as_runs:
+        when, out = ["run_from", "run_to"], seg.select("*", F.col("_seg.lo").alias("run_from"), F.col("_seg.hi").alias("run_to"))
+    else:
+        when, out = [name], seg.select("*", F.explode(periods.sequence(F.col("_seg.lo"), F.col("_seg.hi"))).alias(name))
     b = "_seg.b."
     return out.select(
-        name, "lock_id", "loan_id", "status", F.col(b + "status_ts").alias("status_ts"),
+        *when, "lock_id", "loan_id", "status", F.col(b + "status_ts").alias("status_ts"),
         F.coalesce(F.col(b + "upb"), F.col("original_upb")).alias("upb"),
         F.col(b + "net_price_current").alias("net_price_current"),
         F.coalesce(F.col(b + "lock_net_price"), F.col("header_lock_net_price")).alias("lock_net_price"),

@@ -21,9 +21,12 @@ from .events import leakage_usd
 from .position import hedge_trades_clean
 
 
-def print_books(locks, history, grid, prints: Periods, settings: DeskSettings = DEFAULTS) -> DataFrame:
-    """Scored lock book at every print (state visible at the print time)."""
-    st = book.with_price_move(book.lock_states(locks, history, prints, open_only=True, name="print_ts"))
+def print_books(locks, history, grid, prints: Periods, settings: DeskSettings = DEFAULTS, as_runs: bool = False) -> DataFrame:
+    """Scored lock book at every print (state visible at the print time).
+
+    With ``as_runs`` a lock has one row for each of its states, and not one for each print.
+    """
+    st = book.with_price_move(book.lock_states(locks, history, prints, open_only=True, name="print_ts", as_runs=as_runs))
     scored = pullthrough.pt_score(st.withColumnRenamed("itm_bucket", "rate_itm_bucket"), grid, settings,
                                   keep=True).withColumnRenamed("rate_itm_bucket", "itm_bucket")
     return book.risk_measures(scored, settings)
@@ -64,6 +67,29 @@ PRINT_POSITION_COLUMNS = ["print_ts", "coupon_bucket", "ptwlv_usd", "hfs_upb_usd
 PIPELINE_SUMS = ["ptwlv_usd", "hfs_upb_usd", "econ_usd", "pipeline_mtm_usd", "pipeline_dv01_usd"]
 
 
+def runs_at_prints(runs: DataFrame, prints: Periods, sums: list[str], *keys: str) -> DataFrame:
+    """Sums per print and ``keys`` of rows that hold from ``run_from`` to ``run_to``.
+
+    Rows are added up per run first.  A day has a few hundred runs, so spreading them over prints costs the
+    same whatever the size of the book.
+    """
+    per_run = runs.groupBy("run_from", "run_to", *keys).agg(*[F.sum(c).alias(c) for c in sums])
+    spread = per_run.withColumn("print_ts", F.explode(prints.sequence(F.col("run_from"), F.col("run_to"))))
+    return spread.groupBy("print_ts", *keys).agg(*[F.sum(c).alias(c) for c in sums])
+
+
+def pipeline_from_runs(runs: DataFrame, prints: Periods, *keys: str) -> DataFrame:
+    """``pipeline_at_prints`` of a book that has one row for each state of a lock."""
+    is_open, zero = F.col("status").isin(*OPEN_STATUSES), F.lit(0.0)
+    measures = runs.select("run_from", "run_to", "coupon_bucket", *keys, *[
+        F.coalesce(v, zero).alias(c) for c, v in {
+            "ptwlv_usd": F.when(is_open, F.col("pt_weighted_upb")),
+            "hfs_upb_usd": F.when(F.col("status") == "funded", F.col("upb").cast("double")),
+            "econ_usd": F.col("econ_usd"), "pipeline_mtm_usd": F.col("pipeline_mtm_usd"),
+            "pipeline_dv01_usd": F.col("pipeline_dv01_usd")}.items()])
+    return runs_at_prints(measures, prints, PIPELINE_SUMS, "coupon_bucket", *keys)
+
+
 def pipeline_at_prints(books: DataFrame, *keys: str) -> DataFrame:
     """The book's sums per print and coupon, and per any further ``keys``."""
     is_open = F.col("status").isin(*OPEN_STATUSES)
@@ -185,6 +211,27 @@ def propose_rebalance(positions: DataFrame, lot_size: float = 1_000_000.0, max_t
                     F.lit(False).alias("auto_execute"))
 
 
+def hedge_value_at_prints(trades: DataFrame, marks: DataFrame, times: list[dt.datetime]) -> DataFrame:
+    """(print_ts, hedge_value_usd): what the day's hedges have earned by each time, in marks or in cash.
+
+    A lot counts from its trade on, at the latest mark, and once paired off at the price of that.  Lots paired
+    off before the first time are left out, as they earn nothing more.  A lot without a mark counts 0.
+    """
+    spark, first = trades.sparkSession, min(times)
+    at = F.broadcast(spark.createDataFrame([(t,) for t in times], "print_ts timestamp"))
+    m = marks.select(F.trim("coupon_bucket").alias("coupon_bucket"), "tba_price_pts", F.coalesce(
+        "print_ts", F.to_timestamp("as_of_date") + F.expr(f"INTERVAL {DEFAULTS.eod_mark_hour_utc} HOURS")).alias("mark_ts"))
+    m = m.where((F.col("mark_ts") <= F.lit(max(times))) & (F.col("mark_ts") > F.lit(first - dt.timedelta(days=14))))
+    known = (m.join(at, F.col("mark_ts") <= F.col("print_ts")).groupBy("print_ts", "coupon_bucket")
+              .agg(F.max(F.struct("mark_ts", "tba_price_pts"))["tba_price_pts"].alias("mark_pts")))
+    t = hedge_trades_clean(trades).where(F.col("pairoff_ts").isNull() | (F.col("pairoff_ts") > F.lit(first)))
+    lots = t.join(at, F.col("trade_ts") <= F.col("print_ts")).join(F.broadcast(known), ["print_ts", "coupon_bucket"], "left")
+    price = F.when(F.col("pairoff_ts") <= F.col("print_ts"), F.col("pairoff_price_pts")).otherwise(F.col("mark_pts"))
+    earned = side_sign(F.col("side")) * F.col("notional").cast("double") * (F.col("price_pts") - price).cast("double") / 100.0
+    value = lots.groupBy("print_ts").agg(F.sum(F.coalesce(earned, F.lit(0.0))).alias("v"))
+    return at.join(value, "print_ts", "left").select("print_ts", F.coalesce("v", F.lit(0.0)).alias("hedge_value_usd"))
+
+
 def rate_sheet_exposure(books: DataFrame, marks_at_prints: DataFrame, sod_marks: DataFrame,
                         increment_pts: float = 0.125) -> DataFrame:
     """Margin at risk on ATM and OTM open locks once TBA rallies a full rate-sheet increment.
@@ -234,11 +281,12 @@ def watch_prints(positions: DataFrame, marks_at_prints: DataFrame, printed: Data
                     triggers.alias("triggers"), prov.alias("provisional"))
 
 
-def print_attribution(books: DataFrame, funded: DataFrame, dirty_share: float = 0.10) -> DataFrame:
+def print_attribution(books: DataFrame, funded: DataFrame, hedge_value: DataFrame, dirty_share: float = 0.10) -> DataFrame:
     """Waterfall since the last print and since start of day, per print.
 
     The bridge runs on per-lock books keyed by print.  The earliest book is the one at start of
-    day: it opens the series and gets no row of its own.  A print is dirty when the residual
+    day: it opens the series and gets no row of its own.  ``hedge_value`` is what hedges have earned by each
+    print; its change is the print's hedge P&L, and net P&L is that and the book's.  A print is dirty when the residual
     (excluding loans that funded out, a known non-market move) exceeds ``dirty_share`` of the
     absolute change.
     """
@@ -248,6 +296,11 @@ def print_attribution(books: DataFrame, funded: DataFrame, dirty_share: float =
     cols = ["d_econ", *COMPONENTS, "pnl_residual", "residual_funded_out"]
     p = bridge.groupBy("print_ts").agg(*[F.sum(c).alias(c) for c in cols])
     first = p.agg(F.min("print_ts").alias("_first"))
+    value = F.coalesce("hedge_value_usd", F.lit(0.0))
+    p = (p.join(hedge_value, "print_ts", "left")
+          .withColumn("hedge_pnl_usd", value - F.lag(value).over(Window.orderBy("print_ts")))
+          .withColumn("net_pnl_usd", F.col("d_econ") + F.col("hedge_pnl_usd")).drop("hedge_value_usd"))
+    cols += ["hedge_pnl_usd", "net_pnl_usd"]
     p = p.join(F.broadcast(first), F.col("print_ts") > F.col("_first")).drop("_first")
     # One row per print of one day.
     w = Window.orderBy("print_ts").rowsBetween(Window.unboundedPreceding, 0)
@@ -268,7 +321,7 @@ def decision_records(watch: DataFrame, attribution: DataFrame, proposals: DataFr
     recs = (proposals.groupBy("print_ts")
                      .agg(F.sort_array(F.collect_list(F.struct("coupon_bucket", "action", "size_usd", "gap_usd",
                                                                "auto_execute"))).alias("recommendations")))
-    moves = ["d_econ", *COMPONENTS, "pnl_residual"]
+    moves = ["d_econ", *COMPONENTS, "pnl_residual", "hedge_pnl_usd", "net_pnl_usd"]
     a = attribution.select("print_ts", F.struct(*moves, "dirty").alias("since_last_print"),
                            F.struct(*[F.col("sod_" + c).alias(c) for c in moves]).alias("since_start_of_day"), "dirty")
     j = watch.join(tot, "print_ts", "left").join(a, "print_ts", "left").join(recs, "print_ts", "left")
@@ -283,22 +336,26 @@ def decision_records(watch: DataFrame, attribution: DataFrame, proposals: DataFr
     return j.select("print_ts", "status", F.to_json(record).alias("decision_json"))
 
 
-def reconcile_intraday(print_attr: DataFrame, daily_attr: DataFrame, day, tolerance_usd: float = 1.0,
-                       tolerance_share: float = 0.1) -> DataFrame:
+def reconcile_intraday(print_attr: DataFrame, daily_attr: DataFrame, daily_on_prints_grid: DataFrame, day,
+                       tolerance_usd: float = 1.0, tolerance_share: float = 0.001) -> DataFrame:
     """The prints' summed change in econ against the daily waterfall's; a miss blocks proposals.
 
-    ``print_attr`` runs from start of day through midnight.  The two may differ by
-    ``tolerance_usd`` or by ``tolerance_share`` of the daily change, as the day's close is scored
-    on a newer grid than the prints.  A day without prints or without a daily row is a miss.
+    ``print_attr`` runs from start of day through midnight.  The nightly run scores the day on a newer grid than
+    the prints had.  What that changes is known, from the same day scored on the prints' grid, and stands in
+    ``grid_effect_usd``.  What remains may be ``tolerance_usd`` or ``tolerance_share`` of the day's change.  A
+    day without prints or without a daily row is a miss.
     """
     d = as_date(day)
     prints = print_attr.agg(F.sum("d_econ").alias("intraday_d_econ"), F.count(F.lit(1)).alias("n_prints"))
-    daily = daily_attr.where(F.col("as_of_date") == F.lit(d)).agg(F.sum("d_econ").alias("daily_d_econ"))
-    one = prints.withColumn("as_of_date", F.lit(d)).join(daily.withColumn("as_of_date", F.lit(d)), "as_of_date")
-    diff = F.col("intraday_d_econ") - F.col("daily_d_econ")
+    change = lambda df, name: df.where(F.col("as_of_date") == F.lit(d)).agg(F.sum("d_econ").alias(name))
+    one = prints.withColumn("as_of_date", F.lit(d))
+    for df, name in ((daily_attr, "daily_d_econ"), (daily_on_prints_grid, "_same_grid")):
+        one = one.join(change(df, name).withColumn("as_of_date", F.lit(d)), "as_of_date")
+    diff = F.col("intraday_d_econ") - F.col("_same_grid")
     allowed = F.greatest(F.lit(float(tolerance_usd)), F.lit(tolerance_share) * F.abs(F.col("daily_d_econ")))
     ok = F.coalesce(F.abs(diff) <= allowed, F.lit(False))
-    return one.select("as_of_date", "n_prints", "intraday_d_econ", "daily_d_econ", diff.alias("difference_usd"),
+    return one.select("as_of_date", "n_prints", "intraday_d_econ", "daily_d_econ",
+                      (F.col("daily_d_econ") - F.col("_same_grid")).alias("grid_effect_usd"), diff.alias("difference_usd"),
                       ok.alias("reconciled"), (~ok).alias("proposals_blocked"))
 
 

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.asof import Periods
+from ..functions.codes import OPEN_STATUSES
 from ..functions.timeutil import as_date, as_ts
 from ..operators import book, events, intraday, position, reports, sale
 from ..settings import DEFAULTS
 from ..sources.store import materialize
 from ..sources.tables import Feeds
-from .common import AS_OF, MORNING_DAY, feeds, grid_at, last_run, run_position_by_coupon, run_snapshots
+from .common import AS_OF, MORNING_DAY, feeds, grid_at, last_run, run_position_by_coupon, run_snapshots, snapshots
 
 FIRST_PRINT = dt.time(13, 30)
 LAST_PRINT = dt.time(20, 0)
@@ -39,9 +40,11 @@ def books_at_prints(f: Feeds, prints: Periods, grid_day=None) -> DataFrame:
 
 
 def positions_at_prints(f: Feeds, prints: Periods, grid_day=None) -> DataFrame:
-    books = books_at_prints(f, prints, grid_day)
+    """Pipeline and hedge per print; each lock is scored once for each of its states, not for each print."""
+    grid = grid_at(f, grid_day or as_date(prints.start) - dt.timedelta(days=1))
+    runs = intraday.print_books(f.rate_locks, f.lock_status_history, grid, prints, as_runs=True)
     hedge = intraday.hedge_at_prints(f.hedge_trades, f.tba_marks, prints)
-    return intraday.position_prints(books, hedge)
+    return intraday.with_hedge(intraday.pipeline_from_runs(runs, prints), hedge)
 
 
 def position_prints(spark: SparkSession, base: str, day=AS_OF) -> DataFrame:
@@ -95,8 +98,8 @@ def live_pt_overlay(spark: SparkSession, base: str, day=AS_OF, min_n: int = 20)
     ev = events.distinct_events(f.lock_events.where(today)).where(F.col("event_type").isin("fund", "fallout"))
     hdr = book.lock_headers(f.rate_locks).select("lock_id", "channel", "purpose", "product")
     res = ev.select("event_id", "lock_id", "event_type").join(hdr, "lock_id", "left")
-    sod = run_snapshots(f, last_run(d - dt.timedelta(days=1))).where((F.col("as_of_date") == F.lit(d - dt.timedelta(days=1)))
-                                 & F.col("status").isin("locked", "approved", "ctc", "scheduled"))
+    # A run of one day: scored with the grid of the night before, as the desk had it at start of day.
+    sod = run_snapshots(f, d - dt.timedelta(days=1), 0).where(F.col("status").isin(*OPEN_STATUSES))
     return intraday.live_pt_overlay(res, sod, min_n)
 
 
@@ -163,10 +166,16 @@ def books_from_start_of_day(f: Feeds, day, through_midnight: bool = False) -> Da
     return materialize(books)
 
 
+def hedge_value(f: Feeds, day, through_midnight: bool = False) -> DataFrame:
+    """What hedges have earned at start of day and at each print of it."""
+    ends = [start_of_day(as_date(day) + dt.timedelta(days=1))] if through_midnight else []
+    return intraday.hedge_value_at_prints(f.hedge_trades, f.tba_marks, [start_of_day(day), *print_periods(day).values(), *ends])
+
+
 def print_attribution(spark: SparkSession, base: str, day=AS_OF) -> DataFrame:
-    """Waterfall per print since the last print and since start of day."""
+    """Waterfall of book and hedge per print, since the last print and since start of day."""
     f = feeds(spark, base)
-    return intraday.print_attribution(books_from_start_of_day(f, day), f.funded_loans)
+    return intraday.print_attribution(books_from_start_of_day(f, day), f.funded_loans, hedge_value(f, day))
 
 
 def decision_records(spark: SparkSession, base: str, day=AS_OF) -> DataFrame:
@@ -179,16 +188,19 @@ def decision_records(spark: SparkSession, base: str, day=AS_OF) -> DataFrame:
     watch = intraday.watch_prints(pos, intraday.intraday_marks(f.tba_marks, pr), _printed_events(f, start_of_day(day)))
     blocked = reconcile_intraday(spark, base, as_date(day) - dt.timedelta(days=1)).first().proposals_blocked
     proposals = intraday.propose_rebalance(pos, keys=("print_ts", "coupon_bucket"))
-    attribution = intraday.print_attribution(books, f.funded_loans)
+    attribution = intraday.print_attribution(books, f.funded_loans, hedge_value(f, day))
     return intraday.decision_records(watch, attribution, proposals, pos, start_of_day(day), blocked)
 
 
 def reconcile_intraday(spark: SparkSession, base: str, day=AS_OF, tolerance_usd: float = 1.0,
-                       tolerance_share: float = 0.1) -> DataFrame:
+                       tolerance_share: float = 0.001) -> DataFrame:
     """The print attribution of a day, taken on to midnight, against the daily waterfall."""
     from .pnl import daily_attribution_from
     f = feeds(spark, base)
     d = as_date(day)
-    daily = daily_attribution_from(f, run_snapshots(f, d, 1), Periods(d - dt.timedelta(days=1), d))
-    prints = intraday.print_attribution(books_from_start_of_day(f, d, through_midnight=True), f.funded_loans)
-    return intraday.reconcile_intraday(prints, daily, d, tolerance_usd, tolerance_share)
+    both = Periods(d - dt.timedelta(days=1), d)
+    daily = daily_attribution_from(f, run_snapshots(f, d, 1), both)
+    same_grid = daily_attribution_from(f, materialize(snapshots(f, both, grid_at(f, both.start))), both)
+    prints = intraday.print_attribution(books_from_start_of_day(f, d, through_midnight=True), f.funded_loans,
+                                        hedge_value(f, d, through_midnight=True))
+    return intraday.reconcile_intraday(prints, daily, same_grid, d, tolerance_usd, tolerance_share)

@@ -1,5 +1,5 @@
 -- Fund rate of the day's resolutions per cell against the previous day's PT (min 20 resolutions).
--- uses: lock_snapshots
+-- uses: _lock_book[A=2026-09-10;S0=2026-09-10;S1=2026-09-10] AS sod
 WITH r AS (
   SELECT lower(trim(l.channel)) AS channel, lower(trim(l.purpose)) AS purpose, trim(l.product) AS product, lower(trim(e.event_type)) AS et
   FROM (SELECT DISTINCT ON (event_id) * FROM lock_events) e LEFT JOIN rate_locks l ON l.lock_id = e.lock_id
@@ -7,7 +7,7 @@ WITH r AS (
 ), g AS (
   SELECT channel, purpose, product, count(*) AS n_resolved, CAST(count(*) FILTER (WHERE et = 'fund') AS DOUBLE) / count(*) AS run_rate FROM r GROUP BY ALL
 ), s AS (
-  SELECT channel, purpose, product, sum(pt_weighted_upb) / sum(CAST(upb AS DOUBLE)) AS sod_pt FROM lock_snapshots
+  SELECT channel, purpose, product, sum(pt_weighted_upb) / sum(CAST(upb AS DOUBLE)) AS sod_pt FROM sod
   WHERE as_of_date = DATE '2026-09-10' AND status IN ('locked','approved','ctc','scheduled') GROUP BY ALL
 )
 SELECT g.channel, g.purpose, g.product, n_resolved, run_rate, sod_pt, CASE WHEN n_resolved >= 20 THEN run_rate END AS overlay_pt,

@@ -55,6 +55,11 @@ def small_side(df: DataFrame, most: int = 200_000) -> DataFrame:
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
 
 
+def only_keys(rows: DataFrame, keys: DataFrame, key: str, most: int = 1_000_000) -> DataFrame:
+    """``rows`` of the given keys if these are few enough to broadcast, else all: for rows that are joined later anyway."""
+    return rows.join(F.broadcast(keys), key, "left_semi") if keys.limit(most + 1).count() <= most else rows
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Existence check through the Hadoop file system of the path (local, HDFS or object store)."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

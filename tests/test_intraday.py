@@ -5,10 +5,15 @@ import json
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from lockdesk.functions.asof import Periods
 from lockdesk.operators import intraday as ops
 from lockdesk.operators.attribution import COMPONENTS
+from lockdesk.operators.book import lock_states
 from lockdesk.plans import intraday
 from lockdesk.plans.common import feeds
+from lockdesk.sources.schemas import schema
 
 UTC = dt.timezone.utc
 DAY = dt.date(2026, 9, 11)
@@ -22,18 +27,24 @@ def test_attribution_counts_from_start_of_day(spark):
                                   "print_ts timestamp, lock_id string, loan_id string, status string, channel string, "
                                   "upb double, pt double, price_now_pts double, borrower_buy_price double, lock_net_price double")
     funded = spark.createDataFrame([], "loan_id string, fund_ts timestamp")
-    first, second = ops.print_attribution(books, funded).orderBy("print_ts").collect()
+    earned = spark.createDataFrame([(at, v) for at, v in zip(t, (10.0, 4.0, -1.0))], "print_ts timestamp, hedge_value_usd double")
+    first, second = ops.print_attribution(books, funded, earned).orderBy("print_ts").collect()
+    assert (first.hedge_pnl_usd, first.net_pnl_usd) == (-6, pytest.approx(494))
+    assert (second.sod_hedge_pnl_usd, second.sod_net_pnl_usd) == (-11, pytest.approx(989))
     assert first.pnl_market == pytest.approx(500) and first.sod_pnl_market == pytest.approx(500)
     assert second.pnl_market == pytest.approx(500) and second.sod_pnl_market == pytest.approx(1000)
     assert not first.dirty
 
 
 @pytest.mark.parametrize("moves, daily, blocked", [
-    ([600.0, 350.0], 1000.0, False), ([600.0, 250.0], 1000.0, True), ([], 1000.0, True), ([5.0], None, True)])
+    ([600.0, 350.5], 1000.0, False), ([600.0, 300.0], 1000.0, True), ([], 1000.0, True), ([5.0], None, True)])
 def test_reconciliation_can_miss(spark, moves, daily, blocked):
     prints = spark.createDataFrame([(m,) for m in moves], "d_econ double")
     days = spark.createDataFrame([(DAY, daily)] if daily is not None else [], "as_of_date date, d_econ double")
-    r = ops.reconcile_intraday(prints, days, DAY).first()
+    # On the prints' grid the day comes to 950; the other 50 are the effect of the newer grid.
+    same_grid = spark.createDataFrame([(DAY, 950.0)], "as_of_date date, d_econ double")
+    r = ops.reconcile_intraday(prints, days, same_grid, DAY).first()
+    assert r.grid_effect_usd == (None if daily is None else 50.0) and (r.difference_usd or 0) < 1
     assert r.proposals_blocked is blocked and r.reconciled is not blocked and r.n_prints == len(moves)
 
 
@@ -46,7 +57,7 @@ def test_decision_record(spark, blocked):
     watch = spark.createDataFrame([(at, "FAIL", ["NET_DV01_LIMIT"], False, 0.4, 0.5)],
                                   "print_ts timestamp, status string, triggers array<string>, provisional boolean, "
                                   "pt_coverage double, net_dv01_pct double")
-    moves = ["d_econ", *COMPONENTS, "pnl_residual"]
+    moves = ["d_econ", *COMPONENTS, "pnl_residual", "hedge_pnl_usd", "net_pnl_usd"]
     names = moves + ["sod_" + c for c in moves]
     att = spark.createDataFrame([(at, False, *[float(i) for i in range(len(names))])],
                                 "print_ts timestamp, dirty boolean, " + ", ".join(f"{c} double" for c in names))
@@ -70,3 +81,32 @@ def test_day_jobs_run(spark, sf0001):
     records = intraday.decision_records(spark, sf0001).collect()
     assert len(records) == 27
     assert intraday.reconcile_intraday(spark, sf0001).first().n_prints == 28
+
+
+def test_a_time_off_the_quarter_hour_sees_what_came_before_it(spark):
+    at = lambda h, m: dt.datetime(2026, 9, 11, h, m, tzinfo=UTC)
+    lock = {"lock_id": "L", "loan_id": "N", "lock_ts": at(9, 0), "status": "locked", "original_upb": 1}
+    locks = spark.createDataFrame([lock], "lock_id string, loan_id string, lock_ts timestamp, status string, original_upb int")
+    for c in schema("rate_locks").fieldNames():
+        locks = locks if c in lock else locks.withColumn(c, F.lit(None).cast(schema("rate_locks")[c].dataType))
+    rows = [("L", at(9, 0), "locked"), ("L", at(16, 5), "ctc"), ("L", at(16, 8), "scheduled")]
+    history = spark.createDataFrame(rows, "lock_id string, status_ts timestamp, status string")
+    for c in schema("lock_status_history").fieldNames():
+        history = history if c in history.columns else history.withColumn(c, F.lit(None).cast(schema("lock_status_history")[c].dataType))
+    seen = lambda t: lock_states(locks, history, Periods(t, t, 15), name="at").first().status
+    assert [seen(at(16, m)) for m in (4, 5, 7, 8)] == ["locked", "ctc", "ctc", "scheduled"]
+
+
+def test_hedges_earn_in_marks_and_in_cash(spark):
+    at = lambda h, day=11: dt.datetime(2026, 9, day, h, tzinfo=UTC)
+    trades = spark.createDataFrame([
+        (1, at(1, 10), " C", "sell ", 1e6, 101.0, None, None), (2, at(1, 10), "C", "SELL", 1e6, 101.0, at(14), 100.5),
+        (3, at(15), "C", "BUY", 2e6, 100.0, None, None), (4, at(1, 9), "C", "SELL", 1e6, 101.0, at(2, 10), 90.0),
+        (5, at(1, 10), "unmarked", "SELL", 1e6, 101.0, None, None)],
+        "trade_id long, trade_ts timestamp, coupon_bucket string, side string, notional double, price_pts double, "
+        "pairoff_ts timestamp, pairoff_price_pts double").withColumn("counterparty", F.lit("x"))
+    marks = spark.createDataFrame([(dt.date(2026, 9, 10), "C", None, 100.0), (DAY, "C", at(14), 99.0)],
+                                  "as_of_date date, coupon_bucket string, print_ts timestamp, tba_price_pts double")
+    got = ops.hedge_value_at_prints(trades, marks, [at(0), at(14), at(16)]).orderBy("print_ts").collect()
+    # At midnight both sold lots are up a point; by 14:00 one has two points, the other half a point in cash; the bought one loses.
+    assert [r.hedge_value_usd for r in got] == [20_000, 25_000, 25_000 - 20_000]
