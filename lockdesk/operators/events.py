@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import code
-from ..functions.timeutil import ceil_minutes
+from ..functions.timeutil import as_date, ceil_minutes
 from ..settings import DEFAULTS, DeskSettings
 from ..sources.store import materialize
 from .book import PTS
@@ -187,3 +187,23 @@ def assign_prints(events: DataFrame, minutes: int = DEFAULTS.print_minutes) -> D
 
 
 PRINT_COLUMNS = ["event_id", "lock_id", "event_type", "event_ts", "ingested_ts", "print_ts", "late_arrival_ind"]
+
+
+def late_arrival_triangle(events: DataFrame, as_of, restate_days: int = DEFAULTS.restate_days) -> DataFrame:
+    """How many of each day's events had arrived after 0, 1, ... ``restate_days`` days, as far as that is known.
+
+    ``n_missed`` events came later than any nightly run looks back.  An event received before it was made counts
+    as received on its day.
+    """
+    lags = range(restate_days + 1)
+    lag = F.greatest(F.datediff(F.to_date("ingested_ts"), F.to_date("event_ts")), F.lit(0))
+    per_day = (distinct_events(events.select("event_id", "event_ts", "ingested_ts", "event_type", "status_before", "status_after", "upb"))
+               .groupBy(F.to_date("event_ts").alias("event_date"), "event_type")
+               .agg(*[F.count(F.when(lag <= n, 1)).alias(f"n{n}") for n in lags],
+                    *[F.sum(F.when(lag <= n, F.col("upb"))).alias(f"u{n}") for n in lags],
+                    F.count(F.when(lag > restate_days, 1)).alias("n_missed")))
+    cells = F.array(*[F.struct(F.lit(n).alias("lag_days"), F.col(f"n{n}").alias("n_events"),
+                               F.coalesce(F.col(f"u{n}"), F.lit(0)).cast("decimal(28,2)").alias("upb_usd")) for n in lags])
+    return (per_day.select("event_date", "event_type", F.explode(cells).alias("c"), "n_missed")
+            .where(F.date_add("event_date", F.col("c.lag_days")) <= F.lit(as_date(as_of)))
+            .select("event_date", "event_type", "c.*", "n_missed"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.asof import Periods
@@ -136,6 +136,31 @@ def policy_breaches(rollup: DataFrame, settings: DeskSettings = DEFAULTS) -> Dat
     return t.withColumn("breached", breached)
 
 
+def hedge_policy_history(rollup: DataFrame, policies: DataFrame) -> DataFrame:
+    """Each date's coverage and net DV01 share by the policy in force, with the days in breach so far.
+
+    ``policies`` has policy_as_of, coverage_low, coverage_high and net_dv01_limit; a date is judged by the newest
+    one not after it, and one before the first policy is in breach.  ``days_in_breach`` counts the dates of an
+    unbroken run of breaches; a new policy doesn't start it afresh.
+    """
+    inside = policies.columns
+    p = (rollup.select("as_of_date", "pt_coverage", "net_dv01_pct")
+         .join(F.broadcast(policies), F.col("policy_as_of") <= F.col("as_of_date"), "left")
+         .groupBy("as_of_date", "pt_coverage", "net_dv01_pct").agg(F.max(F.struct("policy_as_of", *[c for c in inside if c != "policy_as_of"])).alias("p")))
+    test = lambda name, observed, low, high: F.struct(F.lit(name).alias("test"), F.col(observed).alias("observed"),
+                                                      low.alias("low"), high.alias("high"))
+    limit = F.col("p.net_dv01_limit")
+    t = p.select("as_of_date", F.col("p.policy_as_of").alias("policy_as_of"), F.explode(F.array(
+        test("pt_coverage_band", "pt_coverage", F.col("p.coverage_low"), F.col("p.coverage_high")),
+        test("net_dv01_limit", "net_dv01_pct", -limit, limit))).alias("t")).select("as_of_date", "policy_as_of", "t.*")
+    t = t.withColumn("breached", ~F.coalesce(F.col("observed").between(F.col("low"), F.col("high")), F.lit(False)))
+    # One row per date and test.
+    so_far = Window.partitionBy("test").orderBy("as_of_date")
+    t = t.withColumn("_run", F.count(F.when(~F.col("breached"), 1)).over(so_far))
+    days = F.count(F.when(F.col("breached"), 1)).over(Window.partitionBy("test", "_run").orderBy("as_of_date"))
+    return t.withColumn("days_in_breach", days.cast("int")).drop("_run")
+
+
 def target_hedge(pipeline: DataFrame) -> DataFrame:
     """Stand-in blotter: per (date, coupon) with pipeline rows, the short that gives coverage 1.
 

@@ -355,3 +355,33 @@ def fit_grids(locks, history, funded, fit_dates: list, settings: DeskSettings =
     cells = pt_cells(res, by=("fit_date",))
     shrunk = pt_shrink(cells, settings, by=("fit_date",))
     return pt_grid(shrunk, cells, F.col("fit_date")).drop("fit_date")
+
+
+def lock_outcomes(locks: DataFrame, history: DataFrame, funded: DataFrame, as_of) -> DataFrame:
+    """(lock_id, outcome) at the end of ``as_of``: funded, fallout or unresolved."""
+    a = as_date(as_of)
+    cutoff = F.lit(day_end(a))
+    fund = funded.where((F.col("fund_ts") < cutoff) & F.col("lock_id").isNotNull()).select("lock_id").distinct().withColumn("_f", F.lit(True))
+    ended = (F.col("expire_ts") < cutoff) | ~F.col("status").isin(*OPEN_STATUSES)
+    return lock_states(locks, history, Periods(a, a)).join(fund, "lock_id", "left").select(
+        "lock_id", F.when(F.col("_f"), "funded").when(ended, "fallout").otherwise("unresolved").alias("outcome"))
+
+
+def funding_forecast_backtest(books: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Forecast and real fundings per forecast date, channel and whether the lock had expired by then.
+
+    ``books`` are the risk rows of the forecast dates, each scored with the grid of its date.  Locks without an
+    outcome are counted, but stay out of all sums, so that a young forecast isn't judged on its early fallout.
+    """
+    j = books.where(F.col("status").isin(*OPEN_STATUSES)).join(outcomes, "lock_id", "left")
+    known = F.coalesce(F.col("outcome") != "unresolved", F.lit(False))
+    upb = F.col("upb").cast("double")
+    total = lambda cond, v: F.coalesce(F.sum(F.when(cond, v)), F.lit(0.0))
+    past = F.to_date("expire_ts") <= F.col("as_of_date")
+    g = j.groupBy(F.col("as_of_date").alias("forecast_date"), "channel", past.alias("past_expiry")).agg(
+        F.count(F.lit(1)).alias("n_locks"), F.count(F.when(~known, 1)).alias("n_unresolved"),
+        total(known, upb).alias("resolved_upb"), total(known, upb * F.col("pt")).alias("forecast_upb"),
+        total(F.col("outcome") == "funded", upb).alias("funded_upb"))
+    return g.select("*", (F.col("forecast_upb") - F.col("funded_upb")).alias("error_usd"),
+                    safe_div(F.col("forecast_upb"), F.col("resolved_upb")).alias("forecast_rate"),
+                    safe_div(F.col("funded_upb"), F.col("resolved_upb")).alias("realized_rate"))

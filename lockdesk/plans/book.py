@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.asof import Periods
-from ..operators import book, position, pullthrough
+from ..operators import book, lifecycle, position, pullthrough, scenario
 from ..settings import DEFAULTS
 from .common import AS_OF, feeds, grid_at, run_position_by_coupon, run_snapshots, spine
 
@@ -120,3 +120,22 @@ def reprice_book(spark: SparkSession, base: str, as_of=AS_OF, bumps: dict | None
     risk = book.lock_risk_on_periods(f.rate_locks, f.lock_status_history, f.tba_marks, grid_at(f, as_of),
                                      Periods(as_of, as_of))
     return position.reprice_book(risk, SCENARIO_BUMPS if bumps is None else bumps)
+
+
+# Parallel moves of the yield curve, in basis points.
+SHOCKS = [-50, -25, -10, 0, 10, 25, 50]
+
+
+def rate_shock_ladder(spark: SparkSession, base: str, as_of=AS_OF, shocks: list[int] | None = None) -> DataFrame:
+    """Value of book and hedge under parallel yield shocks, with pull-through that reacts to price."""
+    f, at = feeds(spark, base), Periods(as_of, as_of)
+    grid = grid_at(f, as_of)
+    risk = book.lock_risk_on_periods(f.rate_locks, f.lock_status_history, f.tba_marks, grid, at)
+    return scenario.rate_shock_ladder(risk, position.hedge_lots(f.hedge_trades, f.tba_marks, at), grid,
+                                      scenario.market_durations(f.rate_locks, f.tba_marks, as_of), shocks or SHOCKS)
+
+
+def loan_lifecycle_breaks(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Records of the lock, funding, warehouse and sale feeds that don't fit together."""
+    f = feeds(spark, base)
+    return lifecycle.loan_lifecycle_breaks(f.rate_locks, f.lock_status_history, f.funded_loans, f.warehouse_draws, f.loan_sales, as_of)

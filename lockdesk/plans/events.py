@@ -88,3 +88,8 @@ def loan_attribute_versions(spark: SparkSession, base: str) -> DataFrame:
 def credit_line_versions(spark: SparkSession, base: str) -> DataFrame:
     """Type-2 versions of warehouse facility terms."""
     return versions.credit_line_versions(feeds(spark, base).credit_line_terms)
+
+
+def late_arrival_triangle(spark: SparkSession, base: str, as_of=AS_OF, restate_days: int = DEFAULTS.restate_days) -> DataFrame:
+    """How completely each day's lock events had arrived after each day of the restatement window."""
+    return events.late_arrival_triangle(feeds(spark, base).lock_events, as_of, restate_days)

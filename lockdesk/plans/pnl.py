@@ -158,3 +158,26 @@ def attribution_with_macro(spark: SparkSession, base: str, as_of=AS_OF, restate_
     a = daily_attribution_from(f, run_snapshots(f, as_of, restate_days), spine(as_of, restate_days))
     desk = macro.macro_desk_daily(macro.macro_daily(macro.latest_prints(f.macro_observations)))
     return macro.with_macro(a.select("as_of_date", "d_econ", "pnl_market", "hedge_pnl_usd", "net_desk_pnl_usd"), desk)
+
+
+# Hedge policies by the date that they came into force: coverage band and limit of the net DV01 share.
+POLICIES = [(dt.date(2026, 1, 1), 0.70, 1.20, 0.05), (dt.date(2026, 8, 17), 0.80, 1.10, 0.04)]
+
+
+def hedge_policy_history(spark: SparkSession, base: str, start=BACKFILL_START, end=AS_OF, policies: list | None = None) -> DataFrame:
+    """Each day's hedge position judged by the policy in force, with the days in breach."""
+    _, _, rollup, _ = _monthly_inputs(spark, base, start, end)
+    table = spark.createDataFrame(policies or POLICIES, "policy_as_of date, coverage_low double, coverage_high double, net_dv01_limit double")
+    return position.hedge_policy_history(rollup, table)
+
+
+FORECAST_DATES = [dt.date(2026, 6, 1) + dt.timedelta(days=7 * i) for i in range(9)]
+
+
+def funding_forecast_backtest(spark: SparkSession, base: str, dates: list | None = None, as_of=AS_OF) -> DataFrame:
+    """Past forecasts of what the open book would fund, each on its own grid, against what it did fund."""
+    f, dates = feeds(spark, base), dates or FORECAST_DATES
+    grids, own = grids_in_force(f, dates, dates)
+    books = book.lock_risk_on_periods(f.rate_locks, f.lock_status_history, f.tba_marks, grids, Periods(min(dates), max(dates)),
+                                      grid_for_date=own).where(F.col("as_of_date").isin(*dates))
+    return pullthrough.funding_forecast_backtest(books, pullthrough.lock_outcomes(f.rate_locks, f.lock_status_history, f.funded_loans, as_of))
