@@ -114,15 +114,16 @@ def position_prints(books: DataFrame, hedge: DataFrame) -> DataFrame:
     return with_hedge(pipeline_at_prints(books), hedge)
 
 
-def lock_tape_flows(printed: DataFrame, since) -> DataFrame:
-    """Flow tape per print in (since, since + 1 day] with running totals from ``since``."""
-    s = as_ts(since)
-    p = printed.where((F.col("print_ts") > F.lit(s)) & (F.col("print_ts") <= F.lit(s + dt.timedelta(days=1))))
+FLOWS = ["new_locks", "new_lock_upb", "fallouts", "fallout_upb", "fundings", "funding_upb", "renegotiations"]
+
+
+def print_flows(printed: DataFrame) -> DataFrame:
+    """New locks, fallouts, fundings and renegotiations per print."""
     t = F.col("event_type")
     upb = F.col("upb").cast("double")
     kinds = {"new_lock": t.isin("lock", "relock"), "fallout": t == "fallout", "funding": t == "fund",
              "renegotiation": t == "renegotiate"}
-    g = (p.where(t.isin("lock", "relock", "fallout", "fund", "renegotiate")).groupBy("print_ts")
+    return (printed.where(t.isin("lock", "relock", "fallout", "fund", "renegotiate")).groupBy("print_ts")
           .agg(F.count(F.when(kinds["new_lock"], 1)).alias("new_locks"),
                F.coalesce(F.sum(F.when(kinds["new_lock"], upb)), F.lit(0.0)).alias("new_lock_upb"),
                F.count(F.when(kinds["fallout"], 1)).alias("fallouts"),
@@ -130,10 +131,15 @@ def lock_tape_flows(printed: DataFrame, since) -> DataFrame:
                F.count(F.when(kinds["funding"], 1)).alias("fundings"),
                F.coalesce(F.sum(F.when(kinds["funding"], upb)), F.lit(0.0)).alias("funding_upb"),
                F.count(F.when(kinds["renegotiation"], 1)).alias("renegotiations")))
+
+
+def lock_tape_flows(flows: DataFrame, since) -> DataFrame:
+    """The flows of prints in (since, since + 1 day] with running totals from ``since``."""
+    s = as_ts(since)
+    g = flows.where((F.col("print_ts") > F.lit(s)) & (F.col("print_ts") <= F.lit(s + dt.timedelta(days=1))))
     # At most one row per print of one day: a single ordered window is small.
     w = Window.orderBy("print_ts").rowsBetween(Window.unboundedPreceding, 0)
-    cums = ["new_locks", "new_lock_upb", "fallouts", "fallout_upb", "fundings", "funding_upb", "renegotiations"]
-    return g.select("*", *[F.sum(c).over(w).alias("cum_" + c) for c in cums])
+    return g.select("print_ts", *FLOWS, *[F.sum(c).over(w).alias("cum_" + c) for c in FLOWS])
 
 
 def leakage_run_rate(printed_enriched: DataFrame, day, budget_usd: float = 50_000.0) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.asof import Periods
@@ -62,25 +62,21 @@ def start_of_day(day) -> dt.datetime:
     return dt.datetime.combine(as_date(day), dt.time(0, 0), dt.timezone.utc)
 
 
-def events_since(f: Feeds, since) -> DataFrame:
-    """Events whose print can fall in the day after ``since``.
-
-    The filter is on the raw times, so it reaches the scan and repeated deliveries are dropped
-    within the day only.
-    """
+def made_or_received_since(since) -> Column:
+    """Events whose print can fall in the day after ``since``; on the raw times, so it reaches the scan."""
     lo = as_ts(since) - dt.timedelta(minutes=DEFAULTS.print_minutes)
     hi = as_ts(since) + dt.timedelta(days=1)
     made, received = F.col("event_ts"), F.col("ingested_ts")
-    return f.lock_events.where(((made > F.lit(lo)) | (received > F.lit(lo))) & (made.isNull() | (made <= F.lit(hi))))
+    return ((made > F.lit(lo)) | (received > F.lit(lo))) & (made.isNull() | (made <= F.lit(hi)))
 
 
-def _printed_events(f: Feeds, since) -> DataFrame:
-    return events.assign_prints(events.distinct_events(events_since(f, since)))
+def events_since(f: Feeds, since) -> DataFrame:
+    """Events whose print can fall in the day after ``since``; repeated deliveries are dropped within the day only."""
+    return f.lock_events.where(made_or_received_since(since))
 
 
-def lock_tape_flows(spark: SparkSession, base: str, since=dt.datetime(2026, 9, 11, tzinfo=dt.timezone.utc)) -> DataFrame:
-    """New locks, fallouts, fundings and renegotiations per print with running totals."""
-    return intraday.lock_tape_flows(_printed_events(feeds(spark, base), since), since)
+def _printed_events(f: Feeds, since) -> DataFrame:
+    return events.assign_prints(events.distinct_events(events_since(f, since)))
 
 
 def leakage_run_rate(spark: SparkSession, base: str, day=AS_OF, budget_usd: float = 50_000.0) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from ..operators import attribution as attr
 from ..operators import book, gates, macro, position, pullthrough
 from ..settings import DEFAULTS
 
-from ..sources.store import fresh_root, path_exists, Store
+from ..sources.store import Store, fresh_root, materialize, path_exists
 from ..sources.tables import Feeds, feed_path
 from .common import AS_OF, feeds, snapshots, spine
 
@@ -30,7 +31,7 @@ log = logging.getLogger("lockdesk.nightly")
 SNAPSHOT_TABLE = "lock_snapshot_daily"
 SNAPSHOT_COLUMNS = book.RISK_COLUMNS + ["loan_id", "price_now_pts", "borrower_buy_price", "lock_net_price"]
 AUDIT_SCHEMA = ("run_id string, run_ts timestamp, run_as_of date, step string, as_of_date date, gate string, "
-                "severity string, passed boolean, observed double, status string, row_count bigint, note string")
+                "severity string, passed boolean, observed double, status string, row_count bigint, note string, restate_from date")
 
 
 class GateFailure(RuntimeError):
@@ -48,13 +49,19 @@ def _store(spark, store_root, job):
     return Store(spark, store_root or fresh_root(spark, job))
 
 
-def fit_and_store_grid(spark: SparkSession, f: Feeds, store: Store, as_of) -> DataFrame:
+def fit_and_store_grid(spark: SparkSession, f: Feeds, store: Store, as_of, audit: RunLog | None = None) -> DataFrame:
     """Write the grid and beta partitions dated as_of (other dates untouched); return the stored grid."""
     a = as_date(as_of)
-    res = pullthrough.pt_resolved_locks(f.rate_locks, f.lock_status_history, f.funded_loans, a)
-    store.replace_partitions("ref_pullthrough_forecast", pullthrough.fit_grid(f.rate_locks, f.lock_status_history,
-                                                                             f.funded_loans, a), "as_of_date", [a])
-    store.replace_partitions("ref_pullthrough_beta", pullthrough.pt_beta(res, a), "as_of_date", [a])
+    # Built once, for the grid's five levels and the betas.
+    res = materialize(pullthrough.pt_resolved_locks(f.rate_locks, f.lock_status_history, f.funded_loans, a))
+    cells = materialize(pullthrough.pt_cells(res))
+
+    def publish(step: str, table: str, rows: DataFrame) -> None:
+        write = lambda: store.replace_partitions(table, rows, "as_of_date", [a])
+        audit.step(step, write) if audit else write()
+
+    publish("pt_grid", "ref_pullthrough_forecast", pullthrough.pt_grid(pullthrough.pt_shrink(cells), cells, a))
+    publish("pt_beta", "ref_pullthrough_beta", pullthrough.pt_beta(res, a))
     return store.read("ref_pullthrough_forecast").where(F.col("as_of_date") == F.lit(a))
 
 
@@ -72,7 +79,8 @@ def merge_snapshots(store: Store, staged: DataFrame, spine_dates: list) -> DataF
     return store.read(SNAPSHOT_TABLE)
 
 
-def _audit_rows(spark, gate_rows: DataFrame, run_id: str, run_ts: dt.datetime, as_of: dt.date) -> DataFrame:
+def _audit_rows(spark, gate_rows: DataFrame, run_id: str, run_ts: dt.datetime, as_of: dt.date,
+                restate_from: dt.date | None = None) -> DataFrame:
     """Gate rows as audit rows; the row count is that of the date's snapshot."""
     return gate_rows.select(
         F.lit(run_id).alias("run_id"), F.lit(run_ts).cast("timestamp").alias("run_ts"),
@@ -80,19 +88,58 @@ def _audit_rows(spark, gate_rows: DataFrame, run_id: str, run_ts: dt.datetime, a
         "passed", "observed", F.when(F.col("passed"), "PASS").otherwise(F.col("severity")).alias("status"),
         F.max(F.when(F.col("gate") == "no_rows", F.col("observed"))).over(Window.partitionBy("as_of_date"))
         .cast("bigint").alias("row_count"),
-        F.concat(F.col("gate"), F.lit(": observed "), F.coalesce(F.col("observed").cast("string"), F.lit("nothing"))).alias("note"))
+        F.concat(F.col("gate"), F.lit(": observed "), F.coalesce(F.col("observed").cast("string"), F.lit("nothing"))).alias("note"),
+        F.lit(restate_from).cast("date").alias("restate_from"))
 
 
-def _step_row(spark, run_id, run_ts, as_of, step, status, rows, note):
-    return spark.createDataFrame([(run_id, run_ts, as_of, step, None, None, None, None, None, status, rows, note)],
+def _step_row(spark, run_id, run_ts, as_of, step, status, rows, note, restate_from=None):
+    return spark.createDataFrame([(run_id, run_ts, as_of, step, None, None, None, None, None, status, rows, note, restate_from)],
                                  AUDIT_SCHEMA)
 
 
+class RunLog:
+    """Writes a row to the audit table for each step of a run, also for one that fails."""
+
+    def __init__(self, store: Store, run_id: str, run_ts: dt.datetime, as_of: dt.date, sp: Periods):
+        self.store, self.run, self.spine = store, (run_id, run_ts, as_of), sp
+
+    def step(self, name: str, work: Callable[[], DataFrame]) -> None:
+        """Do the work, whose result is the rows it has written, and log their number."""
+        log_row = lambda status, n, note: self.store.append("cm_job_audit", _step_row(
+            self.store.spark, *self.run, name, status, n, note, self.spine.start))
+        try:
+            n = work().count()
+        except Exception as e:
+            log_row("ERROR", None, f"{type(e).__name__}: {e}"[:1000])
+            raise
+        log_row("OK", n, f"{self.spine.start} to {self.spine.end}")
+
+
+def run_audit(store: Store) -> DataFrame:
+    """What each reported step and each gate of every logged run did."""
+    step = F.when(F.col("step") == "gate", F.concat(F.lit("gate_"), F.col("gate"))).otherwise(F.col("step"))
+    return store.read("cm_job_audit").where(~F.col("step").isin("verdict", "lock_bridge")).select(
+        "run_as_of", "restate_from", "run_id", step.alias("step"), F.col("as_of_date").alias("checked_date"), "status", "row_count",
+        F.col("note").alias("notes"))
+
+
+def nightly_run_audit(spark: SparkSession, base: str, days=(AS_OF - dt.timedelta(days=1), AS_OF),
+                      restate_days: int = DEFAULTS.restate_days, store_root: str | None = None) -> DataFrame:
+    """The audit log of successive nightly runs; failed gates stop a run, but not the next one."""
+    root = store_root or fresh_root(spark, "nightly_audit")
+    for d in days:
+        try:
+            nightly_snapshot_run(spark, base, d, restate_days, root)
+        except GateFailure as e:
+            log.warning("%s", e)
+    return run_audit(Store(spark, root))
+
+
 def evaluate_gates(spark: SparkSession, store: Store, snaps: DataFrame, rollup: DataFrame, sp: Periods,
                    run_id: str, run_ts: dt.datetime, as_of: dt.date, raise_on_fail: bool = True) -> DataFrame:
     """Gate the spine, append the gate rows to the audit log, report WARNs and raise on FAIL."""
     g = gates.snapshot_gates(spark, snaps, position.daily_position(snaps), rollup, sp)
-    store.append("cm_job_audit", _audit_rows(spark, g, run_id, run_ts, as_of))
+    store.append("cm_job_audit", _audit_rows(spark, g, run_id, run_ts, as_of, sp.start))
     logged = store.read("cm_job_audit").where(F.col("run_id") == run_id).where(F.col("step") == "gate")
     result = gates.run_verdict(logged.select(*gates.GATE_COLUMNS))
     counts = {r["severity"]: r["n"] for r in logged.where(~F.col("passed")).groupBy("severity")
@@ -100,7 +147,7 @@ def evaluate_gates(spark: SparkSession, store: Store, snaps: DataFrame, rollup:
     n_gates = logged.count()
     verdict = "FAIL" if counts.get("FAIL") or n_gates == 0 else ("WARN" if counts.get("WARN") else "PASS")
     store.append("cm_job_audit", _step_row(spark, run_id, run_ts, as_of, "verdict", verdict, n_gates,
-                                           f"fail={counts.get('FAIL', 0)} warn={counts.get('WARN', 0)}"))
+                                           f"fail={counts.get('FAIL', 0)} warn={counts.get('WARN', 0)}", sp.start))
     if verdict == "WARN":
         for r in logged.where(~F.col("passed") & (F.col("severity") == "WARN")).select("as_of_date", "gate").collect():
             log.warning("gate %s warned on %s", r["gate"], r["as_of_date"])
@@ -125,30 +172,31 @@ def nightly_snapshot_run(spark: SparkSession, base: str, as_of=AS_OF, restate_da
     sp = spine(a, restate_days)
     days = sp.values()
 
-    def publish(table: str, rows: DataFrame) -> None:
+    audit = RunLog(store, run_id, run_ts, a, sp)
+
+    def publish(step: str, table: str, rows: DataFrame) -> None:
         """Replace the spine's dates of a table and log the step."""
-        n = store.replace_partitions(table, rows, "as_of_date", days).count()
-        store.append("cm_job_audit", _step_row(spark, run_id, run_ts, a, table, "DONE", n, f"{sp.start} to {sp.end}"))
+        audit.step(step, lambda: store.replace_partitions(table, rows, "as_of_date", days))
 
-    grid = fit_and_store_grid(spark, f, store, a)
-    publish(SNAPSHOT_TABLE, snapshots(f, sp, grid).select(*SNAPSHOT_COLUMNS))
+    grid = fit_and_store_grid(spark, f, store, a, audit)
+    publish("lock_snapshots", SNAPSHOT_TABLE, snapshots(f, sp, grid).select(*SNAPSHOT_COLUMNS))
     stored = store.read(SNAPSHOT_TABLE)
     spine_rows = stored.where(F.col("as_of_date").between(sp.start, sp.end))
     lots = position.hedge_lots(f.hedge_trades, f.tba_marks, sp)
     pbc = position.position_by_coupon(spine_rows, lots)
-    publish("fact_position_daily", pbc)
+    publish("position_by_coupon", "fact_position_daily", pbc)
     rollup = position.position_rollup(store.read("fact_position_daily").where(F.col("as_of_date").between(sp.start, sp.end)))
-    publish("cm_daily_position", rollup)
+    publish("position_rollup", "cm_daily_position", rollup)
     # The bridge of the first spine date needs the latest stored snapshot before it.
     prior = stored.where(F.col("as_of_date") < F.lit(sp.start)).agg(F.max("as_of_date")).first()[0]
     lo = prior or sp.start
     window_rows = stored.where(F.col("as_of_date").between(lo, sp.end))
     bridge = attr.lock_bridge(attr.lock_transitions(window_rows, f.funded_loans))
-    publish("pnl_lock_bridge", bridge)
+    publish("lock_bridge", "pnl_lock_bridge", bridge)
     roll_all = store.read("cm_daily_position").where(F.col("as_of_date").between(lo, sp.end))
     hedge = attr.hedge_pnl_daily(roll_all, attr.pairoff_pnl(f.hedge_trades))
     daily_attr = attr.attribution_daily(store.read("pnl_lock_bridge").where(F.col("as_of_date").between(sp.start, sp.end)), hedge)
-    publish("pnl_attribution_daily", daily_attr)
+    publish("attribution_daily", "pnl_attribution_daily", daily_attr)
     evaluate_gates(spark, store, spine_rows, store.read("cm_daily_position").where(F.col("as_of_date").between(sp.start, sp.end)),
                    sp, run_id, run_ts, a, raise_on_fail)
     return store.read(SNAPSHOT_TABLE).where(F.col("as_of_date").between(sp.start, sp.end)).select(*book.RISK_COLUMNS)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .schemas import FEEDS, schema
 
@@ -47,7 +49,14 @@ def stream_feed(spark: SparkSession, base: str, name: str, max_files_per_trigger
 
 
 def load_csv_tape(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A flat CSV tape with a header; types come from ``schema`` (DDL) or are inferred."""
-    r = spark.read.option("header", True)
-    r = r.schema(schema) if schema else r.option("inferSchema", True)
-    return r.csv(path)
+    """A flat CSV tape with a header, its columns found by name and cast to ``schema`` (DDL), else inferred.
+
+    Quoted text comes back as it was, with line breaks, doubled quotes and outer spaces; an empty field is null
+    and a quoted empty one is empty text.  As text may hold line breaks, a file is read by one task: deliver
+    large tapes as several files.
+    """
+    rows = spark.read.options(header=True, inferSchema=schema is None, multiLine=True, quote='"', escape='"', nullValue="\0", emptyValue="",
+                              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    if schema is None:
+        return rows
+    return rows.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)])

@@ -188,3 +188,32 @@ def intraday_print_stream(spark: SparkSession, base: str, day=dt.date(2026, 9, 1
         store.replace_partitions("position_15m", intraday.with_hedge(sums, hedge), "print_ts", prints.values())
     _run(rows.writeStream.foreachBatch(sink), os.path.join(root, "_checkpoints", "status"), available_now)
     return store.read("position_15m").select(*intraday.PRINT_POSITION_COLUMNS)
+
+
+def lock_tape_stream(spark: SparkSession, base: str, store: Store, checkpoint: str, since, available_now: bool = True,
+                     max_files_per_trigger: int | None = None):
+    """Stream lock events into flows per print.
+
+    Each event is stored once, at its print; then the flows of the batch's print days are summed from the stored
+    events.  A late event thus changes its later print, and a batch that is run again changes nothing.
+    """
+    from ..plans.intraday import made_or_received_since
+    src = stream_feed(spark, base, "lock_events", max_files_per_trigger).where(made_or_received_since(since))
+    printed = events.assign_prints(src).select("event_id", "event_type", "upb", "print_ts", F.to_date("print_ts").alias("print_date"))
+
+    def sink(batch: DataFrame, batch_id: int):
+        append_new_events(store, "lock_tape_event", batch, "print_date")
+        days = [r[0] for r in batch.select("print_date").distinct().collect()]
+        stored = store.read("lock_tape_event", batch.schema).where(F.col("print_date").isin(days))
+        flows = intraday.print_flows(stored).withColumn("print_date", F.to_date("print_ts"))
+        store.replace_partitions("lock_tape_15m", flows, "print_date", days)
+    return _run(printed.writeStream.foreachBatch(sink), checkpoint, available_now)
+
+
+def lock_tape_flows(spark: SparkSession, base: str, since=dt.datetime(2026, 9, 11, tzinfo=dt.timezone.utc),
+                    store_root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New locks, fallouts, fundings and renegotiations per print with running totals, from the event stream."""
+    root = store_root or fresh_root(spark, "tape_flows")
+    store = Store(spark, root)
+    lock_tape_stream(spark, base, store, os.path.join(root, "_checkpoints", "tape"), since, max_files_per_trigger=max_files_per_trigger)
+    return intraday.lock_tape_flows(store.read("lock_tape_15m"), since)

@@ -1,15 +1,16 @@
 """Streams give the batch result, survive a restart and never drop late events."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
 
 from pyspark.sql import functions as F
 
-from lockdesk.operators import events
+from lockdesk.operators import events, intraday
 from lockdesk.plans import book
 from lockdesk.plans.common import feeds
-from lockdesk.sources.store import Store, work_dir
+from lockdesk.sources.store import Store, materialize, work_dir
 from lockdesk.streaming import jobs
 
 
@@ -125,3 +126,19 @@ def test_ingest_resumes_from_checkpoint_and_quarantines(spark, odd):
     assert 0 < n1 < got.count() == valid.select("event_id").distinct().count()
     assert got.count() == got.select("event_id").distinct().count()
     assert store.read("lock_event_quarantine").where(F.col("event_id") == 999_999_999).count() == 1
+
+
+def test_tape_takes_late_events_and_a_restart(spark, sf001):
+    since = dt.datetime(2026, 9, 11, tzinfo=dt.timezone.utc)
+    landing, root = tempfile.mkdtemp(prefix="landing-", dir="/tmp"), tempfile.mkdtemp(dir=work_dir(spark))
+    ev = feeds(spark, sf001).lock_events
+    near = materialize(ev.where(F.col("ingested_ts") > since - dt.timedelta(days=1)))
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    # First what came in by 16:00, then the rest with repeated deliveries, as files of one landing folder.
+    near.where(F.col("ingested_ts") <= since + dt.timedelta(hours=16)).write.parquet(f"{landing}/lock_events.parquet")
+    early = rows(jobs.lock_tape_flows(spark, landing, since, root))
+    assert rows(jobs.lock_tape_flows(spark, landing, since, root)) == early
+    near.coalesce(2).write.mode("append").parquet(f"{landing}/lock_events.parquet")
+    both = rows(jobs.lock_tape_flows(spark, landing, since, root, max_files_per_trigger=1))
+    whole = intraday.lock_tape_flows(intraday.print_flows(events.assign_prints(events.distinct_events(ev))), since)
+    assert both == rows(whole) and len(both) > len(early)
