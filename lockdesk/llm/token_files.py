@@ -14,6 +14,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -85,16 +86,18 @@ def shares(counts: np.ndarray) -> np.ndarray:
 
 def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """(doc_id, ids binary) of every whole text, with ``end_id`` after it; a null text has only that."""
-    memo = docs.sparkSession.sparkContext.broadcast(WordMemo(WordTokens(tokenizer_file)))
+    memo = docs.sparkSession.sparkContext.broadcast(WordMemo(WordTokens(tokenizer_file), limit=100_000))
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def compute(frames):
-        known = memo.value
-        for part in text_blocks(frames):
+        known, part, words, ids = memo.value, None, None, None
+        for part in text_blocks(frames, chars=250_000):
             words = [t.encode().split() for t in part["text"]]
             known.learn(set().union(*words))
             ids = [np.frombuffer(b"".join(map(known.__getitem__, own)) + end, "<u4") for own in words]
             yield pd.DataFrame({"doc_id": part["doc_id"], "ids": list(map(packed, ids))})
+        del part, words, ids
+        pa.default_memory_pool().release_unused()  # the worker outlives this task, and the next ones need room
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(compute, f"doc_id {doc_type}, ids binary")

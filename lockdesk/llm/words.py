@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from ..sources.store import fresh_root
@@ -49,8 +48,6 @@ def text_blocks(frames: Iterator[pd.DataFrame], chars: int = 1_000_000) -> Itera
         block = frame["text"].str.len().cumsum() // chars
         for _, part in frame.groupby(block.to_numpy(), sort=True):
             yield part.reset_index(drop=True)
-        del frame
-    pa.default_memory_pool().release_unused()  # a worker outlives its task
 
 
 def ship_file(spark: SparkSession, name: str, data: bytes) -> str:
