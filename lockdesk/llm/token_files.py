@@ -26,7 +26,7 @@ from .words import WordMemo, text_blocks
 BITS = 20  # frequencies add up to 2**20, so there can be a million different ids
 LANES = 1024
 LOWEST = 2 ** 31  # a state stays at or above this, and below its square times two
-BLOCK = 2 ** 18
+BLOCK = 2 ** 18  # tokens; only longer documents need several blocks
 # Writers hold a row group in memory, and readers share a file out by row groups.
 ROW_GROUP = {"parquet.block.size": 2 ** 24}
 
@@ -86,12 +86,12 @@ def shares(counts: np.ndarray) -> np.ndarray:
 
 def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """(doc_id, ids binary) of every whole text, with ``end_id`` after it; a null text has only that."""
-    memo = docs.sparkSession.sparkContext.broadcast(WordMemo(WordTokens(tokenizer_file), limit=100_000))
+    memo = docs.sparkSession.sparkContext.broadcast(WordMemo(WordTokens(tokenizer_file)))
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def compute(frames):
         known, part, words, ids = memo.value, None, None, None
-        for part in text_blocks(frames, chars=250_000):
+        for part in text_blocks(frames):
             words = [t.encode().split() for t in part["text"]]
             known.learn(set().union(*words))
             ids = [np.frombuffer(b"".join(map(known.__getitem__, own)) + end, "<u4") for own in words]
@@ -165,12 +165,12 @@ def pages_of(tokens: DataFrame, coder: Ranges, page_tokens: int) -> DataFrame:
         "checkpoints array<long>, checksums array<long>, data binary"))
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2, shard_tokens: int = 2 ** 25,
-                 page_tokens: int = 2 ** 20) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2, shard_tokens: int = 2 ** 24,
+                 page_tokens: int = 2 ** 17) -> None:
     """Write the tokens of every whole text to the folder ``path``, in ascending order of doc_id.
 
     Rows that share a doc_id stand side by side, and those without one come first.  Each file has about
-    ``shard_tokens``.  The text is tokenized once; the ids wait in the shared folder until they are counted.
+    ``shard_tokens``, which one task sorts; raise it for large tables where executors have over 3 GB.  The text is tokenized once; the ids wait in the shared folder until they are counted.
     """
     spark = docs.sparkSession
     waiting = fresh_root(spark, "token-ids")
