@@ -118,8 +118,8 @@ def count_ids(tokens: DataFrame) -> np.ndarray:
     def compute(frames):
         total = np.zeros(0, np.int64)
         for frame in frames:
-            for data in frame["ids"]:
-                own = np.bincount(unpacked(data))
+            for at in range(0, len(frame), 1000):  # a count per document would take longer than its tokens
+                own = np.bincount(np.concatenate([unpacked(data) for data in frame["ids"][at:at + 1000]]))
                 if len(own) > len(total):
                     total = np.pad(total, (0, len(own) - len(total)))
                 total[:len(own)] += own
@@ -170,7 +170,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     """Write the tokens of every whole text to the folder ``path``, in ascending order of doc_id.
 
     Rows that share a doc_id stand side by side, and those without one come first.  Each file has about
-    ``shard_tokens``, which one task sorts; raise it for large tables where executors have over 3 GB.  The text is tokenized once; the ids wait in the shared folder until they are counted.
+    ``shard_tokens``, which one task sorts; raise it for large tables where executors have over 3 GB.  The text
+    is tokenized once; the ids wait in the shared folder until they are counted.
     """
     spark = docs.sparkSession
     waiting = fresh_root(spark, "token-ids")
