@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.asof import Periods
-from ..operators import book, lifecycle, position, pullthrough, scenario
+from ..operators import book, lifecycle, position, pullthrough, rollforward, scenario
 from ..settings import DEFAULTS
 from .common import AS_OF, feeds, grid_at, run_position_by_coupon, run_snapshots, spine
 
+# Months of the roll-forward.
+CLOSE_FROM, CLOSE_TO = dt.date(2025, 8, 1), dt.date(2026, 8, 1)
+
 
 def lock_asof(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     """State of every lock as of a date, with header fallbacks and terminal/funded/fallout flags."""
@@ -139,3 +144,15 @@ def loan_lifecycle_breaks(spark: SparkSession, base: str, as_of=AS_OF) -> DataFr
     """Records of the lock, funding, warehouse and sale feeds that don't fit together."""
     f = feeds(spark, base)
     return lifecycle.loan_lifecycle_breaks(f.rate_locks, f.lock_status_history, f.funded_loans, f.warehouse_draws, f.loan_sales, as_of)
+
+
+def monthly_rollforward(spark: SparkSession, base: str, first_month=CLOSE_FROM, last_month=CLOSE_TO) -> DataFrame:
+    """Month-end close: open and held-for-sale locks from opening to closing balance per channel."""
+    f = feeds(spark, base)
+    return rollforward.monthly_rollforward(f.rate_locks, f.lock_status_history, first_month, last_month)
+
+
+def funding_curve(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """How many days after lock do locks fund or fall out, per channel."""
+    f = feeds(spark, base)
+    return rollforward.funding_curve(rollforward.lock_durations(f.rate_locks, f.lock_status_history, f.funded_loans, as_of))

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.asof import Periods
+from ..functions.codes import OPEN_STATUSES
 from ..functions.timeutil import as_date, date_range
 from ..operators import attribution as attr
-from ..operators import book, macro, position, pullthrough
+from ..operators import book, challenger, macro, position, pullthrough
 from ..settings import DEFAULTS
 from .common import AS_OF, feeds, grid_at, run_snapshots, spine
+from ..sources.store import materialize
 from ..sources.tables import Feeds
 
 ATTR_DAYS = 10
@@ -99,7 +101,6 @@ def backfill_grid_dates(start=GRID_START, end=None) -> list[dt.date]:
 
 def grids_in_force(f: Feeds, dates: list[dt.date], grid_dates: list[dt.date]) -> tuple[DataFrame, DataFrame]:
     """Union of the grids fitted at ``grid_dates`` and the grid date in force for each date."""
-    from .common import materialize
     grids = materialize(pullthrough.fit_grids(f.rate_locks, f.lock_status_history, f.funded_loans, grid_dates))
     pick = []
     for d in dates:
@@ -174,10 +175,27 @@ def hedge_policy_history(spark: SparkSession, base: str, start=BACKFILL_START, e
 FORECAST_DATES = [dt.date(2026, 6, 1) + dt.timedelta(days=7 * i) for i in range(9)]
 
 
+def forecast_books(f: Feeds, dates: list[dt.date]) -> DataFrame:
+    """Risk rows of the forecast dates, each scored with the grid fitted on its own date."""
+    grids, own = grids_in_force(f, dates, dates)
+    return book.lock_risk_on_periods(f.rate_locks, f.lock_status_history, f.tba_marks, grids, Periods(min(dates), max(dates)),
+                                     grid_for_date=own).where(F.col("as_of_date").isin(*dates))
+
+
 def funding_forecast_backtest(spark: SparkSession, base: str, dates: list | None = None, as_of=AS_OF) -> DataFrame:
     """Past forecasts of what the open book would fund, each on its own grid, against what it did fund."""
+    f = feeds(spark, base)
+    outcomes = pullthrough.lock_outcomes(f.rate_locks, f.lock_status_history, f.funded_loans, as_of)
+    return pullthrough.funding_forecast_backtest(forecast_books(f, dates or FORECAST_DATES), outcomes)
+
+
+def pt_challenger(spark: SparkSession, base: str, dates: list | None = None, as_of=AS_OF) -> DataFrame:
+    """Each open lock's chance to fund as learned from past locks, beside the grid's and what happened."""
     f, dates = feeds(spark, base), dates or FORECAST_DATES
-    grids, own = grids_in_force(f, dates, dates)
-    books = book.lock_risk_on_periods(f.rate_locks, f.lock_status_history, f.tba_marks, grids, Periods(min(dates), max(dates)),
-                                      grid_for_date=own).where(F.col("as_of_date").isin(*dates))
-    return pullthrough.funding_forecast_backtest(books, pullthrough.lock_outcomes(f.rate_locks, f.lock_status_history, f.funded_loans, as_of))
+    books = forecast_books(f, dates).where(F.col("status").isin(*OPEN_STATUSES)).withColumnRenamed("as_of_date", "forecast_date")
+    books = materialize(challenger.described(books, "forecast_date").select("forecast_date", "lock_id", "pt", *challenger.TRAITS))
+    record = challenger.track_record(f.rate_locks, f.lock_status_history, f.funded_loans, dates)
+    outcomes = pullthrough.lock_outcomes(f.rate_locks, f.lock_status_history, f.funded_loans, as_of)
+    funded = F.when(F.col("outcome") == "funded", 1).when(F.col("outcome") == "fallout", 0)
+    return challenger.chances(record, books).join(outcomes, "lock_id", "left").select(
+        "forecast_date", "lock_id", F.col("pt").alias("pt_grid"), "pt_model", funded.alias("funded_ind"))
