@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from ..plans.common import materialize
 
 
-def join_small(rows: DataFrame, small: DataFrame, key: str, most: int = 200_000, salts: int = 32) -> DataFrame:
+def join_small(rows: DataFrame, small: DataFrame, key: str, most: int = 200_000, salts: int = 32, size: str = "count(*)") -> DataFrame:
     """``rows`` left-joined to ``small``, which has one row a key.
 
-    ``small`` is written first.  Up to ``most`` rows it is broadcast.  Beyond, both sides are
+    ``small`` is written first.  Up to ``most`` rows it is broadcast; ``size`` counts otherwise where rows hold arrays.  Beyond, both sides are
     shuffled; rows of one key are then dealt to ``salts`` tasks, so that a hot key doesn't wait for one.
     """
     small = materialize(small)
-    if small.count() <= most:
+    if (small.selectExpr(size).first()[0] or 0) <= most:
         return rows.join(F.broadcast(small), key, "left")
     salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
     dealt = rows.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int"))
