@@ -44,19 +44,20 @@ class WordScores:
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 3_000, steps: int = 150, smoothing: float = 1.0,
-        ridge: float = 1e-2) -> tuple[np.ndarray, float]:
+        ridge: float = 1e-2, sample_chars: int = 20_000) -> tuple[np.ndarray, float]:
     """(weights of the n-grams, bias) from (doc_id, text) and (doc_id, label 0 or 1).
 
     Learns from at most ``sample_rows`` rows, half of them toxic if there are as many; a hash of the
-    id picks them, among texts of 1 to 20,000 characters.  The bias is set for the share of toxic rows
+    id picks them.  Of a longer text it learns ``sample_chars`` characters from a place that another hash picks.  The bias is set for the share of toxic rows
     among all that are labelled.  Without a row of either kind the weights are zero, so that every text
     scores alike.
     """
     usable = labels.where("doc_id is not null and label in (0, 1)").select("doc_id", "label")
     among = {r.label: r["count"] for r in usable.groupBy("label").count().collect()}
     picked = [bounded_sample(usable.where(F.col("label") == label), "doc_id", sample_rows // 2) for label in (0, 1)]
-    rows = (docs.where("length(text) between 1 and 20000").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
-            .select("text", "label").collect())
+    start = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1).cast("int") + 1
+    rows = (docs.where("length(text) > 0").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+            .select(F.substring("text", start, F.lit(sample_chars)).alias("text"), "label").collect())
     y = np.array([r.label for r in rows], dtype=np.float64)
     if not 0 < y.sum() < len(y):
         return np.zeros(BUCKETS, np.float32), float(y.mean() * 20 - 10) if len(y) else -10.0
@@ -89,8 +90,11 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 3_000, steps: int
     return (weight * ratio).astype(np.float32), float(bias + np.log(among[1] / among[0]))
 
 
-def score(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
-    """All columns of ``docs`` and ``toxicity``, from 0 to 1, of every whole text; a null text scores as an empty one."""
+def score(docs: DataFrame, model: tuple[np.ndarray, float], name: str = "toxicity") -> DataFrame:
+    """All columns of ``docs`` and the toxicity of every whole text, from 0 to 1, in column ``name``.
+
+    A null text scores as an empty one.  A column of that name is replaced.
+    """
     weights, bias = model
     memo = docs.sparkSession.sparkContext.broadcast(WordMemo(WordScores(weights)))
 
@@ -103,4 +107,4 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
             out += [sum(map(known.__getitem__, sorted(own))) for own in words]
         return pd.Series(1 / (1 + np.exp(-np.clip(np.array(out, dtype=np.float64) + bias, -30, 30))))
 
-    return docs.withColumn("toxicity", toxicity("text"))
+    return docs.withColumn(name, toxicity("text"))
