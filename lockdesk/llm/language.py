@@ -8,7 +8,6 @@ entropy.  The language with the least wins.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from functools import cached_property
 from itertools import chain
@@ -120,10 +119,9 @@ def identify(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
     names = sorted(samples)
     memo = docs.sparkSession.sparkContext.broadcast(WordMemo(PhraseCounter(samples)))
     bits = np.log2([len(samples[n]) for n in names])
-    letter = re.compile(r"[^\W\d_]")
 
     def predict(text: str, known: WordMemo) -> tuple[str, float]:
-        if not names or not letter.search(text):
+        if not names or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         words = text.lower().split()
         cost = np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int64).reshape(-1, len(names)).sum(0) * bits
