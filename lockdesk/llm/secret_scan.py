@@ -25,7 +25,8 @@ PARTS = [re.compile(p) for p in (".+", "[^/=]{20,}", "[^/=_-]{20,}")]
 DIGEST = re.compile(r"(?i)([0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
                     r"|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})")
 # A part of a name, path or date: a word, a number, a word with a number behind it, or words in camel case.
-NAME_PART = re.compile(r"[A-Z]?[a-z]*[0-9]{0,4}|[A-Z]+[0-9]{0,4}|[0-9]+|[A-Z]?[a-z]{2,}([A-Z][a-z]{2,})+")
+# From 20 characters on, only the vocabulary tells names from random letters.
+NAME_PART = re.compile(r"(?!.{20})(?:[A-Z]?[a-z]*[0-9]{0,4}|[A-Z]+[0-9]{0,4}|[0-9]+|[A-Z]?[a-z]{2,}([A-Z][a-z]{2,})+)")
 # How the vocabulary's text was split before its tokens were merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -92,13 +93,17 @@ def scan(docs: DataFrame, ranks_file: str, least_efficiency: float = 2.2) -> Dat
 
 
 def redact(docs: DataFrame, ranks_file: str, mark: str = "[SECRET]", least_efficiency: float = 2.2) -> DataFrame:
-    """``docs`` with each secret in ``text`` replaced by ``mark``; overlapping ones by a single mark."""
+    """``docs`` with each secret in ``text`` replaced by ``mark``; overlapping ones by a single mark.
+
+    Checksums standing alone, which are no secrets, stay.  A null text stays null.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(TokenEfficiency(ranks_file))
 
     @F.pandas_udf("string")
     def clean(texts: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else without(t, find(t, shared.value, least_efficiency), mark) for t in texts],
-                         dtype=object)
+        return pd.Series([None if t is None else without(t, [
+            s for s in find(t, shared.value, least_efficiency) if s[0] != "hex" or not DIGEST.fullmatch(t, *s[1:])], mark)
+            for t in texts], dtype=object)
 
     return docs.withColumn("text", clean("text"))
 
