@@ -43,6 +43,10 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Co
     return pick(F.lit), pick(lambda rule: F.lit(rules[rule]))
 
 
+# Below a country, these labels are open to all like the country itself.
+SUFFIX = r"((^|(?<=\.))(ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]*)$"
+
+
 def _shrunk(groups: DataFrame, prior: str) -> float:
     """Strength, in pages, of the beta prior whose mean is in column ``prior``, by moments.
 
@@ -58,13 +62,17 @@ def _shrunk(groups: DataFrame, prior: str) -> float:
 def reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
     """(host, bad_rate, bad_rate_low) from one row per page: host and ``bad``, true, false or null (not labelled).
 
-    The share of bad pages is shrunk from all pages to the suffix (last label), to the registered domain
-    (last two labels) and to the host, each the beta prior of the next.  ``bad_rate_low`` lies ``z``
+    The share of bad pages is shrunk from all pages to the suffix, to the registered domain (the suffix and
+    one label more) and to the host, each the beta prior of the next.  ``bad_rate_low`` lies ``z``
     posterior deviations below the mean.
     """
     hosts = materialize(outcomes.groupBy("host").agg(
         F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad")))
-    hosts = hosts.select("*", F.substring_index("host", ".", -2).alias("domain"), F.substring_index("host", ".", -1).alias("suffix"))
+    name = F.regexp_replace("host", ":[0-9]*$", "")
+    suffix = F.regexp_extract(name, SUFFIX, 0)
+    labels = F.size(F.split(suffix, r"\.")) + 1
+    hosts = hosts.select("*", F.when(labels == 3, F.substring_index(name, ".", -3)).otherwise(F.substring_index(name, ".", -2)).alias("domain"),
+                         suffix.alias("suffix"))
     n, bad = hosts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("bad"), F.lit(0))).first()
     prior = (bad + 1) / (n + 2)
     known = None
@@ -86,7 +94,7 @@ def judge(pages: DataFrame, rules: dict[str, str], labels: DataFrame | None = No
 
     ``labels`` has one row a document, doc_id and ``bad``; they are the outcomes of the pages whose path
     ends in that number, and count once a host.  Where no rule fits, a page is blocked if the lower bound
-    of its host's bad share exceeds ``most_bad``.
+    of its host's bad share exceeds ``most_bad``.  A null url has an empty host and path, and is judged like any other.
     """
     split = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     rule, said = matching_rule(F.col("host"), F.col("path"), rules)
