@@ -62,6 +62,21 @@ def search(base: np.ndarray, queries: np.ndarray, cuts: Cuts, k: int, candidates
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def measured_breadth(sample: np.ndarray, cuts: Cuts, k: int, recall: float = 0.95, queries: int = 100) -> float:
+    """The least breadth, as a multiple of the vectors searched, that finds ``recall`` of the true neighbours in the sample.
+
+    Where vectors are denser than in the sample, neighbours are closer, so that the breadth finds as many or more.
+    """
+    asked, k = sample[:queries], min(k, len(sample) - 1)
+    last = np.array([np.partition(((sample - v) ** 2).sum(axis=1), k)[k] for v in asked]) ** 0.5
+    for breadth in (0.05, 0.1, 0.2, 0.4, 0.8, 1.5):
+        q, _, distance = search(sample, asked, cuts, k + 1, int(breadth * len(sample)))
+        hits = np.minimum(np.bincount(q[distance <= last[q]], minlength=len(asked)), k + 1) - 1  # without the vector itself
+        if hits.sum() >= recall * k * len(asked):
+            return breadth
+    return float(cuts.trees)
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """(vec_id, vector array<double>) of the vectors that have a direction: not null, not zero, all components finite."""
     vector = F.col("embedding").cast("array<double>")
@@ -70,14 +85,14 @@ def usable(vectors: DataFrame) -> DataFrame:
         F.forall("vector", lambda x: F.coalesce(finite(x), F.lit(False))) & F.exists("vector", lambda x: x != 0))
 
 
-def nearest(vectors: DataFrame, is_query: str, k: int = 10, trees: int = 24, breadth: float = 1.5, least: int = 4_000,
+def nearest(vectors: DataFrame, is_query: str, k: int = 10, trees: int = 24, breadth: float | None = None, least: int = 4_000,
             sample_rows: int = 5_000, shard_rows: int = 25_000, block_rows: int = 25_000) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest others found for each row that meets ``is_query``.
 
     ``score`` is the Euclidean distance; of equals, the smaller vec_id comes first.  Each shard of about
     ``shard_rows`` different vectors holds its own forest, and each block of queries visits every shard.
     There the trees ascend until they hold ``least`` vectors, or ``breadth`` times the shard if that is more.
-    Vectors without structure need such a breadth for a recall of 0.9; clustered ones do with far less.
+    Unless it is given, the breadth is measured on the sample: clustered vectors need far less than random ones.
     Equal vectors are searched once.  The planes are laid through at most ``sample_rows`` vectors.
     Vectors of another length than most of the sample take no part.
     """
@@ -100,7 +115,9 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, trees: int = 24, bre
     dealt = lambda n: F.pmod(F.xxhash64("base_id"), F.lit(n)).cast("int")
     left = base.withColumn("shard", dealt(shards)).withColumn("block", spread(blocks))
     right = queries.drop("same").withColumn("block", dealt(blocks)).withColumn("shard", spread(shards))
-    cuts = spark.sparkContext.broadcast(Cuts(sample, trees))
+    planes = Cuts(sample, trees)
+    breadth = measured_breadth(sample, planes, k) if breadth is None else breadth
+    cuts = spark.sparkContext.broadcast(planes)
 
     def visit(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if not len(shard) or not len(block):
