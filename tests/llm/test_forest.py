@@ -41,6 +41,15 @@ def test_recall_where_the_trees_stop_early(spark):
     assert len(got) == 40 and hits >= 0.9 * 400
 
 
+def test_breadth_follows_the_structure():
+    rng = np.random.default_rng(3)
+    clustered = np.repeat(rng.normal(size=(50, 32)), 60, axis=0) + 0.1 * rng.normal(size=(3000, 32))
+    rng.shuffle(clustered)
+    loose = rng.normal(size=(3000, 32))
+    narrow, wide = (forest.measured_breadth(v, forest.Cuts(v, 24), 10) for v in (clustered, loose))
+    assert narrow <= 0.4 < wide
+
+
 def test_few_vectors(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0], "x"), (3, [0.0, 1.0], "x")], SCHEMA)
     assert found(forest.nearest(rows, "vec_id = 0")) == {0: [(2 ** 0.5, 3)]}
