@@ -18,12 +18,12 @@ from lockdesk.sources.store import fresh_root, materialize
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the classifier doesn't reject."""
-    return toxicity.score(docs, jobs.toxicity_model(spark, base)).where("toxicity < 0.5").select(*docs.columns)
+    return toxicity.score(docs, jobs.toxicity_model(spark, base), "_score").where("_score < 0.5").select(*docs.columns)
 
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents without their source's boilerplate lines."""
-    return counted(boilerplate.drop_boilerplate(docs).select(*docs.columns))
+    return counted(boilerplate.drop_boilerplate(docs, count=None))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
