@@ -88,13 +88,20 @@ def enrich_lock_events(events: DataFrame, locks: DataFrame, marks: DataFrame,
              .drop("_coupon", "_lock_ts", "_tba_at_lock"))
 
 
+SOFT_FALLOUT_COLUMNS = ["event_id", "lock_id", "event_type", "margin_give_pts", "soft_fallout_candidate",
+                        "soft_fallout_econ_ind", "soft_fallout_ind"]
+
+
+def with_concessions(enriched: DataFrame, settings: DeskSettings = DEFAULTS) -> DataFrame:
+    """Events with two flags: candidate type, and economic soft fallout at the give threshold."""
+    econ = F.col("margin_give_pts") <= F.lit(settings.soft_fallout_give_pts)
+    return (enriched.withColumn("soft_fallout_candidate", F.col("event_type").isin("renegotiate", "relock"))
+                    .withColumn("soft_fallout_econ_ind", F.coalesce(econ, F.lit(False))))
+
+
 def soft_fallout(enriched: DataFrame, settings: DeskSettings = DEFAULTS) -> DataFrame:
-    """Concession flags: candidate type, economic soft fallout at the give threshold, source flag."""
-    return enriched.select(
-        "event_id", "lock_id", "event_type", "margin_give_pts",
-        F.col("event_type").isin("renegotiate", "relock").alias("soft_fallout_candidate"),
-        F.coalesce(F.col("margin_give_pts") <= F.lit(settings.soft_fallout_give_pts), F.lit(False)).alias("soft_fallout_econ_ind"),
-        "soft_fallout_ind")
+    """Concession flags of each event beside the source's own flag."""
+    return with_concessions(enriched, settings).select(*SOFT_FALLOUT_COLUMNS)
 
 
 def leakage_usd(ev: DataFrame) -> Column:
@@ -119,8 +126,7 @@ def lock_desk_leakage(enriched: DataFrame) -> DataFrame:
 
 def event_summary(enriched: DataFrame, settings: DeskSettings = DEFAULTS) -> DataFrame:
     """Counts by type plus a grand total row, with soft-fallout counts and renegotiation cost."""
-    s = soft_fallout(enriched, settings).join(enriched.select("event_id", "renego_cost_usd"), "event_id")
-    agg = (s.rollup("event_type")
+    agg = (with_concessions(enriched, settings).rollup("event_type")
             .agg(F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("n_events"),
                  F.count(F.when(F.col("soft_fallout_candidate"), 1)).alias("n_soft_candidate"),
                  F.count(F.when(F.col("soft_fallout_econ_ind"), 1)).alias("n_soft_econ"),

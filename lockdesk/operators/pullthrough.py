@@ -36,27 +36,17 @@ def pt_resolved_locks(locks: DataFrame, history: DataFrame, funded: DataFrame, a
     start = months_back_start(a, settings.train_months)
     start_ts = dt.datetime(start.year, start.month, start.day, tzinfo=dt.timezone.utc)
     cand = locks.where((F.col("lock_ts") >= F.lit(start_ts)) & (F.col("lock_ts") < F.lit(cutoff)))
-    asof = lock_states(cand, history, Periods(a, a)).select(
-        "lock_id", "status", "channel", "purpose", "product", "expire_ts", "original_upb",
-        "header_lock_net_price", "header_borrower_buy_price", "lock_ts")
     fund = (funded.where((F.col("fund_ts") < F.lit(cutoff)) & F.col("lock_id").isNotNull())
                   .groupBy("lock_id").agg(F.min("fund_ts").alias("fund_ts")))
-    res = (asof.join(fund, "lock_id", "left")
-               .where(F.col("fund_ts").isNotNull() | (F.col("expire_ts") < F.lit(cutoff))
-                      | F.col("status").isin(*RESOLVED_STATUSES))
-               .withColumn("funded_ind", F.col("fund_ts").isNotNull().cast("int"))
-               .withColumn("resolve_ts", F.coalesce("fund_ts", "expire_ts"))
-               .drop("status"))
-    h = (history.select("lock_id", "status_ts", code("status").alias("status"), "upb",
-                        "net_price_current", "days_to_expire")
-                .where((F.col("status_ts") < F.lit(cutoff)) & F.col("status").isin(*OPEN_STATUSES))
-                .withColumn("_day", F.to_date("status_ts")))
-    best = F.struct("status_ts", status_rank(F.col("status")).alias("rank"), "net_price_current",
-                    "upb", "status", "days_to_expire")
-    state = _last_open_state(h, res.select("lock_id", "resolve_ts"), best)
+    heads = (lock_headers(cand).join(fund, "lock_id", "left")
+             .withColumn("funded_ind", F.col("fund_ts").isNotNull().cast("int"))
+             .withColumn("resolve_ts", F.coalesce("fund_ts", "expire_ts")))
+    states = _states_at_resolution(history.where(F.col("status_ts") < F.lit(cutoff)), heads.select("lock_id", "resolve_ts"))
     move = F.coalesce((F.col("s.net_price_current") - F.col("header_lock_net_price")).cast(PTS),
                       F.lit(0).cast(PTS))
-    return (res.join(state, "lock_id", "left")
+    return (heads.join(states, "lock_id", "left")
+               .where(F.col("fund_ts").isNotNull() | (F.col("expire_ts") < F.lit(cutoff))
+                      | F.coalesce("last_status", "header_status").isin(*RESOLVED_STATUSES))
                .select("lock_id", "funded_ind", "resolve_ts",
                        F.coalesce(F.col("s.status"), F.lit("locked")).alias("status"),
                        "channel", "purpose", "product",
@@ -66,21 +56,27 @@ def pt_resolved_locks(locks: DataFrame, history: DataFrame, funded: DataFrame, a
                        "header_borrower_buy_price"))
 
 
-def _last_open_state(h: DataFrame, res: DataFrame, best) -> DataFrame:
-    """Latest open row of each lock strictly before its resolution time, skew-safe.
+def _states_at_resolution(history: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Per lock its last status and ``s``, its latest open row strictly before its resolution time; skew-safe.
 
-    Rows on days before the resolution day are first reduced to one per lock and day (combined
-    map-side), so a lock with a huge history reaches the join with one row per day.  Rows on the
-    resolution day itself are joined on (lock, day), which spreads a hot lock over many tasks,
-    and compared with the exact resolution time.
+    Rows are first reduced to one per lock and day (combined map-side), so a lock with a huge history
+    reaches the join with one row per day.  Open rows on the resolution day itself are joined on
+    (lock, day), which spreads a hot lock over many tasks, and compared with the exact resolution time.
     """
-    res = res.withColumn("_rday", F.to_date("resolve_ts"))
-    daily = h.groupBy("lock_id", "_day").agg(F.max(best).alias("s"))
-    before = (daily.join(res, "lock_id").where(F.col("_day") < F.col("_rday")).select("lock_id", "s"))
-    same_day = (h.join(res, (h.lock_id == res.lock_id) & (h._day == res._rday))
-                 .where(F.col("status_ts") < F.col("resolve_ts"))
-                 .select(h.lock_id, best.alias("s")))
-    return before.unionByName(same_day).groupBy("lock_id").agg(F.max("s").alias("s"))
+    h = history.select("lock_id", "status_ts", code("status").alias("status"), "upb", "net_price_current",
+                       "days_to_expire").withColumn("day", F.to_date("status_ts"))
+    row = F.struct("status_ts", status_rank(F.col("status")).alias("rank"), "net_price_current",
+                   "upb", "status", "days_to_expire")
+    is_open = F.col("status").isin(*OPEN_STATUSES)
+    ends = resolved.withColumn("end_day", F.to_date("resolve_ts"))
+    daily = h.groupBy("lock_id", "day").agg(F.max(row).alias("last"), F.max(F.when(is_open, row)).alias("open"))
+    before = (daily.join(ends, "lock_id")
+              .select("lock_id", "last", F.when(F.col("day") < F.col("end_day"), F.col("open")).alias("s")))
+    same_day = (h.where(is_open).join(ends.withColumnRenamed("end_day", "day"), ["lock_id", "day"])
+                .where(F.col("status_ts") < F.col("resolve_ts"))
+                .select("lock_id", row.alias("s")))
+    return (before.unionByName(same_day, allowMissingColumns=True)
+            .groupBy("lock_id").agg(F.max("last")["status"].alias("last_status"), F.max("s").alias("s")))
 
 
 RESOLVED_COLUMNS = ["lock_id", "funded_ind", "resolve_ts", "status", "channel", "purpose", "product",
