@@ -8,11 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 from ..functions.codes import EVENT_TYPES, TERMINAL_STATUSES, code
 from ..functions.timeutil import ceil_minutes
 from ..operators import book, events, intraday, pullthrough
-
 from ..sources.store import Store, fresh_root
 from ..sources.tables import Feeds, stream_feed
 
@@ -92,30 +90,43 @@ def lock_event_ingest(spark: SparkSession, base: str, store_root: str | None = N
 
 
 STATE_BUCKETS = 64
+# Batch number of the rows that a fold has put together; the stream counts its batches from 0.
+FOLDED = -1
 
 
-def lock_now_stream(spark: SparkSession, base: str, store: Store, checkpoint: str, grid_day=dt.date(2026, 9, 10),
-                    available_now: bool = True, max_files_per_trigger: int | None = None, buckets: int = STATE_BUCKETS):
-    """Keyed upsert of the latest status row per lock into a bucketed current-state table.
+def lock_now_stream(spark: SparkSession, base: str, store: Store, checkpoint: str,
+                    available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Keep the newest status row of each lock, batch by batch.
 
-    Each batch is reduced to one row per lock, merged with the stored state of the buckets it
-    touches (newest row wins; terminal rows stay as tombstones, so an older late row cannot
-    revive a dead lock) and only those bucket partitions are rewritten.
+    A batch writes one row for each of its own locks and neither reads nor rewrites the others, so its cost follows
+    its size and not the book's.  ``current_states`` takes the newest row over all batches; terminal rows stay as
+    tombstones, so an older late row can't revive a dead lock.  A batch that is run again replaces its own rows.
     """
-    src = stream_feed(spark, base, "lock_status_history", max_files_per_trigger)
-    rows = book.history_rows(src)
+    rows = book.history_rows(stream_feed(spark, base, "lock_status_history", max_files_per_trigger))
 
     def sink(batch: DataFrame, batch_id: int):
-        b = (batch.groupBy("lock_id").agg(F.max(book.history_rank(batch)).alias("s"))
-                  .withColumn("bucket", F.pmod(F.xxhash64("lock_id"), F.lit(buckets)).cast("int")))
-        touched = [r[0] for r in b.select("bucket").distinct().collect()]
-        if store.exists("lock_now_state"):
-            old = store.read("lock_now_state").where(F.col("bucket").isin(*touched)).select("lock_id", "s", "bucket")
-            b = b.unionByName(old).groupBy("lock_id", "bucket").agg(F.max("s").alias("s"))
-        store.replace_partitions("lock_now_state", b.select("lock_id", "s", "bucket"), "bucket", touched)
+        newest = batch.groupBy("lock_id").agg(F.max(book.history_rank(batch)).alias("s"))
+        store.replace_partitions("lock_now_state", newest.withColumn("batch", F.lit(batch_id)), "batch", [batch_id])
     return _run(rows.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
+def current_states(store: Store) -> DataFrame:
+    """The newest status row ``s`` of each lock over all batches."""
+    return store.read("lock_now_state").groupBy("lock_id").agg(F.max("s").alias("s"))
+
+
+def fold_lock_now(store: Store) -> None:
+    """Nightly: put the rows of all batches so far together, one for each lock.
+
+    The folded rows are written before the batches are cleared.  A lock that has both meanwhile, or after a failure,
+    still has the same newest row, and so it does if a cleared batch is run again.
+    """
+    state = store.read("lock_now_state")
+    batches = [r[0] for r in state.select("batch").distinct().collect()]
+    newest = state.where(F.col("batch").isin(batches)).groupBy("lock_id").agg(F.max("s").alias("s"))
+    store.replace_partitions("lock_now_state", newest.withColumn("batch", F.lit(FOLDED)), "batch", sorted({FOLDED, *batches}))
+
+
 def score_lock_now(f: Feeds, state: DataFrame, grid: DataFrame) -> DataFrame:
     """Current state of open and funded locks, with header fallbacks, scored on the grid."""
     hdr = book.lock_headers(f.rate_locks)
@@ -138,9 +149,9 @@ def lock_now(spark: SparkSession, base: str, grid_day=dt.date(2026, 9, 10), stor
     root = store_root or fresh_root(spark, "lock_now")
     store = Store(spark, root)
     f = Feeds(spark, base)
-    lock_now_stream(spark, base, store, os.path.join(root, "_checkpoints", "lock_now"), grid_day)
+    lock_now_stream(spark, base, store, os.path.join(root, "_checkpoints", "lock_now"))
     grid = pullthrough.fit_grid(f.rate_locks, f.lock_status_history, f.funded_loans, grid_day)
-    return score_lock_now(f, store.read("lock_now_state"), grid)
+    return score_lock_now(f, current_states(store), grid)
 
 
 def intraday_print_stream(spark: SparkSession, base: str, day=dt.date(2026, 9, 11), grid_day=dt.date(2026, 9, 10),

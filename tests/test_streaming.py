@@ -59,6 +59,32 @@ def test_lock_now_stream_equals_batch_state(spark, sf001):
         sorted(tuple(r) for r in st.select("lock_id", "status").collect())
 
 
+def test_current_state_takes_late_rows_folds_and_replays(spark, sf0001):
+    """The newest rows land first; the state is folded between deliveries, and one batch is run again."""
+    history = feeds(spark, sf0001).lock_status_history
+    cut = F.lit(dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc))
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    root = tempfile.mkdtemp(dir=work_dir(spark))
+    store, ck = Store(spark, root), os.path.join(root, "ck")
+    newest = lambda rows: {r.lock_id: r.s.status_ts for r in rows.collect()}
+    expected = newest(history.groupBy("lock_id").agg(F.max(F.struct("status_ts")).alias("s")))
+    batches = lambda: {r.batch for r in store.read("lock_now_state").select("batch").distinct().collect()}
+
+    for n, part in enumerate((history.where(F.col("status_ts") >= cut), history.where(F.col("status_ts") < cut))):
+        part.coalesce(1).write.parquet(os.path.join(landing, f"lock_status_history.parquet{n}"))
+        jobs.lock_now_stream(spark, landing, store, ck)
+        if n == 0:
+            jobs.fold_lock_now(store)
+            assert batches() == {jobs.FOLDED}
+    assert newest(jobs.current_states(store)) == expected
+    assert batches() == {jobs.FOLDED, 1}
+    jobs.fold_lock_now(store)
+    jobs.lock_now_stream(spark, landing, store, os.path.join(root, "ck-again"))
+    assert newest(jobs.current_states(store)) == expected
+    jobs.fold_lock_now(store)
+    assert store.read("lock_now_state").count() == len(expected)
+
+
 def test_print_stream_position_equals_batch(spark, sf0001):
     from lockdesk.plans import intraday
     streamed = jobs.intraday_print_stream(spark, sf0001)
