@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.asof import Periods
@@ -15,13 +15,15 @@ from ..functions.codes import OPEN_STATUSES
 from ..functions.timeutil import as_date, as_ts
 from ..operators import book, events, intraday, position, reports, sale
 from ..settings import DEFAULTS
-from ..sources.store import materialize
+from ..sources.store import Store, materialize
 from ..sources.tables import Feeds
 from .common import AS_OF, MORNING_DAY, feeds, grid_at, last_run, run_position_by_coupon, run_snapshots, snapshots
 
 FIRST_PRINT = dt.time(13, 30)
 LAST_PRINT = dt.time(20, 0)
 HEADROOM_TIME = dt.datetime(2026, 9, 11, 16, 0, tzinfo=dt.timezone.utc)
+# Stored verdicts of ``reconcile_intraday``, one per day.
+RECONCILIATIONS = "intraday_reconciliation"
 # Candidate hedge trades of the desk's what-if: (coupon, side, notional).
 WHAT_IF_TRADES = [("UMBS_30_6.0", "SELL", 10_000_000.0), ("UMBS_30_6.5", "SELL", 5_000_000.0),
                   ("G2_30_6.0", "BUY", 2_000_000.0)]
@@ -174,23 +176,31 @@ def print_attribution(spark: SparkSession, base: str, day=AS_OF) -> DataFrame:
     return intraday.print_attribution(books_from_start_of_day(f, day), f.funded_loans, hedge_value(f, day))
 
 
-def decision_records(spark: SparkSession, base: str, day=AS_OF) -> DataFrame:
-    """One JSON decision record per print; without proposals if the day before did not reconcile."""
+def decision_records(spark: SparkSession, base: str, day=AS_OF, store_root: str | None = None) -> DataFrame:
+    """One JSON decision record per print; without proposals if the day before did not reconcile.
+
+    With ``store_root``, the verdict on the day before is read from there if ``reconcile_intraday`` has stored it.
+    """
     f = feeds(spark, base)
     pr = print_periods(day)
     books = books_from_start_of_day(f, day)
     hedge = intraday.hedge_at_prints(f.hedge_trades, f.tba_marks, pr)
     pos = materialize(intraday.position_prints(books.where(F.col("print_ts") >= pr.lit(pr.start)), hedge))
     watch = intraday.watch_prints(pos, intraday.intraday_marks(f.tba_marks, pr), _printed_events(f, start_of_day(day)))
-    blocked = reconcile_intraday(spark, base, as_date(day) - dt.timedelta(days=1)).first().proposals_blocked
+    before = as_date(day) - dt.timedelta(days=1)
+    verdict = stored_reconciliation(spark, store_root, before) if store_root else None
+    blocked = (verdict or reconcile_intraday(spark, base, before, store_root=store_root).first()).proposals_blocked
     proposals = intraday.propose_rebalance(pos, keys=("print_ts", "coupon_bucket"))
     attribution = intraday.print_attribution(books, f.funded_loans, hedge_value(f, day))
     return intraday.decision_records(watch, attribution, proposals, pos, start_of_day(day), blocked)
 
 
 def reconcile_intraday(spark: SparkSession, base: str, day=AS_OF, tolerance_usd: float = 1.0,
-                       tolerance_share: float = 0.001) -> DataFrame:
-    """The print attribution of a day, taken on to midnight, against the daily waterfall."""
+                       tolerance_share: float = 0.001, store_root: str | None = None) -> DataFrame:
+    """The print attribution of a day, taken on to midnight, against the daily waterfall.
+
+    With ``store_root``, the day's verdict is kept there, in place of an earlier one.
+    """
     from .pnl import daily_attribution_from
     f = feeds(spark, base)
     d = as_date(day)
@@ -199,4 +209,14 @@ def reconcile_intraday(spark: SparkSession, base: str, day=AS_OF, tolerance_usd:
     same_grid = daily_attribution_from(f, materialize(snapshots(f, both, grid_at(f, both.start))), both)
     prints = intraday.print_attribution(books_from_start_of_day(f, d, through_midnight=True), f.funded_loans,
                                         hedge_value(f, d, through_midnight=True))
-    return intraday.reconcile_intraday(prints, daily, same_grid, d, tolerance_usd, tolerance_share)
+    verdict = intraday.reconcile_intraday(prints, daily, same_grid, d, tolerance_usd, tolerance_share)
+    if not store_root:
+        return verdict
+    kept = Store(spark, store_root).replace_partitions(RECONCILIATIONS, verdict, "as_of_date", [d])
+    return kept.select(*verdict.columns)
+
+
+def stored_reconciliation(spark: SparkSession, store_root: str, day) -> Row | None:
+    """The stored verdict on a day, or none."""
+    store = Store(spark, store_root)
+    return store.read(RECONCILIATIONS).where(F.col("as_of_date") == F.lit(as_date(day))).first() if store.exists(RECONCILIATIONS) else None

@@ -14,6 +14,7 @@ from lockdesk.operators.book import lock_states
 from lockdesk.plans import intraday
 from lockdesk.plans.common import feeds
 from lockdesk.sources.schemas import schema
+from lockdesk.sources.store import fresh_root
 
 UTC = dt.timezone.utc
 DAY = dt.date(2026, 9, 11)
@@ -83,6 +84,19 @@ def test_day_jobs_run(spark, sf0001):
     assert intraday.reconcile_intraday(spark, sf0001).first().n_prints == 28
 
 
+def test_records_take_the_stored_verdict_on_the_day_before(spark, sf0001, monkeypatch):
+    root = fresh_root(spark, "verdicts")
+    before = DAY - dt.timedelta(days=1)
+    assert intraday.stored_reconciliation(spark, root, before) is None
+    # A tolerance below zero blocks any day.
+    made = intraday.reconcile_intraday(spark, sf0001, before, -1.0, -1.0, store_root=root).first()
+    assert made.proposals_blocked and intraday.stored_reconciliation(spark, root, before).asDict() == made.asDict()
+    assert intraday.stored_reconciliation(spark, root, DAY) is None
+    monkeypatch.setattr(intraday, "reconcile_intraday", None)  # not run again
+    records = [json.loads(r.decision_json) for r in intraday.decision_records(spark, sf0001, store_root=root).collect()]
+    assert len(records) == 27 and not any(r["recommendations"] for r in records)
+
+
 def test_a_time_off_the_quarter_hour_sees_what_came_before_it(spark):
     at = lambda h, m: dt.datetime(2026, 9, 11, h, m, tzinfo=UTC)
     lock = {"lock_id": "L", "loan_id": "N", "lock_ts": at(9, 0), "status": "locked", "original_upb": 1}
