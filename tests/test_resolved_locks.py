@@ -1,4 +1,4 @@
-"""Training rows: busy locks train like others, and dates don't multiply the work."""
+"""Training rows and grids: busy locks train like others, dates don't multiply the work, and a grid is fitted once."""
 
 import datetime as dt
 
@@ -24,3 +24,10 @@ def test_fit_dates_multiply_rows_only_after_the_joins(spark, sf0001):
     rows = pullthrough.pt_resolved_locks_multi(f.rate_locks, f.lock_status_history, f.funded_loans, DATES)
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.index("Generate explode") < plan.index("Join")
+
+
+def test_a_fitted_grid_no_longer_reads_the_feeds(spark, sf0001):
+    f = feeds(spark, sf0001)
+    inputs = f.rate_locks, f.lock_status_history, f.funded_loans
+    assert pullthrough.fit_grid(*inputs, DATES[1]).inputFiles() == []
+    assert pullthrough.fit_grids(*inputs, DATES).inputFiles() == []
