@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 
 
 class Periods:
-    """A contiguous run of periods: calendar days or fixed-minute prints."""
+    """A contiguous run of periods: calendar days or fixed-minute prints.
 
-    def __init__(self, start, end, minutes: int | None = None):
-        self.start, self.end, self.minutes = start, end, minutes
+    With ``times`` only these, which are some of the periods in ascending order, are looked at.
+    """
+
+    def __init__(self, start, end, minutes: int | None = None, times: list | None = None):
+        self.start, self.end, self.minutes, self.times = start, end, minutes, times
 
     @property
     def is_daily(self) -> bool:
@@ -36,11 +39,15 @@ class Periods:
         return c - F.expr(f"INTERVAL {self.minutes} MINUTES")
 
     def sequence(self, lo: Column, hi: Column) -> Column:
+        if self.times:
+            return F.filter(F.array(*map(self.lit, self.times)), lambda t: t.between(lo, hi))
         if self.is_daily:
             return F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))
         return F.sequence(lo, hi, F.expr(f"INTERVAL {self.minutes} MINUTES"))
 
     def values(self) -> list:
+        if self.times:
+            return list(self.times)
         out, v = [], self.start
         step = dt.timedelta(days=1) if self.is_daily else dt.timedelta(minutes=self.minutes)
         while v <= self.end:

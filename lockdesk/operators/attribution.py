@@ -25,15 +25,19 @@ def date_pairs(snapshots: DataFrame, period: str = "as_of_date") -> DataFrame:
     return d.withColumn("prev_date", F.lag(period).over(Window.orderBy(period)))
 
 
-def lock_transitions(snapshots: DataFrame, funded: DataFrame, period: str = "as_of_date") -> DataFrame:
+def lock_transitions(snapshots: DataFrame, funded: DataFrame, period: str = "as_of_date", seen: DataFrame | None = None) -> DataFrame:
     """Pair each lock on a snapshot date (or print) with the previous one and classify the move.
 
     ``snapshots`` carries the period column, lock_id, loan_id, status, channel, upb, pt,
     price_now_pts, borrower_buy_price and lock_net_price.  A lock seen only on the previous
     period is ``funded_out`` when its loan funded before the end of the current date (or by the
     current print), else ``fallout``.
+
+    With ``seen``, the periods that have rows, a row of ``snapshots`` holds from ``run_from`` to ``run_to``.  A lock
+    is then paired only where a row of it starts or has ended, as nothing changes in between.
     """
-    pairs = F.broadcast(date_pairs(snapshots, period))
+    first, last = (period, period) if seen is None else ("run_from", "run_to")
+    pairs = F.broadcast(date_pairs(snapshots if seen is None else seen, period))
     pt_used = F.when(F.col("status") == "funded", F.lit(1.0)).otherwise(F.col("pt").cast("double"))
 
     def side_of(suffix):
@@ -44,10 +48,10 @@ def lock_transitions(snapshots: DataFrame, funded: DataFrame, period: str = "as_
                 F.col("status").alias("s" + suffix), F.col("channel").alias("ch" + suffix),
                 F.col("loan_id").alias("loan" + suffix)]
 
-    cur = snapshots.select(period, "lock_id", *side_of("1"))
+    cur = snapshots.select(F.col(first).alias(period), "lock_id", *side_of("1"))
     nxt = pairs.where(F.col("prev_date").isNotNull()).select(F.col("prev_date").alias("_d"),
                                                              F.col(period).alias("_next"))
-    prev = (snapshots.join(nxt, F.col(period) == F.col("_d"))
+    prev = (snapshots.join(nxt, F.col(last) == F.col("_d"))
                      .select(F.col("_next").alias(period), "lock_id", *side_of("0")))
     j = cur.join(prev, [period, "lock_id"], "full_outer").join(pairs, period, "left")
     for s in ("0", "1"):
@@ -55,7 +59,7 @@ def lock_transitions(snapshots: DataFrame, funded: DataFrame, period: str = "as_
     fund = (funded.where(F.col("loan_id").isNotNull()).groupBy("loan_id")
                   .agg(F.min("fund_ts").alias("_fund_ts")))
     j = j.join(fund, F.coalesce(F.col("loan0"), F.col("loan1")) == F.col("loan_id"), "left")
-    if dict(snapshots.dtypes)[period] == "date":
+    if dict(pairs.dtypes)[period] == "date":
         funded_by = F.col("_fund_ts") < F.to_timestamp(F.date_add(period, 1))
     else:
         funded_by = F.col("_fund_ts") <= F.col(period)

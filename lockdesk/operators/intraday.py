@@ -287,20 +287,27 @@ def watch_prints(positions: DataFrame, marks_at_prints: DataFrame, printed: Data
                     triggers.alias("triggers"), prov.alias("provisional"))
 
 
-def print_attribution(books: DataFrame, funded: DataFrame, hedge_value: DataFrame, dirty_share: float = 0.10) -> DataFrame:
+def print_attribution(books: DataFrame, funded: DataFrame, hedge_value: DataFrame, dirty_share: float = 0.10,
+                      prints: Periods | None = None) -> DataFrame:
     """Waterfall since the last print and since start of day, per print.
 
     The bridge runs on per-lock books keyed by print.  The earliest book is the one at start of
     day: it opens the series and gets no row of its own.  ``hedge_value`` is what hedges have earned by each
     print; its change is the print's hedge P&L, and net P&L is that and the book's.  A print is dirty when the residual
     (excluding loans that funded out, a known non-market move) exceeds ``dirty_share`` of the
-    absolute change.
+    absolute change.  With ``prints``, the books have one row for each state of a lock.
     """
-    snaps = books.select("print_ts", "lock_id", "loan_id", "status", "channel", "upb", "pt", "price_now_pts",
+    when = ["run_from", "run_to"] if prints else ["print_ts"]
+    snaps = books.select(*when, "lock_id", "loan_id", "status", "channel", "upb", "pt", "price_now_pts",
                          "borrower_buy_price", "lock_net_price")
-    bridge = lock_bridge(lock_transitions(snaps, funded, "print_ts"), "print_ts")
+    # A day has a few hundred runs, so their prints are quickly listed.
+    seen = snaps.select(*when).distinct().select(
+        F.explode(prints.sequence(F.col("run_from"), F.col("run_to"))).alias("print_ts")).distinct() if prints else None
+    bridge = lock_bridge(lock_transitions(snaps, funded, "print_ts", seen), "print_ts")
     cols = ["d_econ", *COMPONENTS, "pnl_residual", "residual_funded_out"]
     p = bridge.groupBy("print_ts").agg(*[F.sum(c).alias(c) for c in cols])
+    if prints:  # prints at which no lock changed
+        p = seen.join(p, "print_ts", "left").na.fill(0.0, cols)
     first = p.agg(F.min("print_ts").alias("_first"))
     value = F.coalesce("hedge_value_usd", F.lit(0.0))
     p = (p.join(hedge_value, "print_ts", "left")

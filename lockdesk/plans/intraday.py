@@ -149,31 +149,30 @@ def watch_prints(spark: SparkSession, base: str, day=AS_OF) -> DataFrame:
                                  _printed_events(f, start_of_day(day)))
 
 
-def books_from_start_of_day(f: Feeds, day, through_midnight: bool = False) -> DataFrame:
-    """The book at midnight and at each print of the day, scored on last night's grid and stored once.
+def times_from_start_of_day(day, through_midnight: bool = False) -> Periods:
+    """Midnight and each print of the day; ``through_midnight`` adds the end of the day, so the series covers all of it."""
+    ends = [start_of_day(as_date(day) + dt.timedelta(days=1))] if through_midnight else []
+    times = [start_of_day(day), *print_periods(day).values(), *ends]
+    return Periods(times[0], times[-1], DEFAULTS.print_minutes, times)
 
-    ``through_midnight`` adds the book at the end of the day, so the series covers the whole day.
-    """
-    d = as_date(day)
-    grid = grid_at(f, d - dt.timedelta(days=1))
-    edges = [start_of_day(d)] + ([start_of_day(d + dt.timedelta(days=1))] if through_midnight else [])
-    books = intraday.print_books(f.rate_locks, f.lock_status_history, grid, print_periods(d))
-    for t in edges:
-        books = books.unionByName(intraday.print_books(f.rate_locks, f.lock_status_history, grid,
-                                                       Periods(t, t, DEFAULTS.print_minutes)))
-    return materialize(books)
 
+def books_from_start_of_day(f: Feeds, times: Periods, grid: DataFrame) -> DataFrame:
+    """The book at ``times``, scored on last night's grid and stored once, with one row for each state of a lock."""
+    return materialize(intraday.print_books(f.rate_locks, f.lock_status_history, grid, times, as_runs=True).select(
+        "run_from", "run_to", "lock_id", "loan_id", "status", "channel", "coupon_bucket", "upb", "pt", "price_now_pts", "borrower_buy_price",
+        "lock_net_price", "pt_weighted_upb", "econ_usd", "pipeline_mtm_usd", "pipeline_dv01_usd"))
 
-def hedge_value(f: Feeds, day, through_midnight: bool = False) -> DataFrame:
-    """What hedges have earned at start of day and at each print of it."""
-    ends = [start_of_day(as_date(day) + dt.timedelta(days=1))] if through_midnight else []
-    return intraday.hedge_value_at_prints(f.hedge_trades, f.tba_marks, [start_of_day(day), *print_periods(day).values(), *ends])
+
+def attribution_at(f: Feeds, books: DataFrame, times: Periods) -> DataFrame:
+    """The waterfall of the book and of what hedges have earned, at each of ``times`` but the first."""
+    earned = intraday.hedge_value_at_prints(f.hedge_trades, f.tba_marks, times.values())
+    return intraday.print_attribution(books, f.funded_loans, earned, prints=times)
 
 
 def print_attribution(spark: SparkSession, base: str, day=AS_OF) -> DataFrame:
     """Waterfall of book and hedge per print, since the last print and since start of day."""
-    f = feeds(spark, base)
-    return intraday.print_attribution(books_from_start_of_day(f, day), f.funded_loans, hedge_value(f, day))
+    f, times = feeds(spark, base), times_from_start_of_day(day)
+    return attribution_at(f, books_from_start_of_day(f, times, grid_at(f, as_date(day) - dt.timedelta(days=1))), times)
 
 
 def decision_records(spark: SparkSession, base: str, day=AS_OF, store_root: str | None = None) -> DataFrame:
@@ -182,33 +181,38 @@ def decision_records(spark: SparkSession, base: str, day=AS_OF, store_root: str
     With ``store_root``, the verdict on the day before is read from there if ``reconcile_intraday`` has stored it.
     """
     f = feeds(spark, base)
-    pr = print_periods(day)
-    books = books_from_start_of_day(f, day)
+    pr, times = print_periods(day), times_from_start_of_day(day)
+    before = as_date(day) - dt.timedelta(days=1)
+    grid = grid_at(f, before)
+    books = books_from_start_of_day(f, times, grid)
     hedge = intraday.hedge_at_prints(f.hedge_trades, f.tba_marks, pr)
-    pos = materialize(intraday.position_prints(books.where(F.col("print_ts") >= pr.lit(pr.start)), hedge))
+    pipeline = intraday.pipeline_from_runs(books, times).where(F.col("print_ts") >= pr.lit(pr.start))
+    pos = materialize(intraday.with_hedge(pipeline, hedge))
     watch = intraday.watch_prints(pos, intraday.intraday_marks(f.tba_marks, pr), _printed_events(f, start_of_day(day)))
-    before = as_date(day) - dt.timedelta(days=1)
     verdict = stored_reconciliation(spark, store_root, before) if store_root else None
-    blocked = (verdict or reconcile_intraday(spark, base, before, store_root=store_root).first()).proposals_blocked
+    blocked = (verdict or reconcile_intraday(spark, base, before, store_root=store_root, grid=grid).first()).proposals_blocked
     proposals = intraday.propose_rebalance(pos, keys=("print_ts", "coupon_bucket"))
-    attribution = intraday.print_attribution(books, f.funded_loans, hedge_value(f, day))
+    attribution = attribution_at(f, books, times)
     return intraday.decision_records(watch, attribution, proposals, pos, start_of_day(day), blocked)
 
 
 def reconcile_intraday(spark: SparkSession, base: str, day=AS_OF, tolerance_usd: float = 1.0,
-                       tolerance_share: float = 0.001, store_root: str | None = None) -> DataFrame:
+                       tolerance_share: float = 0.001, store_root: str | None = None, grid: DataFrame | None = None) -> DataFrame:
     """The print attribution of a day, taken on to midnight, against the daily waterfall.
 
-    With ``store_root``, the day's verdict is kept there, in place of an earlier one.
+    With ``store_root``, the day's verdict is kept there, in place of an earlier one.  ``grid`` is the grid
+    fitted on the day, if that is at hand.
     """
+    from .nightly import SNAPSHOT_COLUMNS
     from .pnl import daily_attribution_from
     f = feeds(spark, base)
     d = as_date(day)
     both = Periods(d - dt.timedelta(days=1), d)
-    daily = daily_attribution_from(f, run_snapshots(f, d, 1), both)
-    same_grid = daily_attribution_from(f, materialize(snapshots(f, both, grid_at(f, both.start))), both)
-    prints = intraday.print_attribution(books_from_start_of_day(f, d, through_midnight=True), f.funded_loans,
-                                        hedge_value(f, d, through_midnight=True))
+    night_before = grid_at(f, both.start)
+    daily, same_grid = (daily_attribution_from(f, materialize(snapshots(f, both, g).select(*SNAPSHOT_COLUMNS)), both)
+                        for g in (grid if grid else grid_at(f, d), night_before))
+    times = times_from_start_of_day(d, through_midnight=True)
+    prints = attribution_at(f, books_from_start_of_day(f, times, night_before), times)
     verdict = intraday.reconcile_intraday(prints, daily, same_grid, d, tolerance_usd, tolerance_share)
     if not store_root:
         return verdict

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pandas
 import pytest
 
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from lockdesk.operators import intraday as ops
 from lockdesk.operators.attribution import COMPONENTS
 from lockdesk.operators.book import lock_states
 from lockdesk.plans import intraday
-from lockdesk.plans.common import feeds
+from lockdesk.plans.common import feeds, grid_at
 from lockdesk.sources.schemas import schema
 from lockdesk.sources.store import fresh_root
 
@@ -124,3 +125,15 @@ def test_hedges_earn_in_marks_and_in_cash(spark):
     got = ops.hedge_value_at_prints(trades, marks, [at(0), at(14), at(16)]).orderBy("print_ts").collect()
     # At midnight both sold lots are up a point; by 14:00 one has two points, the other half a point in cash; the bought one loses.
     assert [r.hedge_value_usd for r in got] == [20_000, 25_000, 25_000 - 20_000]
+
+
+def test_waterfall_of_states_equals_that_of_every_print(spark, sf0001):
+    f, day = feeds(spark, sf0001), DAY
+    grid, times = grid_at(f, day - dt.timedelta(days=1)), intraday.times_from_start_of_day(day, through_midnight=True)
+    states = intraday.books_from_start_of_day(f, times, grid)
+    every = ops.print_books(f.rate_locks, f.lock_status_history, grid, times)
+    assert states.count() * 5 < every.count()
+    earned = ops.hedge_value_at_prints(f.hedge_trades, f.tba_marks, times.values())
+    got, want = (ops.print_attribution(b, f.funded_loans, earned, prints=p).orderBy("print_ts").toPandas() for b, p in ((states, times), (every, None)))
+    assert len(got) == len(times.values()) - 1
+    pandas.testing.assert_frame_equal(got, want, atol=1e-6)
