@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lockdesk.operators import pullthrough
 from lockdesk.plans.common import feeds
+from lockdesk.sources.schemas import schema
 
 DATES = [dt.date(2026, 6, 1), dt.date(2026, 9, 7)]
 
@@ -31,3 +32,13 @@ def test_a_fitted_grid_no_longer_reads_the_feeds(spark, sf0001):
     inputs = f.rate_locks, f.lock_status_history, f.funded_loans
     assert pullthrough.fit_grid(*inputs, DATES[1]).inputFiles() == []
     assert pullthrough.fit_grids(*inputs, DATES).inputFiles() == []
+
+
+def test_locks_without_open_rows_train_as_locked(spark):
+    at = lambda d: dt.datetime(2026, 8, d, tzinfo=dt.timezone.utc)
+    locks = spark.createDataFrame([{"lock_id": i, "lock_ts": at(1), "expire_ts": at(20), "status": "expired"} for i in "abc"], schema("rate_locks"))
+    history = [{"lock_id": i, "status_ts": at(d), "status": s, "days_to_expire": 3} for i, d, s in (("a", 5, " CTC"), ("b", 5, "odd"), ("b", 21, "locked"))]
+    funded = spark.createDataFrame([], schema("funded_loans"))
+    for rows, first in ((history, ("a", "ctc", 3)), ([], ("a", "locked", 15))):
+        got = pullthrough.pt_resolved_locks(locks, spark.createDataFrame(rows, schema("lock_status_history")), funded, DATES[1])
+        assert sorted(map(tuple, got.select("lock_id", "status", "days_to_expire").collect())) == [first, ("b", "locked", 15), ("c", "locked", 15)]
