@@ -11,6 +11,7 @@ import hashlib
 import os
 import re
 from functools import cached_property
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
@@ -73,24 +74,42 @@ class TokenPairs:
         """(tokens of the first, tokens of the second, groups, links) of each word; None if a tokenizer alters its text."""
         first = [x.ids for x in self.byte_level.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
         second = self.pieces.encode(words, num_threads=1)  # which puts a space before each by itself
-        return [self.align((" " + w).encode(), a, b) for w, a, b in zip(words, first, second)]
-
-    def align(self, text: bytes, a: list[int], b: list[int]) -> tuple[int, int, str, bytes] | None:
-        left, right = [self.written[0][i] for i in a], [self.written[1][i] for i in b]
-        if b"".join(left) != text or b"".join(right) != text:
-            return None
-        groups, links, i, j = [], [], 0, 0
-        while i < len(a):
-            begin, ahead = (i, j), len(left[i]) - len(right[j])
-            i, j = i + 1, j + 1
-            while ahead:
-                if ahead < 0:
-                    ahead, i = ahead + len(left[i]), i + 1
-                else:
-                    ahead, j = ahead - len(right[j]), j + 1
-            groups.append(f"{','.join(map(str, a[begin[0]:i]))}|{','.join(map(str, b[begin[1]:j]))}")
-            links.append(a[i - 1] * len(self.written[1]) + b[j - 1])
-        return len(a), len(b), ";".join(groups), np.array(links, self.link_type).tobytes()
+        left, right = self.written
+        kept = [b"".join([left[i] for i in a]) == (" " + w).encode() == b"".join([right[i] for i in b])
+                for w, a, b in zip(words, first, second)]
+        aligned = iter(self.align(list(compress(first, kept)), list(compress(second, kept))))
+        return [next(aligned) if k else None for k in kept]
+
+    @cached_property
+    def marked(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For both vocabularies, each id's number of bytes, and how it is written inside and at the end of a group."""
+        table = lambda n, mark: np.array([f"{i}{mark}" for i in range(n)], object)
+        return [(np.fromiter(map(len, tokens), np.int64), table(len(tokens), ","), table(len(tokens), end))
+                for tokens, end in zip(self.written, "|;")]
+
+    def align(self, first: list[list[int]], second: list[list[int]]) -> list[tuple[int, int, str, bytes]]:
+        """The alignment of many words at once, whose tokens of either vocabulary spell the same bytes."""
+        if not first:
+            return []
+        ids = [np.fromiter(chain.from_iterable(x), np.int64) for x in (first, second)]
+        count = [np.fromiter(map(len, x), np.int64, len(x)) for x in (first, second)]
+        ends = [np.cumsum(size[own]) for own, (size, _, _) in zip(ids, self.marked)]
+        cuts = np.intersect1d(*ends, assume_unique=True)  # where groups end
+        last = [np.searchsorted(x, cuts) for x in ends]
+        links = (ids[0][last[0]] * len(self.written[1]) + ids[1][last[1]]).astype(self.link_type).tobytes()
+
+        # A group's tokens of the first vocabulary are written before those of the second.
+        text = np.empty(len(ids[0]) + len(ids[1]), object)
+        before = np.append(0, last[1][:-1] + 1), last[0] + 1
+        for own, end, at_end, other, (_, inside, closing) in zip(ids, ends, last, before, self.marked):
+            written = inside[own]
+            written[at_end] = closing[own[at_end]]
+            text[np.arange(len(own)) + other[np.searchsorted(cuts, end)]] = written
+        text = text.tolist()
+        upto = np.cumsum(count[0] + count[1]).tolist()
+        linked = (np.searchsorted(cuts, ends[0][np.cumsum(count[0]) - 1], "right") * self.link_type.itemsize).tolist()
+        return [(a, b, "".join(text[i:j])[:-1], links[k:m]) for a, b, i, j, k, m in zip(
+            *(x.tolist() for x in count), [0, *upto], upto, [0, *linked], linked)]
 
 
 def split_words(text: str) -> list[str]:

@@ -73,3 +73,13 @@ def test_frequent_keys_are_joined_like_others(spark):
     for often in (1, 22, 100):
         found = alignment.join_copies(rows, texts, "k", often)
         assert sorted((r.id, r.v) for r in found.collect()) == [(i, "x" if i % 2 else "y" if i % 5 else None) for i in range(50)]
+
+
+def test_words_are_aligned_together_as_each_alone(files):
+    pairs = alignment.TokenPairs(*files)
+    words = ["plain", "naïve", "▁", "x" * 70, "日本語", "a1b2", "plain"]
+    assert [k for k, found in enumerate(pairs(words)) if found is None] == [2]  # the sign for a space isn't kept
+    assert pairs(words) == [pairs([w])[0] for w in words]
+    words.remove("▁")
+    first = [pairs.byte_level.encode(" " + w, add_special_tokens=False).ids for w in words]
+    assert pairs.align(first, pairs.pieces.encode(words)) == pairs(words)
