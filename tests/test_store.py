@@ -81,3 +81,12 @@ def test_first_batch_without_rows(spark):
 
 def test_inputs_are_found_by_uri(spark, sf0001):
     nightly.require_inputs(spark, f"file://{sf0001}")
+
+
+def test_rows_are_sorted_by_partition_neither_when_staged_nor_when_stored(spark):
+    store = Store(spark, tempfile.mkdtemp(dir=work_dir(spark)))
+    days = [dt.date(2026, 9, d) for d in (1, 2, 3)]
+    rows = spark.createDataFrame([(d, i) for i in range(3) for d in days], "as_of_date date, v int").coalesce(1)
+    staged = store.replace_partitions("t", rows, "as_of_date", days)
+    assert not any("as_of_date=" in name for name in staged.inputFiles())
+    assert _rows(store.read("t").select("as_of_date", "v")) == _rows(rows)
