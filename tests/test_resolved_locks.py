@@ -42,3 +42,9 @@ def test_locks_without_open_rows_train_as_locked(spark):
     for rows, first in ((history, ("a", "ctc", 3)), ([], ("a", "locked", 15))):
         got = pullthrough.pt_resolved_locks(locks, spark.createDataFrame(rows, schema("lock_status_history")), funded, DATES[1])
         assert sorted(map(tuple, got.select("lock_id", "status", "days_to_expire").collect())) == [first, ("b", "locked", 15), ("c", "locked", 15)]
+
+
+def test_history_is_dealt_to_all_shuffle_partitions(spark, sf0001):
+    f = feeds(spark, sf0001)
+    rows = pullthrough.pt_resolved_locks(f.rate_locks, f.lock_status_history, f.funded_loans, DATES[1])
+    assert "REPARTITION_BY_NUM" in rows._jdf.queryExecution().executedPlan().toString()
