@@ -40,25 +40,30 @@ def lock_transitions(snapshots: DataFrame, funded: DataFrame, period: str = "as_
     pairs = F.broadcast(date_pairs(snapshots if seen is None else seen, period))
     pt_used = F.when(F.col("status") == "funded", F.lit(1.0)).otherwise(F.col("pt").cast("double"))
 
-    def side_of(suffix):
-        return [F.col("upb").cast("double").alias("u" + suffix), pt_used.alias("p" + suffix),
-                F.col("price_now_pts").cast("double").alias("x" + suffix),
-                F.col("borrower_buy_price").cast("double").alias("b" + suffix),
-                F.col("lock_net_price").cast("double").alias("l" + suffix),
-                F.col("status").alias("s" + suffix), F.col("channel").alias("ch" + suffix),
-                F.col("loan_id").alias("loan" + suffix)]
-
-    cur = snapshots.select(F.col(first).alias(period), "lock_id", *side_of("1"))
-    nxt = pairs.where(F.col("prev_date").isNotNull()).select(F.col("prev_date").alias("_d"),
-                                                             F.col(period).alias("_next"))
-    prev = (snapshots.join(nxt, F.col(last) == F.col("_d"))
-                     .select(F.col("_next").alias(period), "lock_id", *side_of("0")))
-    j = cur.join(prev, [period, "lock_id"], "full_outer").join(pairs, period, "left")
-    for s in ("0", "1"):
-        j = j.withColumn("econ" + s, F.col("u" + s) * F.col("p" + s) * (F.col("x" + s) - F.col("b" + s)) / 100.0)
+    side = F.struct(F.col("upb").cast("double").alias("u"), pt_used.alias("p"), F.col("price_now_pts").cast("double").alias("x"),
+                    F.col("borrower_buy_price").cast("double").alias("b"), F.col("lock_net_price").cast("double").alias("l"),
+                    F.col("status").alias("s"), F.col("channel").alias("ch"), F.col("loan_id").alias("loan"))
+    # A lock's rows are looked at in order: dealt by lock they meet once, where a join would shuffle both of its sides.
+    by_time = Window.partitionBy("lock_id").orderBy("_at")
+    own = (snapshots.select(F.col(first).alias("_at"), F.col(last).alias("_until"), "lock_id", side.alias("_own"))
+                    .withColumn("_before", F.lag(F.struct("_until", "_own")).over(by_time))
+                    .withColumn("_after", F.lead("_at").over(by_time)))
+    sides = lambda old, new: [F.col(f"{v}.{c}").alias(c + n) if v else F.lit(None).cast(t).alias(c + n)
+                              for v, n in ((old, "0"), (new, "1")) for c, t in own.select("_own.*").dtypes]
+    cur = (own.join(pairs.withColumnRenamed(period, "_at"), "_at", "left")
+              .withColumn("_old", F.when(F.col("_before._until") == F.col("prev_date"), F.col("_before._own")))
+              .select(F.col("_at").alias(period), "prev_date", "lock_id", *sides("_old", "_own"),
+                      F.lit(None).cast("timestamp").alias("_fund_ts")))
+    nxt = pairs.where(F.col("prev_date").isNotNull()).select(F.col("prev_date").alias("_until"), F.col(period).alias("_next"))
     fund = (funded.where(F.col("loan_id").isNotNull()).groupBy("loan_id")
                   .agg(F.min("fund_ts").alias("_fund_ts")))
-    j = j.join(fund, F.coalesce(F.col("loan0"), F.col("loan1")) == F.col("loan_id"), "left")
+    # Only locks that are gone on the next date are looked up among the fundings.
+    gone = (own.join(nxt, "_until").where(~F.col("_after").eqNullSafe(F.col("_next")))
+               .select(F.col("_next").alias(period), F.col("_until").alias("prev_date"), "lock_id", *sides("_own", None))
+               .join(fund, F.col("loan0") == F.col("loan_id"), "left").drop("loan_id"))
+    j = cur.unionByName(gone)
+    for s in ("0", "1"):
+        j = j.withColumn("econ" + s, F.col("u" + s) * F.col("p" + s) * (F.col("x" + s) - F.col("b" + s)) / 100.0)
     if dict(pairs.dtypes)[period] == "date":
         funded_by = F.col("_fund_ts") < F.to_timestamp(F.date_add(period, 1))
     else:
