@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from ..functions.asof import Periods
 from ..functions.codes import OPEN_STATUSES
 from ..functions.timeutil import as_date, as_ts
-from ..operators import book, events, intraday, position, reports, sale
+from ..operators import book, events, intraday, position, pullthrough, reports, sale
 from ..settings import DEFAULTS
 from ..sources.store import Store, materialize
 from ..sources.tables import Feeds
-from .common import AS_OF, MORNING_DAY, feeds, grid_at, last_run, run_position_by_coupon, run_snapshots, snapshots
+from .common import AS_OF, MORNING_DAY, feeds, grid_at, last_run, run_position_by_coupon, run_snapshots
 
 FIRST_PRINT = dt.time(13, 30)
 LAST_PRINT = dt.time(20, 0)
@@ -208,9 +208,16 @@ def reconcile_intraday(spark: SparkSession, base: str, day=AS_OF, tolerance_usd:
     f = feeds(spark, base)
     d = as_date(day)
     both = Periods(d - dt.timedelta(days=1), d)
-    night_before = grid_at(f, both.start)
-    daily, same_grid = (daily_attribution_from(f, materialize(snapshots(f, both, g).select(*SNAPSHOT_COLUMNS)), both)
-                        for g in (grid if grid else grid_at(f, d), night_before))
+    # Both grids are fitted, and both days scored on each, in one pass over the status history.
+    if grid:
+        grids = grid_at(f, both.start).unionByName(grid)
+    else:
+        grids = materialize(pullthrough.fit_grids(f.rate_locks, f.lock_status_history, f.funded_loans, both.values()))
+    each = spark.createDataFrame([(day, g) for day in both.values() for g in both.values()], "as_of_date date, grid_as_of_date date")
+    books = materialize(book.lock_risk_on_periods(f.rate_locks, f.lock_status_history, f.tba_marks, grids, both, grid_for_date=F.broadcast(each))
+                        .select(*SNAPSHOT_COLUMNS, "grid_as_of_date"))
+    daily, same_grid = (daily_attribution_from(f, books.where(F.col("grid_as_of_date") == F.lit(g)), both) for g in (d, both.start))
+    night_before = grids.where(F.col("as_of_date") == F.lit(both.start))
     times = times_from_start_of_day(d, through_midnight=True)
     prints = attribution_at(f, books_from_start_of_day(f, times, night_before), times)
     verdict = intraday.reconcile_intraday(prints, daily, same_grid, d, tolerance_usd, tolerance_share)

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lockdesk.functions.asof import Periods
-from lockdesk.operators import intraday as ops
-from lockdesk.operators.attribution import COMPONENTS
+from lockdesk.operators import intraday as ops, pullthrough
+from lockdesk.operators.attribution import COMPONENTS, lock_transitions
 from lockdesk.operators.book import lock_states
 from lockdesk.plans import intraday
 from lockdesk.plans.common import feeds, grid_at
@@ -137,3 +137,21 @@ def test_waterfall_of_states_equals_that_of_every_print(spark, sf0001):
     got, want = (ops.print_attribution(b, f.funded_loans, earned, prints=p).orderBy("print_ts").toPandas() for b, p in ((states, times), (every, None)))
     assert len(got) == len(times.values()) - 1
     pandas.testing.assert_frame_equal(got, want, atol=1e-6)
+
+
+def test_reconciliation_fits_both_grids_in_one_pass(spark, sf0001, monkeypatch):
+    fitted, fit = [], pullthrough.pt_resolved_locks_multi
+    monkeypatch.setattr(pullthrough, "pt_resolved_locks_multi", lambda *a: fitted.append(a[3]) or fit(*a))
+    intraday.reconcile_intraday(spark, sf0001)
+    assert fitted == [[DAY - dt.timedelta(days=1), DAY]]
+
+
+def test_snapshots_are_paired_without_a_shuffle_by_date(spark):
+    snaps = spark.createDataFrame(
+        [(dt.date(2026, 9, d), i, i, "locked", "retail", 100.0, 0.5, 101.0, 99.0, 100.0) for i, d in (("a", 1), ("a", 2), ("b", 1), ("c", 2))],
+        "as_of_date date, lock_id string, loan_id string, status string, channel string, upb double, pt double, price_now_pts double, "
+        "borrower_buy_price double, lock_net_price double").repartition(4, "lock_id").persist()
+    moves = lock_transitions(snaps, spark.createDataFrame([], schema("funded_loans")))
+    assert "Exchange hashpartitioning(as_of_date" not in moves._jdf.queryExecution().executedPlan().toString()
+    second = moves.where(F.col("as_of_date") == dt.date(2026, 9, 2)).select("lock_id", "transition_class").collect()
+    assert sorted(map(tuple, second)) == [("a", "lock_continuing"), ("b", "fallout"), ("c", "new_lock")]
