@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import regex
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..plans.common import materialize
@@ -203,16 +203,18 @@ class WordIds:
         return [next(merged) if ids is None else ids.tobytes() for ids in found]
 
 
-def frequent_words(docs: DataFrame, most: int, sample_docs: int = 10_000) -> list[str]:
-    """The ``most`` most frequent words, of up to 40 characters, of about ``sample_docs`` documents that a hash picks.
+def frequent_words(docs: DataFrame, most: int) -> list[str]:
+    """The most frequent words, of up to 40 characters, of all documents: at most ``most``, each there more than once.
 
-    They are written before they are collected, so that the driver gets no more rows than these.
+    How many words there are of each frequency tells how frequent a word must be, so no task ranks the words.
+    Those as frequent as the first that doesn't fit stay out.
     """
-    thin = max(1, docs.count() // sample_docs)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(9)), F.lit(thin)) == 0)
-    words = sample.select(F.explode(F.split("text", " ")).alias("word")).where("length(word) between 1 and 40")
-    counts = words.groupBy("word").count()
-    return [r.word for r in materialize(counts.orderBy(F.desc("count"), "word").limit(most)).collect()]
+    words = docs.select(F.explode(F.split("text", " ")).alias("word")).where("length(word) between 1 and 40")
+    counts = materialize(words.groupBy("word").count().where("count > 1"))
+    # One row per frequency, of which even a large corpus has few.
+    sizes = counts.groupBy("count").agg(F.count(F.lit(1)).alias("n"))
+    fits = sizes.withColumn("n", F.sum("n").over(Window.orderBy(F.desc("count")))).where(F.col("n") <= most)
+    return [r.word for r in counts.join(F.broadcast(fits), "count").select("word").collect()]
 
 
 def build_lexicon(docs: DataFrame, tokenizer_file: str, most: int = 150_000) -> str:

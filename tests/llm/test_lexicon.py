@@ -45,6 +45,13 @@ def test_transducer_holds_exactly_its_entries():
     assert len(table.final) < len({w[:i] for w in words for i in range(8)})  # suffixes are shared
 
 
+def test_frequent_words_are_counted_in_all_documents(texts):
+    # One word in every tenth document, another in each of the last few, and words that stand once.
+    docs = texts(*[f"once{i}" + " tenth" * (i % 10 == 0) + " late late" * (i >= 29_990) for i in range(30_000)])
+    assert set(lexicon.frequent_words(docs, 2)) == {"tenth", "late"}
+    assert lexicon.frequent_words(docs, 1) == ["tenth"]
+
+
 def test_no_rows(texts):
     docs = texts("a").limit(0)
     assert lexicon.encode(docs, FILE, lexicon.build_lexicon(docs, FILE)).count() == 0
