@@ -204,17 +204,19 @@ class WordIds:
 
 
 def frequent_words(docs: DataFrame, most: int) -> list[str]:
-    """The most frequent words, of up to 40 characters, of all documents: at most ``most``, each there more than once.
+    """About the ``most`` most frequent words, of up to 40 characters, of all documents; each is there more than once.
 
-    How many words there are of each frequency tells how frequent a word must be, so no task ranks the words.
-    Those as frequent as the first that doesn't fit stay out.
+    How many words there are of each frequency tells how frequent a word must be, so no task ranks the words.  Of
+    the last frequency, a hash picks about as many as still fit.
     """
     words = docs.select(F.explode(F.split("text", " ")).alias("word")).where("length(word) between 1 and 40")
     counts = materialize(words.groupBy("word").count().where("count > 1"))
     # One row per frequency, of which even a large corpus has few.
     sizes = counts.groupBy("count").agg(F.count(F.lit(1)).alias("n"))
-    fits = sizes.withColumn("n", F.sum("n").over(Window.orderBy(F.desc("count")))).where(F.col("n") <= most)
-    return [r.word for r in counts.join(F.broadcast(fits), "count").select("word").collect()]
+    more = F.sum("n").over(Window.orderBy(F.desc("count"))) - F.col("n")
+    fits = sizes.withColumn("room", F.lit(most) - more).where("room > 0")
+    chosen = counts.join(F.broadcast(fits), "count").where(F.pmod(F.xxhash64("word"), F.col("n")) < F.col("room"))
+    return [r.word for r in chosen.select("word").collect()]
 
 
 def build_lexicon(docs: DataFrame, tokenizer_file: str, most: int = 150_000) -> str:
