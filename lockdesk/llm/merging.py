@@ -11,7 +11,7 @@ EMPTY = -1
 SLOT_BITS = 18  # some five slots for each merge of a usual vocabulary
 # Latin letters, then ASCII punctuation: splits into these two tokens under the usual patterns.  The dotted
 # capital I is left out, as its lower case is two characters.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-/:-@\[-`{-~]*)")
+PLAIN = re.compile(r"(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ɏ]+)(?P<marks>[!-/:-@\[-`{-~]*)")
 
 
 def byte_letters() -> list[str]:

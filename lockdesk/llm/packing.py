@@ -13,6 +13,8 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from .merging import PLAIN, Merger
 from .words import WordMemo, text_blocks
 
 
+BLOCK_CHARS = 4_000_000  # the more text at once, the fewer words are looked up again
+
+
 class WordTokens:
     """Ids of white-space separated words, for a tokenizer that lower-cases, treats each word by itself and
     drops white space.  Words of Latin letters are merged together, any other goes through the library.
@@ -51,32 +56,68 @@ class WordTokens:
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
     def __call__(self, words: list[bytes]) -> list[bytes]:
-        texts = [w.decode() for w in words]
-        plain = list(map(PLAIN.fullmatch, texts))
-        marks = list({m[2] for m in plain if m})
-        marks = dict(zip(marks, self.by_library(marks)))
-        letters = iter(self.merger.merge([m[1].lower().encode() for m in plain if m]))
-        others = iter(self.by_library([t for t, m in zip(texts, plain) if not m]))
-        return [next(letters) + marks[m[2]] if m else next(others) for m in plain]
+        texts = pa.array(words, pa.string())
+        letters, marks = split_plain(texts)
+        others = iter(self.by_library(texts.filter(letters.is_null()).to_pylist()))
+        merged = iter(self.merger.merge(as_list(letters.drop_null())))
+        ends = pc.unique(marks.drop_null()).to_pylist()
+        ends = dict(zip([e.encode() for e in ends], self.by_library(ends)))
+        return [next(others) if m is None else next(merged) + ends[m] for m in as_list(marks)]
+
+
+def split_plain(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Letters in lower case and the punctuation after them, or nulls where a word has anything else."""
+    found = pc.extract_regex(words, f"^{PLAIN.pattern}$")
+    return pc.utf8_lower(pc.struct_field(found, "letters")), pc.struct_field(found, "marks")
+
+
+def as_list(texts: pa.Array) -> list[bytes]:
+    return texts.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+
+
+def runs(values: np.ndarray, lengths: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs numbered ``at``, joined, and how long each is; ``values`` has a run of each of the ``lengths``."""
+    n = lengths[at]
+    shift = (np.cumsum(lengths) - lengths)[at] - (np.cumsum(n) - n)
+    return values[np.repeat(shift, n) + np.arange(n.sum())], n
+
+
+def word_memo(tokenizer_file: str) -> WordMemo:
+    return WordMemo(WordTokens(tokenizer_file), limit=400_000)
+
+
+def text_ids(texts: pd.Series, known: WordMemo, end_id: int) -> list[np.ndarray]:
+    """The ids of each text, with ``end_id`` after them.
+
+    ``known`` is what ``word_memo`` returns.  It is asked once for each different word, and for letters and the
+    punctuation after them apart, as both come back in many words.
+    """
+    words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+    coded = words.flatten().dictionary_encode()
+    letters, marks = split_plain(coded.dictionary)
+    parts = pa.concat_arrays([pc.coalesce(letters, coded.dictionary), marks.fill_null("")]).dictionary_encode()
+    names = as_list(parts.dictionary)
+    known.learn(names)
+    found = list(map(known.__getitem__, names))
+    ids, n = np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
+    ids, n = runs(ids, n, parts.indices.to_numpy().reshape(2, -1).T.ravel())  # of each different word
+    ids, n = runs(ids, n.reshape(-1, 2).sum(axis=1), coded.indices.to_numpy())  # of each word in its place
+    ends = np.append(0, np.cumsum(n))[words.offsets.to_numpy()[1:]]
+    ids, ends = np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
+    return [ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, keep_ids: bool = False) -> DataFrame:
     """The documents' tokens, each document ended by ``end_id`` and cut only where it exceeds ``capacity``."""
-    memo = docs.sparkSession.sparkContext.broadcast(WordMemo(WordTokens(tokenizer_file)))
-    end = np.array([end_id], dtype="<u4").tobytes()
+    memo = docs.sparkSession.sparkContext.broadcast(word_memo(tokenizer_file))
 
     def compute(frames):
-        known = memo.value
-        for part in text_blocks(frames):
-            words = [t.encode().split() for t in part["text"]]
-            known.learn(set().union(*words))
+        for part in text_blocks(frames, BLOCK_CHARS):
             rows = []
-            for doc, own in zip(part["doc_id"], words):
-                ids = b"".join(map(known.__getitem__, own)) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    cut = ids[at:at + 4 * capacity]
-                    rows.append((doc, piece, at // 4, len(cut) // 4, zlib.crc32(cut))
-                                + ((np.frombuffer(cut, "<u4").astype("i4"),) if keep_ids else ()))
+            for doc, ids in zip(part["doc_id"], text_ids(part["text"], memo.value, end_id)):
+                for piece, at in enumerate(range(0, len(ids), capacity)):
+                    cut = ids[at:at + capacity]
+                    rows.append((doc, piece, at, len(cut), zlib.crc32(cut)) + ((cut.astype("i4"),) if keep_ids else ()))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids)
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.store import fresh_root, remove_folder
-from .packing import WordTokens
-from .words import WordMemo, text_blocks
+from .packing import BLOCK_CHARS, text_ids, word_memo
+from .words import text_blocks
 
 BITS = 20  # frequencies add up to 2**20, so there can be a million different ids
 LANES = 1024
@@ -86,17 +86,14 @@ def shares(counts: np.ndarray) -> np.ndarray:
 
 def token_ids(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """(doc_id, ids binary) of every whole text, with ``end_id`` after it; a null text has only that."""
-    memo = docs.sparkSession.sparkContext.broadcast(WordMemo(WordTokens(tokenizer_file)))
-    end = np.array([end_id], dtype="<u4").tobytes()
+    memo = docs.sparkSession.sparkContext.broadcast(word_memo(tokenizer_file))
 
     def compute(frames):
-        known, part, words, ids = memo.value, None, None, None
-        for part in text_blocks(frames):
-            words = [t.encode().split() for t in part["text"]]
-            known.learn(set().union(*words))
-            ids = [np.frombuffer(b"".join(map(known.__getitem__, own)) + end, "<u4") for own in words]
+        part = ids = None
+        for part in text_blocks(frames, BLOCK_CHARS):
+            ids = text_ids(part["text"], memo.value, end_id)
             yield pd.DataFrame({"doc_id": part["doc_id"], "ids": list(map(packed, ids))})
-        del part, words, ids
+        del part, ids
         pa.default_memory_pool().release_unused()  # the worker outlives this task, and the next ones need room
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()

@@ -5,9 +5,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 from tokenizers import Tokenizer
 
 from lockdesk.llm import packing
+from lockdesk.llm.words import WordMemo
 
 ROWS = [None, "", "A word, then <|endoftext|> and más ÉCLAIR 12 日本語 x́ ΣΑΣ İ", "tie " * 50, "tie " * 50, "long text " * 900, "x" * 3000]
 
@@ -48,3 +50,14 @@ def test_plain_words_merge_as_in_the_library(vocabularies):
     own, tokens = Tokenizer.from_file(file), packing.WordTokens(file)
     for word, ids in zip(words, tokens([w.encode() for w in words])):
         assert np.frombuffer(ids, "<u4").tolist() == own.encode(word, add_special_tokens=False).ids, word
+
+
+def test_letters_are_looked_up_once_in_any_case_and_punctuation(vocabularies):
+    file, asked = os.path.join(vocabularies, "word_bpe_49k.json"), []
+    own, tokens = Tokenizer.from_file(file), packing.WordTokens(file)
+    known = WordMemo(lambda words: asked.extend(words) or tokens(words))
+    texts = ["The cat, THE Cat!", "", " the\n\tcat***  don't İ Ǆ É. ", "a\x1cb\u00a0c <|endoftext|> <|ENDOFTEXT|>", "J\u030c K\u212a"]
+    for _ in range(2):
+        found = packing.text_ids(pd.Series(texts), known, 7)
+        assert [x.tolist() for x in found] == [own.encode(t, add_special_tokens=False).ids + [7] for t in texts]
+    assert len(asked) == len(set(asked)) and {b"the", b"cat"} < set(asked) and not {b"The", b"cat,"} & set(asked)
