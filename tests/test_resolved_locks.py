@@ -48,3 +48,11 @@ def test_history_is_dealt_to_all_shuffle_partitions(spark, sf0001):
     f = feeds(spark, sf0001)
     rows = pullthrough.pt_resolved_locks(f.rate_locks, f.lock_status_history, f.funded_loans, DATES[1])
     assert "REPARTITION_BY_NUM" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_more_history_is_dealt_to_more_tasks(spark, sf0001, monkeypatch):
+    f = feeds(spark, sf0001)
+    monkeypatch.setattr(pullthrough, "TASK_ROWS", 50)
+    tasks = -(-(f.rate_locks.count() + f.lock_status_history.count()) // 50)
+    rows = pullthrough.pt_resolved_locks(f.rate_locks, f.lock_status_history, f.funded_loans, DATES[1])
+    assert tasks > 8 and f", {tasks}), REPARTITION_BY_NUM" in rows._jdf.queryExecution().executedPlan().toString()
