@@ -8,8 +8,10 @@ it stands there, and each document gets measures of its own links by these count
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
+from collections.abc import Iterable
 from functools import cached_property
 from itertools import chain, compress
 
@@ -19,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import Store, fresh_root
-from .merging import byte_letters
+from .merging import Merger, byte_letters, byte_lengths
 from .words import WordMemo, text_blocks
 
 # Neither tokenizer has a token that goes on across a single space between two characters that aren't white space.
 CLEAN_SPACE = re.compile(r"(?<=\S) (?=\S)")
-OTHER_SPACE = re.compile(r"^ | \s| $")
+CROWDED = re.compile(r" \s")
 LONG_WORD = 64  # longer ones are rarely met again, and aren't kept
 
 
@@ -47,6 +49,11 @@ class TokenPairs:
         found.no_padding()
         return found
 
+    @cached_property
+    def merger(self) -> Merger:
+        with open(self.byte_file, encoding="utf-8") as f:
+            return Merger(json.load(f)["model"])
+
     @cached_property
     def pieces(self):
         from sentencepiece import SentencePieceProcessor
@@ -70,67 +77,125 @@ class TokenPairs:
         """A link is written as one number: the first id times the size of the second vocabulary, plus the second id."""
         return np.min_scalar_type(len(self.written[0]) * len(self.written[1]))
 
-    def __call__(self, words: list[str]) -> list[tuple[int, int, str, bytes] | None]:
-        """(tokens of the first, tokens of the second, groups, links) of each word; None if a tokenizer alters its text."""
-        first = [x.ids for x in self.byte_level.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
-        second = self.pieces.encode(words, num_threads=1)  # which puts a space before each by itself
-        left, right = self.written
-        kept = [b"".join([left[i] for i in a]) == (" " + w).encode() == b"".join([right[i] for i in b])
-                for w, a, b in zip(words, first, second)]
-        aligned = iter(self.align(list(compress(first, kept)), list(compress(second, kept))))
-        return [next(aligned) if k else None for k in kept]
+    def __call__(self, words: list[str]) -> list[tuple[int, int, bytes, bytes] | None]:
+        """(tokens of the first, tokens of the second, groups, links) of each word; None if a tokenizer alters its text.
+
+        Letters and punctuation are merged in bulk, and the tokenizer itself gets all else.
+        """
+        plain, ids, count = self.merger.merge_spaced(words)
+        second = flat(self.pieces.encode(words, num_threads=1))  # which puts a space before each by itself
+        kept = self.spells(words, *second)
+        both = plain & kept
+        aligned = self.align_ids(chosen(ids, count, kept[plain]), chosen(*second, both))
+        found = dict(zip(np.flatnonzero(both).tolist(), aligned))
+
+        rest = np.flatnonzero(kept & ~plain)
+        spaced = [" " + words[k] for k in rest.tolist()]
+        first = [x.ids for x in self.byte_level.encode_batch_fast(spaced, add_special_tokens=False)]
+        same = np.array([b"".join([self.written[0][i] for i in a]) == w.encode() for w, a in zip(spaced, first)], bool)
+        aligned = self.align_ids(flat(compress(first, same)), chosen(*second, np.isin(np.arange(len(words)), rest[same])))
+        found |= zip(rest[same].tolist(), aligned)
+        return [found.get(k) for k in range(len(words))]
+
+    def spells(self, words: list[str], ids: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """Do the ids of the second vocabulary spell each word as it is, with a space before it?"""
+        text = np.frombuffer("".join([" " + w for w in words]).encode(), np.uint8)
+        length = byte_lengths(words) + 1
+        size = self.sizes[1][ids]
+        total = np.append(0, np.cumsum(size))
+        ends = np.cumsum(count)
+        same = total[ends] - total[ends - count] == length
+        ids, size = ids[np.repeat(same, count)], size[np.repeat(same, count)]
+        shift = (np.cumsum(self.sizes[1]) - self.sizes[1])[ids] - (np.cumsum(size) - size)
+        spelled = np.frombuffer(b"".join(self.written[1]), np.uint8)[np.repeat(shift, size) + np.arange(size.sum())]
+        wrong = np.flatnonzero(spelled != text[np.repeat(same, length)])
+        same[np.flatnonzero(same)[np.searchsorted(np.cumsum(length[same]), wrong, "right")]] = False
+        return same
 
     @cached_property
-    def marked(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For both vocabularies, each id's number of bytes, and how it is written inside and at the end of a group."""
-        table = lambda n, mark: np.array([f"{i}{mark}" for i in range(n)], object)
-        return [(np.fromiter(map(len, tokens), np.int64), table(len(tokens), ","), table(len(tokens), end))
-                for tokens, end in zip(self.written, "|;")]
+    def digits(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every id of either vocabulary in decimal digits, eight bytes each, and how many digits it has."""
+        shown = np.arange(max(map(len, self.written))).astype("S8")
+        return shown.view(np.uint8).reshape(-1, 8), np.char.str_len(shown)
 
-    def align(self, first: list[list[int]], second: list[list[int]]) -> list[tuple[int, int, str, bytes]]:
+    @cached_property
+    def sizes(self) -> list[np.ndarray]:
+        """For both vocabularies, each id's number of bytes."""
+        return [np.fromiter(map(len, tokens), np.int64) for tokens in self.written]
+
+    def align(self, first: list[list[int]], second: list[list[int]]) -> list[tuple[int, int, bytes, bytes]]:
         """The alignment of many words at once, whose tokens of either vocabulary spell the same bytes."""
-        if not first:
+        return self.align_ids(flat(first), flat(second))
+
+    def align_ids(self, *both: tuple[np.ndarray, np.ndarray]) -> list[tuple[int, int, bytes, bytes]]:
+        """``align`` for all words' ids in a row and how many each word has, in both vocabularies."""
+        ids, count = zip(*both)
+        if not len(ids[0]):
             return []
-        ids = [np.fromiter(chain.from_iterable(x), np.int64) for x in (first, second)]
-        count = [np.fromiter(map(len, x), np.int64, len(x)) for x in (first, second)]
-        ends = [np.cumsum(size[own]) for own, (size, _, _) in zip(ids, self.marked)]
-        cuts = np.intersect1d(*ends, assume_unique=True)  # where groups end
-        last = [np.searchsorted(x, cuts) for x in ends]
-        links = (ids[0][last[0]] * len(self.written[1]) + ids[1][last[1]]).astype(self.link_type).tobytes()
+        ends = [np.cumsum(size[own]) for own, size in zip(ids, self.sizes)]
+        there = np.zeros(ends[0][-1] + 1, np.int8)  # how many vocabularies have a token that ends at this byte
+        for x in ends:
+            there[x] += 1
+        upto = np.cumsum(there == 2)  # groups that end at or before this byte
+        closes = [there[x] == 2 for x in ends]
+        links = (ids[0][closes[0]] * len(self.written[1]) + ids[1][closes[1]]).astype(self.link_type).tobytes()
 
         # A group's tokens of the first vocabulary are written before those of the second.
-        text = np.empty(len(ids[0]) + len(ids[1]), object)
+        last = [np.flatnonzero(x) for x in closes]
         before = np.append(0, last[1][:-1] + 1), last[0] + 1
-        for own, end, at_end, other, (_, inside, closing) in zip(ids, ends, last, before, self.marked):
-            written = inside[own]
-            written[at_end] = closing[own[at_end]]
-            text[np.arange(len(own)) + other[np.searchsorted(cuts, end)]] = written
-        text = text.tolist()
-        upto = np.cumsum(count[0] + count[1]).tolist()
-        linked = (np.searchsorted(cuts, ends[0][np.cumsum(count[0]) - 1], "right") * self.link_type.itemsize).tolist()
-        return [(a, b, "".join(text[i:j])[:-1], links[k:m]) for a, b, i, j, k, m in zip(
-            *(x.tolist() for x in count), [0, *upto], upto, [0, *linked], linked)]
+        order = np.empty(len(ids[0]) + len(ids[1]), np.int64)
+        mark = np.full(len(order), ord(","), np.uint8)
+        for own, end, closing, other, sign in zip(ids, ends, closes, before, "|;"):
+            at = np.arange(len(own)) + other[upto[end] - closing]
+            order[at] = own
+            mark[at[closing]] = ord(sign)
+        digits, size = self.digits
+        size = size[order]
+        written = np.zeros((len(order), 9), np.uint8)
+        written[:, :8] = digits[order]
+        written[np.arange(len(order)), size] = mark
+        text = written[written > 0].tobytes()
+        stop = np.append(0, np.cumsum(size + 1))[np.cumsum(count[0] + count[1])].tolist()
+        linked = (upto[ends[0][np.cumsum(count[0]) - 1]] * self.link_type.itemsize).tolist()
+        return [(a, b, text[i:j], links[k:m]) for a, b, i, j, k, m in zip(
+            *(x.tolist() for x in count), [0, *stop], stop, [0, *linked], linked)]
+
+
+def flat(words: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All words' ids in a row, and how many each word has."""
+    words = list(words)
+    return np.fromiter(chain.from_iterable(words), np.int64), np.fromiter(map(len, words), np.int64, len(words))
+
+
+def chosen(ids: np.ndarray, count: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``flat`` of some of the words."""
+    return ids[np.repeat(which, count)], count[which]
 
 
 def split_words(text: str) -> list[str]:
     """Parts of a text that both tokenizers treat by themselves, without the space before each."""
-    return CLEAN_SPACE.split(text) if OTHER_SPACE.search(text) else text.split(" ")
+    return CLEAN_SPACE.split(text) if text[:1] == " " or text[-1:] == " " or CROWDED.search(text) else text.split(" ")
 
 
 def align_texts(texts: DataFrame, pairs: TokenPairs) -> DataFrame:
     """(text_key, copies, n_a, n_b, groups_sha256, links binary) of each text that both tokenizers keep as it is."""
-    memo = texts.sparkSession.sparkContext.broadcast(WordMemo(pairs))
+    memo = texts.sparkSession.sparkContext.broadcast(WordMemo(pairs, limit=400_000))
 
     def compute(frames):
         known = memo.value
         for part in text_blocks(frames):
             rows, split = [], [split_words(t) for t in part["text"]]
-            known.learn({w for own in split for w in own if len(w) <= LONG_WORD})
+            words = set().union(*split)
+            long = {w for w in words if len(w) > LONG_WORD}
+            known.learn(words - long)
             for key, copies, words in zip(part["text_key"], part["copies"], split):
-                found = [known[w] if len(w) <= LONG_WORD else known.resolve([w])[0] for w in words]
+                if long.isdisjoint(words):
+                    found = list(map(known.__getitem__, words))
+                else:
+                    found = [known.resolve([w])[0] if w in long else known[w] for w in words]
                 if None not in found:
                     n_a, n_b, groups, links = zip(*found)
-                    rows.append((key, copies, sum(n_a), sum(n_b), hashlib.sha256(";".join(groups).encode()).hexdigest(),
+                    rows.append((key, copies, sum(n_a), sum(n_b), hashlib.sha256(b"".join(groups)[:-1]).hexdigest(),
                                  b"".join(links)))
             yield pd.DataFrame(rows, columns=["text_key", "copies", "n_a", "n_b", "groups_sha256", "links"])
 

@@ -15,26 +15,32 @@ class WordMemo(dict):
     """What ``resolve`` returns for each word, kept between the blocks of a Python worker.
 
     Natural text repeats its words, so a value is computed once per worker and not once per
-    occurrence.  ``resolve`` gets a list of new words and returns a list of values.  Beyond
-    ``limit`` words the memo starts afresh, which bounds its memory and changes no result.  A worker
-    outlives its job, so whichever memo learns empties the one that learned before it.
+    occurrence.  ``resolve`` gets a list of new words and returns a list of values.  Whenever half of
+    ``limit`` words are known, those not met since the last such time are dropped: frequent words stay, memory
+    is bounded, and no result changes.  A worker outlives its job, so whichever memo learns empties the one that
+    learned before it.
     """
 
     _last: WordMemo | None = None
 
     def __init__(self, resolve: Callable[[list], Iterable], limit: int = 200_000):
         super().__init__()
-        self.resolve, self.limit = resolve, limit
+        self.resolve, self.limit, self.earlier = resolve, limit, {}
 
     def learn(self, words: set) -> None:
         if WordMemo._last is not self:
             if WordMemo._last is not None:
                 WordMemo._last.clear()
+                WordMemo._last.earlier = {}
             WordMemo._last = self
         new = [w for w in words if w not in self]
-        if len(self) + len(new) > self.limit:
+        if len(self) + len(new) > self.limit // 2:
+            self.earlier = dict(self)
             self.clear()
             new = list(words)
+        earlier = self.earlier
+        self.update([(w, earlier[w]) for w in new if w in earlier])
+        new = [w for w in new if w not in earlier]
         self.update(zip(new, self.resolve(new)))
 
     def __reduce__(self):
