@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..plans.common import materialize
-from .merging import PLAIN, Merger, byte_letters
+from .merging import Merger, byte_letters, cut_ids
 from .words import WordMemo, ship_file, text_blocks
 
 # How byte-level tokenizers split text before they merge.
@@ -78,17 +78,11 @@ class BytePairs:
         tokens: list[str] = []
         counts, special = [], {}
         for text in texts:
-            plain = PLAIN.fullmatch(text, 1) if text[:1] == " " else None
             before = len(tokens)
-            if not plain:
-                for part in self.cut.split(text) if "<" in text else [text]:
-                    if part in self.special:
-                        special[len(tokens)] = np.array([self.special[part]], "<u4").tobytes()
-                    tokens += [part] if part in self.special else SPLIT.findall(part)
-            elif plain[2]:
-                tokens += text[:plain.end(1)], plain[2]
-            else:
-                tokens.append(text)
+            for part in self.cut.split(text) if "<" in text else [text]:
+                if part in self.special:
+                    special[len(tokens)] = np.array([self.special[part]], "<u4").tobytes()
+                tokens += [part] if part in self.special else SPLIT.findall(part)
             counts.append(len(tokens) - before)
         merged = self.merger.merge([t.encode() for t in tokens])
         for at, ids in special.items():
@@ -99,6 +93,12 @@ class BytePairs:
             at += n
         return out
 
+    def after_space(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it; those of letters and punctuation are merged in bulk."""
+        plain, ids, count = self.merger.merge_spaced(words)
+        bulk, rest = iter(cut_ids(ids, count)), iter(self([" " + w for w, p in zip(words, plain) if not p]))
+        return [next(bulk) if p else next(rest) for p in plain.tolist()]
+
 
 def split_words(text: str) -> list[str]:
     """Pieces that are encoded by themselves; each but the first has a space before it, which is left out here."""
@@ -158,6 +158,7 @@ class Lexicon:
     """Looks words up in a compiled transducer, many at a time."""
 
     def __init__(self, table: np.ndarray):
+        table = np.asarray(table)  # a file's map is slow to cut into pieces
         arcs, states, words = (int(x) for x in table[:3])
         cuts = np.cumsum([3, arcs, arcs, arcs, states, words + 1])
         self.keys, self.targets, self.numbers, self.final, self.starts, self.ids = np.split(table, cuts)[1:]
@@ -180,8 +181,12 @@ class Lexicon:
             step += 1
             active = active[found & (lengths[active] > step)]
         known = (state >= 0) & (self.final[state] == 1) & (lengths > 0)
-        return [self.ids[self.starts[p]:self.starts[p + 1]].astype("<u4") if k else None
-                for p, k in zip(place.tolist(), known.tolist())]
+        begin = self.starts[place[known]]
+        count = self.starts[place[known] + 1] - begin
+        ends = np.cumsum(count)
+        ids = self.ids[np.repeat(begin - (ends - count), count) + np.arange(count.sum())].astype("<u4")
+        found = (ids[a:b] for a, b in zip((ends - count).tolist(), ends.tolist()))
+        return [next(found) if k else None for k in known.tolist()]
 
 
 class WordIds:
@@ -199,7 +204,7 @@ class WordIds:
 
     def __call__(self, words: list[str]) -> list[bytes]:
         found = self.lexicon.find([w.encode() for w in words])
-        merged = iter(self.pairs([" " + w for w, ids in zip(words, found) if ids is None]))
+        merged = iter(self.pairs.after_space([w for w, ids in zip(words, found) if ids is None]))
         return [next(merged) if ids is None else ids.tobytes() for ids in found]
 
 
@@ -223,7 +228,7 @@ def build_lexicon(docs: DataFrame, tokenizer_file: str, most: int = 150_000) ->
     """Compile the frequent words of ``docs``; returns the name of the file that executors fetch."""
     pairs, out = BytePairs(tokenizer_file), io.BytesIO()
     words = frequent_words(docs, most)
-    ids = pairs([" " + w for w in words])
+    ids = pairs.after_space(words)
     np.save(out, compile_lexicon({w.encode(): np.frombuffer(x, "<u4") for w, x in zip(words, ids)}))
     return ship_file(docs.sparkSession, "lexicon.npy", out.getvalue())
 

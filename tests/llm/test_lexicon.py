@@ -45,6 +45,20 @@ def test_transducer_holds_exactly_its_entries():
     assert len(table.final) < len({w[:i] for w in words for i in range(8)})  # suffixes are shared
 
 
+def test_lookups_in_a_mapped_file_give_plain_arrays(tmp_path):
+    # Cutting a file's map into pieces takes far longer than cutting an array.
+    np.save(tmp_path / "words.npy", lexicon.compile_lexicon({b"the": np.array([5, 6], "<u4"), b"a": np.array([7], "<u4")}))
+    found = lexicon.Lexicon(np.load(tmp_path / "words.npy", mmap_mode="r")).find([b"the", b"an", b"a"])
+    assert [None if x is None else x.tolist() for x in found] == [[5, 6], None, [7]]
+    assert {type(x) for x in found} == {np.ndarray, type(None)}
+
+
+def test_words_after_a_space_encode_as_in_the_library():
+    words = ["the", "", "cat...", "...", "don't", "a<|endoftext|>", "<|endoftext|>", "naïve,", "日本", "1a", "a\n \nb"]
+    for word, ids in zip(words, PAIRS.after_space(words)):
+        assert np.frombuffer(ids, "<u4").tolist() == OWN.encode(" " + word, add_special_tokens=False).ids, word
+
+
 def test_frequent_words_are_counted_in_all_documents(texts):
     # One word in every tenth document, another in each of the last few, and words that stand once.
     docs = texts(*[f"once{i}" + " tenth" * (i % 10 == 0) + " late late" * (i >= 29_990) for i in range(30_000)])
